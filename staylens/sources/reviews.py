@@ -93,8 +93,8 @@ def store_typed_reviews(raw: DataFrame, path: str, mode: str = "overwrite") -> N
 
 # Reference SQL (DuckDB dialect) for parse_reviews over the stored table
 # ``hotel_reviews``; other reference queries use it as their first CTE.
-PARSE_REVIEWS_SQL = r"""
-SELECT hotel_address,
+_PARSE_TEMPLATE = r"""
+SELECT {keep}hotel_address,
   CASE WHEN regexp_full_match(additional_number_of_scoring, '-?[0-9]+')
        THEN TRY_CAST(additional_number_of_scoring AS INTEGER) END AS additional_number_of_scoring,
   CASE WHEN regexp_full_match(review_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
@@ -120,5 +120,13 @@ SELECT hotel_address,
        THEN TRY_CAST(split_part(days_since_review, ' ', 1) AS INTEGER) END AS days_since_review,
   CASE WHEN regexp_full_match(lat, '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(lat AS DOUBLE) END AS lat,
   CASE WHEN regexp_full_match(lng, '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(lng AS DOUBLE) END AS lng
-FROM hotel_reviews
+FROM {source}
 """
+
+
+def parse_reviews_sql(source: str, keep: tuple[str, ...] = ()) -> str:
+    """Reference SQL typing the raw review columns of ``source``."""
+    return _PARSE_TEMPLATE.replace("{keep}", "".join(k + ", " for k in keep)).replace("{source}", source)
+
+
+PARSE_REVIEWS_SQL = parse_reviews_sql("hotel_reviews")
