@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.functions.text import STOP_WORDS
-from staylens.operators import hotels, scores, tags, text
+from staylens.operators import geo, hotels, scores, tags, text
 from staylens.plans.tables import finish, raw_reviews, reviews
 from staylens.sources.reviews import PARSE_REVIEWS_SQL
 
@@ -515,3 +515,22 @@ SELECT hotel_name, count(*) AS n_reviews,
   count(*) FILTER (WHERE list_contains(tags, 'Submitted from a mobile device')) AS n_mobile,
   count(*) FILTER (WHERE list_contains(tags, 'Submitted from a mobile device')) / count(*) AS share
 FROM r GROUP BY hotel_name"""
+
+
+# ---------------------------------------------------------------- geography
+
+def nearby_hotels(spark: SparkSession, tables_dir: str, k: int = 5, out: str | None = None) -> DataFrame:
+    return finish(geo.nearby_hotels(reviews(spark, tables_dir), k), out)
+
+
+NEARBY_HOTELS_SQL = _R + """
+, p AS (SELECT DISTINCT hotel_name, hotel_address, lat, lng FROM r WHERE lat IS NOT NULL AND lng IS NOT NULL)
+, d AS (SELECT a.hotel_name, a.hotel_address, a.lat, a.lng, b.hotel_name AS other_name,
+          b.hotel_address AS other_address, b.lat AS other_lat, b.lng AS other_lng,
+          2 * 6371.0 * asin(sqrt(pow(sin((radians(b.lat) - radians(a.lat)) / 2), 2)
+            + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin((radians(b.lng) - radians(a.lng)) / 2), 2))) AS distance_km
+        FROM p a JOIN p b ON NOT (a.hotel_name = b.hotel_name AND a.hotel_address = b.hotel_address
+                                  AND a.lat = b.lat AND a.lng = b.lng))
+SELECT * FROM (SELECT *, CAST(rank() OVER (PARTITION BY hotel_name, hotel_address, lat, lng
+                                          ORDER BY distance_km) AS INTEGER) AS rank FROM d)
+WHERE rank <= 5"""

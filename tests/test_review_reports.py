@@ -47,6 +47,7 @@ PAIRS = [
     (rr.trip_party_scores, rr.TRIP_PARTY_SCORES_SQL),
     (rr.stay_length_scores, rr.STAY_LENGTH_SCORES_SQL),
     (rr.mobile_share_per_hotel, rr.MOBILE_SHARE_PER_HOTEL_SQL),
+    (rr.nearby_hotels, rr.NEARBY_HOTELS_SQL),
 ]
 
 
