@@ -52,7 +52,7 @@ def exact_mean(c: str | Column) -> Column:
     exact; the one division happens at the end. Nulls are left out.
     """
     c = col_(c)
-    return F.sum(c.cast("decimal(18,6)")).cast("double") / F.count(c)
+    return F.try_divide(F.sum(c.cast("decimal(18,6)")).cast("double"), F.count(c))
 
 
 def exact_sum(c: str | Column) -> Column:

@@ -115,7 +115,7 @@ def score_moving_average(reviews: DataFrame, days: int = 30) -> DataFrame:
     return daily.select(
         "hotel_name", "review_date",
         F.sum("_n").over(w).alias("n_window"),
-        (F.sum("_s").over(w).cast("double") / F.sum("_n").over(w)).alias("avg_window"))
+        F.try_divide(F.sum("_s").over(w).cast("double"), F.sum("_n").over(w)).alias("avg_window"))
 
 
 def _nationality_rows(reviews: DataFrame) -> DataFrame:
@@ -134,8 +134,8 @@ def nationality_score_gap(reviews: DataFrame, min_reviews: int = 20) -> DataFram
     per = (_nationality_rows(reviews).groupBy("hotel_name", "nationality")
            .agg(F.count(F.lit(1)).alias("n_reviews"), exact_sum("reviewer_score").alias("_s")))
     hotel = Window.partitionBy("hotel_name")
-    hotel_avg = F.sum("_s").over(hotel).cast("double") / F.sum("n_reviews").over(hotel)
-    avg = F.col("_s").cast("double") / F.col("n_reviews")
+    hotel_avg = F.try_divide(F.sum("_s").over(hotel).cast("double"), F.sum("n_reviews").over(hotel))
+    avg = F.try_divide(F.col("_s").cast("double"), F.col("n_reviews"))
     return (per.withColumn("_hotel_avg", hotel_avg)
             .where(F.col("n_reviews") >= F.lit(int(min_reviews)))
             .select("hotel_name", "nationality", "n_reviews", avg.alias("avg_score"),

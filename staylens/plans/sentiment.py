@@ -235,7 +235,7 @@ def evaluate_sentiment(corpus: DataFrame, smoothing: float = 1.0, train: float =
     return judged.agg(
         F.count(F.lit(1)).alias("n_test"),
         F.count_if(F.col("sentiment") == F.col("label_string")).alias("n_correct"),
-    ).withColumn("accuracy", F.col("n_correct") / F.col("n_test"))
+    ).withColumn("accuracy", F.try_divide(F.col("n_correct"), F.col("n_test")))
 
 
 # ---------------------------------------------------------------- pipeline model
@@ -274,7 +274,7 @@ def train_pipeline(sample: DataFrame, smoothing: float = 1.0, train: float = 0.7
     report = (tested.agg(F.count(F.lit(1)).alias("n_test"),
                          F.count_if(F.col("prediction") == F.col("label")).alias("n_correct"))
               .select(n_train.alias("n_train"), "n_test", "n_correct",
-                      (F.col("n_correct") / F.col("n_test")).alias("accuracy")))
+                      F.try_divide(F.col("n_correct"), F.col("n_test")).alias("accuracy")))
     return model, featured, report
 
 
