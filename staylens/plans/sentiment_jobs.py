@@ -321,7 +321,7 @@ FROM pr JOIN li USING (label_string) GROUP BY text_id"""
 
 READ_LIBSVM_FEATURES_SQL = libsvm_src.READ_LIBSVM_FEATURES_SQL
 
-TRAIN_FROM_LIBSVM_SQL = f"""WITH pairs AS ({libsvm_src.READ_LIBSVM_FEATURES_SQL}),
+TRAIN_FROM_LIBSVM_SQL = rf"""WITH pairs AS ({libsvm_src.READ_LIBSVM_FEATURES_SQL}),
 lines AS (SELECT line_no, CAST(tok[1] AS DOUBLE) AS label FROM (
   SELECT line_no, string_split(regexp_replace(line, ' +$', ''), ' ') AS tok FROM libsvm_lines
   WHERE length(regexp_replace(line, ' +$', '')) > 0)),

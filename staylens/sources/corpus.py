@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 LABELS = ["Negative", "Positive"]
 
-_FIELD = r'"(?:[^"]|"")*"|[^,"][^,]*|'
+# Quoted field in unrolled, possessive form (no regex recursion per character).
+_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^,"][^,]*+|'
 _TWO_FIELDS = rf"^({_FIELD}),({_FIELD})(?:,|$)"
 
 

@@ -21,7 +21,10 @@ from pyspark.sql import functions as F
 from staylens.sources.reviews import typed_columns
 from staylens.sources.schema import CSV_HEADER, RAW_COLUMNS
 
-_FIELD = r'"(?:[^"]|"")*"|[^,"][^,]*|'
+# A quoted field in unrolled form with possessive loops: the same strings as
+# "(?:[^"]|"")*" but without one level of regex recursion per character, which
+# would overflow the stack on long review texts.
+_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^,"][^,]*+|'
 RECORD = rf"^(?:{_FIELD})(?:,(?:{_FIELD})){{16}}$"
 _ONE_FIELD = rf",({_FIELD})"
 

@@ -63,3 +63,15 @@ def test_publish_replaces_only_written_partitions(spark, sf_dir, tmp_out):
     n = spark.read.parquet(os.path.join(sf_dir, "hotel_reviews.parquet")).count()
     assert df.count() == n
     assert {"country", "review_month"} <= set(df.columns)
+
+
+def test_long_quoted_field_parses(spark):
+    # A made-up line whose quoted review text is far longer than any real one.
+    text = ("very long, " * 5000) + 'and "quoted"'
+    quoted = '"' + text.replace('"', '""') + '"'
+    line = ("A St London United Kingdom,1,3/1/2025,8.4,Inn,Italy," + quoted
+            + ",2,9,Nice,1,3,9.0,\"[' Couple ']\",1 day,51.5,NA")
+    df = spark.createDataFrame([("f", 2, line)], "file_name string, line_no long, line string") \
+        .withColumn("landed_at", F.current_timestamp())
+    rows = feed_src.load_review_csv(df).collect()
+    assert len(rows) == 1 and rows[0].negative_review == text
