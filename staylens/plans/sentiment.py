@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.expressions import col_
+from staylens.session import materialize
 
 TOKEN_PATTERN = r"\W+"
 VOCAB_SIZE = 262144
@@ -158,8 +159,13 @@ def label_terms(corpus: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 def term_weights(corpus: DataFrame, vocabulary: DataFrame, smoothing: float = 1.0) -> DataFrame:
     """Naive Bayes weights per (label, vocabulary term), unseen terms included:
-    ``label_string, term, log_likelihood, log_prior``."""
-    labels = label_index(corpus)
+    ``label_string, term, log_likelihood, log_prior``.
+
+    The vocabulary (at most ``VOCAB_SIZE`` rows) and the label counts are
+    materialised once, since the weights use each of them several times.
+    """
+    vocabulary = materialize(vocabulary.select("term"))
+    labels = materialize(label_index(corpus))
     everything = Window.partitionBy()  # over the few label rows only
     priors = labels.select(
         "label_string",
@@ -182,14 +188,16 @@ def term_weights(corpus: DataFrame, vocabulary: DataFrame, smoothing: float = 1.
 
 
 def score_texts(texts: DataFrame, weights: DataFrame, label_order: DataFrame,
-                key: str, text_col: str = "text", strip: bool = True) -> DataFrame:
+                key: str, text_col: str = "text", strip: bool = True,
+                carry: tuple[str, ...] = ()) -> DataFrame:
     """Score texts with relational weights: ``key, sentiment, p_positive,
     p_negative`` (and one ``p_<label>`` per label when they differ).
 
     Tokens of each text are joined to the per-term weights (one row per term,
     one column per label) and summed per text; ``explode_outer`` keeps texts
     without tokens, which then get the priors. Ties go to the label with the
-    lower number in ``label_order``.
+    lower number in ``label_order``. ``carry`` columns ride along on each
+    text's first token row only, so long texts are not copied per token.
     """
     order = [(r["label_string"], r["label"]) for r in
              label_order.select("label_string", "label").collect()]
@@ -199,9 +207,12 @@ def score_texts(texts: DataFrame, weights: DataFrame, label_order: DataFrame,
     wide = (weights.groupBy("term").pivot("label_string", names)
             .agg(F.first("log_likelihood")))
     body = strip_punctuation(text_col) if strip else F.col(text_col)
-    toks = texts.select(key, F.explode_outer(tokens(body)).alias("term"))
+    toks = (texts.select(key, *carry, F.posexplode_outer(tokens(body)).alias("_pos", "term"))
+            .select(key, "term", *[F.when(F.coalesce("_pos", F.lit(0)) == 0, F.col(c)).alias(c)
+                                   for c in carry]))
     sums = (toks.join(wide, "term", "left").groupBy(key)
-            .agg(*[F.sum(F.coalesce(F.col(f"`{n}`"), F.lit(0.0))).alias(f"_s{i}")
+            .agg(*[F.first(c, ignorenulls=True).alias(c) for c in carry],
+                 *[F.sum(F.coalesce(F.col(f"`{n}`"), F.lit(0.0))).alias(f"_s{i}")
                    for i, n in enumerate(names)]))
     scores = [F.lit(priors.get(n, float("-inf"))) + F.col(f"_s{i}") for i, n in enumerate(names)]
     top = F.greatest(*scores) if len(scores) > 1 else scores[0]
@@ -214,7 +225,7 @@ def score_texts(texts: DataFrame, weights: DataFrame, label_order: DataFrame,
     for i, n in enumerate(names):  # the first label reaching the top score wins ties
         choice = (F.when(scores[i] == top, F.lit(n)) if choice is None
                   else choice.when(scores[i] == top, F.lit(n)))
-    return sums.select(key, choice.alias("sentiment"),
+    return sums.select(key, *carry, choice.alias("sentiment"),
                        probs.get("Positive", F.lit(0.0)).alias("p_positive"),
                        probs.get("Negative", F.lit(0.0)).alias("p_negative"))
 

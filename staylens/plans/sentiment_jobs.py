@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from staylens.plans import sentiment as nb
 from staylens.plans.tables import finish, reviews, table
-from staylens.session import checkpoint_dir
+from staylens.session import checkpoint_dir, materialize
 from staylens.sources import corpus as corpus_src
 from staylens.sources import libsvm as libsvm_src
 from staylens.sources.reviews import PARSE_REVIEWS_SQL
@@ -98,8 +98,10 @@ def strip_punctuation(spark: SparkSession, tables_dir: str, out: str | None = No
 
 
 def _whole_corpus_model(spark: SparkSession, tables_dir: str):
+    """Relational weights fitted on the whole corpus (at most labels x
+    vocabulary rows), materialised once because scoring reads them twice."""
     c = _corpus(spark, tables_dir)
-    weights = nb.term_weights(c, nb.corpus_vocabulary(c))
+    weights = materialize(nb.term_weights(c, nb.corpus_vocabulary(c)))
     return weights, nb.label_index(c)
 
 
@@ -110,12 +112,14 @@ def predict_sentiment(spark: SparkSession, tables_dir: str, out: str | None = No
     return finish(nb.score_texts(texts, weights, labels, "text_id"), out)
 
 
-def _scored_review_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _scored_review_texts(spark: SparkSession, tables_dir: str,
+                         carry: tuple[str, ...] = ("hotel_name", "label_string")) -> DataFrame:
+    """Review texts scored by the whole-corpus model, one scan of the
+    reviews: each text gets a row id and its columns ride through scoring."""
     weights, labels = _whole_corpus_model(spark, tables_dir)
     rows = (nb.build_sentiment_corpus(reviews(spark, tables_dir), keep=["hotel_name"])
             .withColumn("_row", F.monotonically_increasing_id()))
-    scored = nb.score_texts(rows, weights, labels, "_row")
-    return rows.join(scored, "_row")
+    return nb.score_texts(rows, weights, labels, "_row", carry=carry)
 
 
 def sentiment_by_hotel(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -131,7 +135,7 @@ def sentiment_by_hotel(spark: SparkSession, tables_dir: str, out: str | None = N
 
 def misclassified_reviews(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Review texts whose predicted sentiment differs from the field they were written in."""
-    s = _scored_review_texts(spark, tables_dir)
+    s = _scored_review_texts(spark, tables_dir, ("hotel_name", "label_string", "text"))
     return finish(s.where(F.col("sentiment") != F.col("label_string")).select(
         "hotel_name", "label_string", F.col("sentiment").alias("predicted"), "text", "p_positive"), out)
 

@@ -45,3 +45,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="staylens-ckpt-"))
     return sc.getCheckpointDir()
+
+
+def materialize(df):
+    """Write ``df`` once to the checkpoint folder and read it from there, so
+    plans that use it twice scan their input once and keep a short lineage."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
