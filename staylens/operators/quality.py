@@ -104,9 +104,11 @@ def with_country_and_month(raw: DataFrame) -> DataFrame:
 
 def publish_reviews_partitioned(raw: DataFrame, path: str) -> None:
     """Write typed reviews as Parquet partitioned by country and review month,
-    replacing only the partitions this write produces. Rows are clustered by
-    the partition columns first so each task writes few files."""
+    replacing only the partitions this write produces. The rebalance hint
+    clusters rows by partition so each folder gets few files, while adaptive
+    execution splits a very large folder over several tasks and merges small
+    ones."""
     df = with_country_and_month(raw)
-    (df.repartition("country", "review_month")
+    (df.hint("rebalance", "country", "review_month")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("country", "review_month").parquet(path))

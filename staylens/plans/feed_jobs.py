@@ -30,8 +30,8 @@ def load_review_csv(spark: SparkSession, tables_dir: str, quarantine: str | None
     if quarantine is not None:
         feed_src.quarantined_lines(feed).write.mode("overwrite").parquet(quarantine)
     if review_table is not None:
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("file_name").parquet(review_table))
+        (rows.hint("rebalance", "file_name").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("file_name").parquet(review_table))
     return rows
 
 

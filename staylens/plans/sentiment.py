@@ -241,7 +241,8 @@ def evaluate_sentiment(corpus: DataFrame, smoothing: float = 1.0, train: float =
     test_rows = split.where(F.col("split") == "test")
     vocab = corpus_vocabulary(corpus if vocabulary_from == "all" else train_rows, key=key)
     weights = term_weights(train_rows, vocab, smoothing)
-    preds = score_texts(test_rows, weights, label_index(train_rows), key, strip=False)
+    # Ties go to the lower label number of the whole corpus's label index.
+    preds = score_texts(test_rows, weights, label_index(corpus), key, strip=False)
     judged = preds.join(test_rows.select(key, "label_string"), key)
     return judged.agg(
         F.count(F.lit(1)).alias("n_test"),

@@ -59,9 +59,13 @@ def raw_fields(classified: DataFrame, keep: list[str]) -> DataFrame:
 def mark_redeliveries(classified: DataFrame) -> DataFrame:
     """Add ``redelivered`` to good lines: true when the same text landed in an
     earlier file, or at a smaller ``line_no`` of the same file."""
-    same_text = Window.partitionBy("line")
-    same_text_file = Window.partitionBy("line", "file_name")
     good = F.col("kind") == "good"
+    # Only good lines share a key; every other line (headers and blanks repeat
+    # across all files) gets a key of its own, so no window group gathers them.
+    key = F.when(good, F.concat(F.lit("g"), F.col("line"))).otherwise(
+        F.concat(F.lit("x"), F.col("file_name"), F.lit("#"), F.col("line_no").cast("string")))
+    same_text = Window.partitionBy(key)
+    same_text_file = Window.partitionBy(key, F.col("file_name"))
     first_landing = F.min(F.when(good, F.col("landed_at"))).over(same_text)
     first_line_no = F.min(F.when(good, F.col("line_no"))).over(same_text_file)
     return classified.withColumn(

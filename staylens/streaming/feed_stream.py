@@ -28,6 +28,11 @@ from staylens.sources.schema import FEED_SCHEMA
 LATE_AFTER_DAYS = 7
 
 
+def utc_date(c: str) -> F.Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(c)) / F.lit(86400)).cast("int"))
+
+
 def read_landing(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Landed feed files as a stream, oldest file first."""
     return (spark.readStream.schema(FEED_SCHEMA)
@@ -66,9 +71,10 @@ def process_feed_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
     typed = feed_src.typed_feed_rows(feed_src.raw_fields(kept, keep), keep)
     typed.write.mode("overwrite").parquet(_batch_path(state_dir, "reviews", batch_id))
     rows = spark.read.parquet(_batch_path(state_dir, "reviews", batch_id))
-    lag = F.datediff(F.to_date("landed_at"), F.col("review_date"))
+    day = utc_date("landed_at")
+    lag = F.datediff(day, F.col("review_date"))
     (rows.where(F.col("review_date").isNotNull())
-     .groupBy(F.to_date("landed_at").alias("landing_day"))
+     .groupBy(day.alias("landing_day"))
      .agg(F.count(F.lit(1)).alias("n_reviews"),
           F.count_if(lag > F.lit(LATE_AFTER_DAYS)).alias("n_late"),
           F.max(lag).alias("max_lag_days"))

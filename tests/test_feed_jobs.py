@@ -75,3 +75,16 @@ def test_long_quoted_field_parses(spark):
         .withColumn("landed_at", F.current_timestamp())
     rows = feed_src.load_review_csv(df).collect()
     assert len(rows) == 1 and rows[0].negative_review == text
+
+
+def test_load_writes_one_folder_per_file(spark, sf_dir, tmp_out):
+    table_dir = os.path.join(tmp_out, "reviews")
+    quarantine = os.path.join(tmp_out, "quarantine")
+    rows = fj.load_review_csv(spark, sf_dir, quarantine=quarantine, review_table=table_dir)
+    stored = spark.read.parquet(table_dir)
+    assert stored.count() == rows.count()
+    q = spark.read.parquet(quarantine)
+    assert q.where(F.col("reason").isNull()).count() == 0 and q.count() > 0
+    # Reloading replaces each file's rows instead of adding them again.
+    fj.load_review_csv(spark, sf_dir, review_table=table_dir)
+    assert spark.read.parquet(table_dir).count() == rows.count()
