@@ -94,11 +94,11 @@ def quarantined_lines(feed: DataFrame) -> DataFrame:
                     .otherwise(F.lit("not 17 fields")).alias("reason"))
 
 
-def ingest_feed(feed: DataFrame) -> DataFrame:
+def ingest_feed(feed: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
     """Typed good lines with redeliveries dropped, as one batch."""
     marked = mark_redeliveries(classify_lines(feed)).where(
         (F.col("kind") == "good") & ~F.col("redelivered"))
-    return typed_feed_rows(raw_fields(marked, ["file_name", "line_no"]), ["file_name", "line_no"])
+    return typed_feed_rows(raw_fields(marked, list(keep)), list(keep))
 
 
 def feed_file_audit(feed: DataFrame) -> DataFrame:
