@@ -8,14 +8,13 @@ line, wherever it appears), *blank*, *malformed* (an open quote, or not
 exactly 17 fields) or *good*. The schema is declared, never inferred.
 
 A good line is a *redelivery* when the same text arrived in a file that landed
-earlier, or earlier in the same file. Deciding that needs every copy of a
-line in one place, which one exchange on the line text provides: both window
-aggregates below cluster on the text, so Spark plans a single shuffle.
+earlier, or earlier in the same file. The first copies are found with partial
+aggregations (see :func:`first_copies`), never by gathering a line's copies.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.sources.reviews import typed_columns
@@ -56,21 +55,32 @@ def raw_fields(classified: DataFrame, keep: list[str]) -> DataFrame:
     return good.select(*keep, *[F.col("fields")[i].alias(c) for i, c in enumerate(RAW_COLUMNS)])
 
 
+def first_copies(classified: DataFrame) -> DataFrame:
+    """``file_name, line_no`` of every good line that is not a redelivery.
+
+    Copies are collapsed before any exchange: first per (line, file) the
+    smallest line number, then per line the earliest landing. Both are partial
+    aggregations, so a line repeated any number of times shrinks to one row
+    per file before it is shuffled, and no task gathers its copies.
+    """
+    good = classified.where(F.col("kind") == "good")
+    per_file = good.groupBy("line", "file_name").agg(F.min("line_no").alias("line_no"),
+                                                     F.min("landed_at").alias("_t"))
+    per_line = per_file.groupBy("line").agg(F.min("_t").alias("_first"))
+    return (per_file.join(per_line, "line").where(F.col("_t") == F.col("_first"))
+            .select("file_name", "line_no"))
+
+
 def mark_redeliveries(classified: DataFrame) -> DataFrame:
-    """Add ``redelivered`` to good lines: true when the same text landed in an
-    earlier file, or at a smaller ``line_no`` of the same file."""
-    good = F.col("kind") == "good"
-    # Only good lines share a key; every other line (headers and blanks repeat
-    # across all files) gets a key of its own, so no window group gathers them.
-    key = F.when(good, F.concat(F.lit("g"), F.col("line"))).otherwise(
-        F.concat(F.lit("x"), F.col("file_name"), F.lit("#"), F.col("line_no").cast("string")))
-    same_text = Window.partitionBy(key)
-    same_text_file = Window.partitionBy(key, F.col("file_name"))
-    first_landing = F.min(F.when(good, F.col("landed_at"))).over(same_text)
-    first_line_no = F.min(F.when(good, F.col("line_no"))).over(same_text_file)
-    return classified.withColumn(
-        "redelivered",
-        F.when(good, (F.col("landed_at") > first_landing) | (F.col("line_no") > first_line_no)))
+    """Add ``redelivered`` to good lines (null for other lines): true when the
+    same text landed in an earlier file, or at a smaller ``line_no`` of the
+    same file. The first copies meet the lines on the unique
+    ``(file_name, line_no)``."""
+    firsts = first_copies(classified).withColumn("_first_copy", F.lit(True))
+    return (classified.join(firsts, ["file_name", "line_no"], "left")
+            .withColumn("redelivered", F.when(F.col("kind") == "good",
+                                              F.col("_first_copy").isNull()))
+            .drop("_first_copy"))
 
 
 def typed_feed_rows(raw: DataFrame, keep: list[str]) -> DataFrame:
@@ -96,21 +106,25 @@ def quarantined_lines(feed: DataFrame) -> DataFrame:
 
 def ingest_feed(feed: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
     """Typed good lines with redeliveries dropped, as one batch."""
-    marked = mark_redeliveries(classify_lines(feed)).where(
-        (F.col("kind") == "good") & ~F.col("redelivered"))
-    return typed_feed_rows(raw_fields(marked, list(keep)), list(keep))
+    classified = classify_lines(feed)
+    kept = classified.join(first_copies(classified), ["file_name", "line_no"], "left_semi")
+    return typed_feed_rows(raw_fields(kept, list(keep)), list(keep))
 
 
 def feed_file_audit(feed: DataFrame) -> DataFrame:
-    """Per landed file: header, blank, malformed, good and redelivered line counts."""
-    marked = mark_redeliveries(classify_lines(feed))
+    """Per landed file: header, blank, malformed, good and redelivered line
+    counts. Redeliveries are good lines minus first copies, counted per file,
+    so no row-level join is needed."""
+    classified = classify_lines(feed)
     k = F.col("kind")
-    return marked.groupBy("file_name").agg(
+    counts = classified.groupBy("file_name").agg(
         F.min("landed_at").alias("landed_at"),
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(k == "header").alias("n_header"),
         F.count_if(k == "blank").alias("n_blank"),
         F.count_if(k == "malformed").alias("n_malformed"),
-        F.count_if(k == "good").alias("n_good"),
-        F.count_if(F.coalesce(F.col("redelivered"), F.lit(False))).alias("n_redelivered"),
-    )
+        F.count_if(k == "good").alias("n_good"))
+    firsts = first_copies(classified).groupBy("file_name").agg(F.count(F.lit(1)).alias("_n_first"))
+    return (counts.join(firsts, "file_name", "left")
+            .select("file_name", "landed_at", "n_lines", "n_header", "n_blank", "n_malformed", "n_good",
+                    (F.col("n_good") - F.coalesce("_n_first", F.lit(0))).alias("n_redelivered")))

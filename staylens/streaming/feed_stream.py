@@ -2,9 +2,9 @@
 
 ``ingest_feed_stream`` types good lines, drops redeliveries and quarantines
 malformed lines. Redelivery needs the *first* copy of a line, by landing time
-and then line number, so it runs in ``foreachBatch``: inside a batch a window
-over the line text picks first copies, and across batches an anti-join with
-the stored table of lines already kept drops repeats. Each batch writes to its
+and then line number, so it runs in ``foreachBatch``: inside a batch
+:func:`staylens.sources.feed.first_copies` picks first copies, and across
+batches an anti-join with the stored table of lines already kept drops repeats. Each batch writes to its
 own ``batch_id=N`` partition with overwrite, and reads earlier state only from
 partitions ``< N``, so a batch replayed after a stop rewrites the same rows.
 
@@ -59,8 +59,8 @@ def process_feed_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
     classified = feed_src.classify_lines(batch).persist()
     (feed_src.quarantined_lines(classified.select("file_name", "line_no", "line", "landed_at"))
      .write.mode("overwrite").parquet(_batch_path(state_dir, "quarantine", batch_id)))
-    firsts = feed_src.mark_redeliveries(classified).where(
-        (F.col("kind") == "good") & ~F.col("redelivered")).withColumn("_h", F.xxhash64("line"))
+    firsts = (classified.join(feed_src.first_copies(classified), ["file_name", "line_no"], "left_semi")
+              .withColumn("_h", F.xxhash64("line")))
     seen = _earlier(spark, state_dir, "seen", batch_id, "_h bigint, line string, landed_at timestamp")
     kept = (firsts.alias("b")
             .join(seen.alias("s"), (F.col("b._h") == F.col("s._h")) & (F.col("b.line") == F.col("s.line"))
