@@ -24,9 +24,23 @@ STOP_WORDS = [
 ]
 
 
+def review_pieces(c: str | Column) -> Column:
+    """Array of the space-separated pieces of one review text, null read as
+    empty and lower-cased; stop words and empty pieces still included."""
+    return F.split(F.lower(F.coalesce(col_(c), F.lit(""))), " ", -1)
+
+
+def is_review_word(c: str | Column) -> Column:
+    """True for a piece that counts as a word: not a stop word, not empty.
+    ``isin`` over the long literal list becomes a hash-set lookup."""
+    return ~col_(c).isin(STOP_WORDS)
+
+
 def review_words(c: str | Column) -> Column:
-    """Array of the words of one review text: null read as empty, lower-cased,
-    split at every single space, stop words and empty pieces dropped."""
-    pieces = F.split(F.lower(F.coalesce(col_(c), F.lit(""))), " ", -1)
-    # isin over a long literal list is rewritten by the optimizer into a hash-set lookup.
-    return F.filter(pieces, lambda w: ~w.isin(STOP_WORDS))
+    """Array of the words of one review text (pieces without stop words).
+
+    Reports that explode the words should explode :func:`review_pieces` and
+    filter with :func:`is_review_word` instead: a plain filter after the
+    explode stays in generated code, a lambda inside ``filter`` does not.
+    """
+    return F.filter(review_pieces(c), is_review_word)

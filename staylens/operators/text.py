@@ -1,9 +1,9 @@
 """Review text: word frequencies, recent texts and word-level signals.
 
 Words are made by :func:`staylens.functions.text.review_words`: lower-cased,
-split at single spaces, punctuation kept, stop words dropped. The stop-word
-filter runs on the array before ``explode`` so dropped words never become rows,
-and word counts aggregate partially before the exchange, so a frequent word or
+split at single spaces, punctuation kept, stop words dropped. Pieces are
+exploded and then filtered with a plain predicate, which stays in generated
+code, and word counts aggregate partially before the exchange, so a frequent word or
 a busy hotel adds rows to no single task.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.expressions import exact_mean, same_text_any_case, trimmed_nationality
-from staylens.functions.text import review_words
+from staylens.functions.text import is_review_word, review_pieces
 from staylens.operators.topk import top_k_with_ties
 
 
@@ -21,7 +21,7 @@ def _word_counts(reviews: DataFrame, column: str, hotel: str | None) -> DataFram
     rows = reviews
     if hotel is not None:
         rows = rows.where(same_text_any_case("hotel_name", hotel))
-    return (rows.select(F.explode(review_words(column)).alias("word"))
+    return (rows.select(F.explode(review_pieces(column)).alias("word")).where(is_review_word("word"))
             .groupBy("word").agg(F.count(F.lit(1)).alias("n"))
             .orderBy("n", "word"))
 
@@ -55,13 +55,15 @@ def negative_words_by_nationality(reviews: DataFrame) -> DataFrame:
     """Negative-text word frequencies per trimmed reviewer nationality."""
     return (reviews.where(F.col("reviewer_nationality").isNotNull())
             .select(trimmed_nationality().alias("nationality"),
-                    F.explode(review_words("negative_review")).alias("word"))
+                    F.explode(review_pieces("negative_review")).alias("word"))
+            .where(is_review_word("word"))
             .groupBy("nationality", "word").agg(F.count(F.lit(1)).alias("n")))
 
 
 def top_complaints_per_hotel(reviews: DataFrame, k: int = 10) -> DataFrame:
     """Each hotel's most frequent negative words, ties at the cut included."""
-    counts = (reviews.select("hotel_name", F.explode(review_words("negative_review")).alias("word"))
+    counts = (reviews.select("hotel_name", F.explode(review_pieces("negative_review")).alias("word"))
+              .where(is_review_word("word"))
               .groupBy("hotel_name", "word").agg(F.count(F.lit(1)).alias("n")))
     return top_k_with_ties(counts, ["hotel_name"], F.desc("n"), k, member_cols=["word"]).select(
         "hotel_name", "word", "n", "rank")
@@ -75,9 +77,10 @@ def word_score_impact(reviews: DataFrame, min_reviews: int = 50) -> DataFrame:
     """
     scored = reviews.where(F.col("reviewer_score").isNotNull())
     overall = scored.agg(exact_mean("reviewer_score")).scalar()
-    words = F.array_distinct(F.concat(review_words("negative_review"),
-                                      review_words("positive_review")))
+    words = F.array_distinct(F.concat(review_pieces("negative_review"),
+                                      review_pieces("positive_review")))
     return (scored.select(F.explode(words).alias("word"), "reviewer_score")
+            .where(is_review_word("word"))
             .groupBy("word")
             .agg(F.count(F.lit(1)).alias("n_reviews"),
                  exact_mean("reviewer_score").alias("avg_score"))
@@ -95,7 +98,8 @@ def word_count_check(raw: DataFrame) -> DataFrame:
     """
     def actual(text: str, placeholder: str) -> F.Column:
         t = F.col(text)
-        pieces = F.size(F.filter(F.split(t, " ", -1), lambda w: w != ""))
+        # Non-empty space-separated pieces are the runs of non-space characters.
+        pieces = F.when(F.trim(t) == "", F.lit(0)).otherwise(F.size(F.split(F.trim(t), " +", -1)))
         return (F.when(t.isNull() | t.isin(placeholder, placeholder.lower()), F.lit(0))
                 .otherwise(pieces))
 
@@ -122,6 +126,7 @@ def approx_top_negative_words(reviews: DataFrame, k: int = 50) -> DataFrame:
     spills rather than growing without bound, so they are exact and meet any
     error allowance; the top k is a bounded take-ordered, never a full sort.
     """
-    counts = (reviews.select(F.explode(review_words("negative_review")).alias("word"))
+    counts = (reviews.select(F.explode(review_pieces("negative_review")).alias("word"))
+              .where(is_review_word("word"))
               .groupBy("word").agg(F.count(F.lit(1)).alias("approx_n")))
     return counts.orderBy(F.desc("approx_n"), "word").limit(int(k))

@@ -105,8 +105,10 @@ def tokens(c: str | Column) -> Column:
     """Lower-case word tokens split at runs of characters other than ASCII
     letters, digits and underscore; empty pieces dropped. The same split as
     ``RegexTokenizer(pattern=r"\\W+")``."""
-    return F.filter(F.split(F.lower(F.coalesce(col_(c), F.lit(""))), TOKEN_PATTERN, -1),
-                    lambda t: F.length(t) > 0)
+    # Separators only leave empty pieces at the ends, so trimming them first
+    # gives the non-empty tokens without a per-element lambda.
+    body = F.regexp_replace(F.lower(F.coalesce(col_(c), F.lit(""))), r"^\W+|\W+$", "")
+    return F.when(body == "", F.array().cast("array<string>")).otherwise(F.split(body, TOKEN_PATTERN, -1))
 
 
 def tokenize_corpus(corpus: DataFrame) -> DataFrame:

@@ -38,7 +38,9 @@ def read_reviews_csv(spark: SparkSession, path: str) -> DataFrame:
 def tag_list(c: str | Column = "tags") -> Column:
     """Items between single quotes, each trimmed of spaces; '[]' gives []."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.transform(F.regexp_extract_all(c, F.lit("'([^']*)'"), 1), lambda t: F.trim(t))
+    # The capture excludes the padding spaces, which trims each item without a
+    # per-element lambda.
+    return F.regexp_extract_all(c, F.lit("' *([^']*?) *'"), 1)
 
 
 def typed_columns() -> list[Column]:
