@@ -45,29 +45,35 @@ def _batch_path(root: str, name: str, batch_id: int) -> str:
     return os.path.join(root, name, f"batch_id={batch_id}")
 
 
-def _earlier(spark: SparkSession, root: str, name: str, batch_id: int, schema: str) -> DataFrame:
+def _earlier(spark: SparkSession, root: str, name: str, batch_id: int, schema: str,
+             columns: list[str]) -> DataFrame:
+    """Rows that batches before ``batch_id`` wrote under ``name``."""
     path = os.path.join(root, name)
     try:
-        return spark.read.parquet(path).where(F.col("batch_id") < F.lit(batch_id)).drop("batch_id")
+        return (spark.read.parquet(path).where(F.col("batch_id") < F.lit(batch_id))
+                .select(*columns))
     except Exception:  # nothing written yet
         return spark.createDataFrame([], schema)
 
 
 def process_feed_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
-    """One micro-batch of landed lines: quarantine, dedupe, type, aggregate."""
+    """One micro-batch of landed lines: quarantine, dedupe, type, aggregate.
+
+    The kept rows are written once, typed and with their line text and hash;
+    that same table is the record of lines already seen for later batches.
+    """
     spark = batch.sparkSession
     classified = feed_src.classify_lines(batch).persist()
     (feed_src.quarantined_lines(classified.select("file_name", "line_no", "line", "landed_at"))
      .write.mode("overwrite").parquet(_batch_path(state_dir, "quarantine", batch_id)))
     firsts = (classified.join(feed_src.first_copies(classified), ["file_name", "line_no"], "left_semi")
               .withColumn("_h", F.xxhash64("line")))
-    seen = _earlier(spark, state_dir, "seen", batch_id, "_h bigint, line string, landed_at timestamp")
+    seen = _earlier(spark, state_dir, "reviews", batch_id, "_h bigint, line string, landed_at timestamp",
+                    ["_h", "line", "landed_at"])
     kept = (firsts.alias("b")
             .join(seen.alias("s"), (F.col("b._h") == F.col("s._h")) & (F.col("b.line") == F.col("s.line"))
                   & (F.col("s.landed_at") < F.col("b.landed_at")), "left_anti"))
-    kept.select("_h", "line", "landed_at").write.mode("overwrite").parquet(
-        _batch_path(state_dir, "seen", batch_id))
-    keep = ["file_name", "line_no", "landed_at"]
+    keep = ["file_name", "line_no", "landed_at", "_h", "line"]
     typed = feed_src.typed_feed_rows(feed_src.raw_fields(kept, keep), keep)
     typed.write.mode("overwrite").parquet(_batch_path(state_dir, "reviews", batch_id))
     rows = spark.read.parquet(_batch_path(state_dir, "reviews", batch_id))
@@ -85,8 +91,8 @@ def process_feed_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
 def ingest_feed_stream(spark: SparkSession, landing_dir: str, state_dir: str,
                        max_files_per_trigger: int = 1, wait: bool = True):
     """Run ingestion over the files in ``landing_dir`` (available-now
-    trigger). Outputs under ``state_dir``: ``reviews`` (kept typed rows),
-    ``quarantine``, ``seen`` and ``lateness``, each partitioned by batch."""
+    trigger). Outputs under ``state_dir``: ``reviews`` (kept typed rows with
+    their line), ``quarantine`` and ``lateness``, each partitioned by batch."""
     query = (read_landing(spark, landing_dir, max_files_per_trigger).writeStream
              .foreachBatch(lambda df, i: process_feed_batch(df, i, state_dir))
              .option("checkpointLocation", os.path.join(state_dir, "_checkpoint", "ingest"))
@@ -99,7 +105,8 @@ def ingest_feed_stream(spark: SparkSession, landing_dir: str, state_dir: str,
 def ingested_reviews(spark: SparkSession, state_dir: str) -> DataFrame:
     """The stored review rows the ingestion kept: ``file_name, line_no`` and
     the typed columns."""
-    return spark.read.parquet(os.path.join(state_dir, "reviews")).drop("batch_id", "landed_at")
+    return (spark.read.parquet(os.path.join(state_dir, "reviews"))
+            .drop("batch_id", "landed_at", "_h", "line"))
 
 
 def feed_lateness(spark: SparkSession, state_dir: str) -> DataFrame:
