@@ -267,16 +267,22 @@ def feature_pipeline(min_df: int = MIN_DF, vocab_size: int = VOCAB_SIZE) -> Pipe
 
 
 def train_pipeline(sample: DataFrame, smoothing: float = 1.0, train: float = 0.7,
-                   seed: int = SPLIT_SEED, key: str = "line_no"):
+                   seed: int = SPLIT_SEED, key: str = "line_no", vocabulary_from: str = "all"):
     """Fit features on the sample, naive Bayes on its train split.
 
+    By default the vocabulary and label numbers are fitted on the whole
+    sample, before the split, as the model has always been built; with
+    ``vocabulary_from="train"`` they are fitted on the training rows only, so
+    the held-out rows are unseen text.
+
     Returns ``(model, featured, report)``: the ``PipelineModel`` (features,
     classifier, label names), the featured sample with its split, and one row
     ``n_train, n_test, n_correct, accuracy`` over the test split.
     """
-    sample = sample.withColumn("text", F.coalesce("text", F.lit("")))
-    features = feature_pipeline().fit(sample)
-    featured = split_train_test(features.transform(sample), train, seed, key).persist()
+    sample = split_train_test(sample.withColumn("text", F.coalesce("text", F.lit(""))), train, seed, key)
+    fit_rows = sample if vocabulary_from == "all" else sample.where(F.col("split") == "train")
+    features = feature_pipeline().fit(fit_rows)
+    featured = features.transform(sample).persist()
     nb = NaiveBayes(smoothing=smoothing, modelType="multinomial",
                     featuresCol="features", labelCol="label").fit(featured.where("split = 'train'"))
     indexer = features.stages[-1]
