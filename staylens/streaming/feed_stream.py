@@ -10,7 +10,8 @@ partitions ``< N``, so a batch replayed after a stop rewrites the same rows.
 
 The running hotel counters and daily scores do not depend on which copy of a
 repeated line is kept, since the copies are the same text. They use Spark's
-state store directly: ``dropDuplicates`` on the line text, then a streaming
+state store directly: ``dropDuplicates`` on the line's SHA-256 digest (so the
+state holds 32 bytes per distinct line, not its text), then a streaming
 aggregation in update mode, whose changed groups are upserted per batch.
 """
 
@@ -28,6 +29,13 @@ from staylens.sources.schema import FEED_SCHEMA
 LATE_AFTER_DAYS = 7
 
 
+def line_digest(c: str = "line") -> F.Column:
+    """SHA-256 of a line: 32 bytes that stand in for the whole line text in
+    state and lookups; two different lines sharing a digest is not a practical
+    concern."""
+    return F.sha2(F.col(c), 256)
+
+
 def utc_date(c: str) -> F.Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(c)) / F.lit(86400)).cast("int"))
@@ -59,21 +67,22 @@ def _earlier(spark: SparkSession, root: str, name: str, batch_id: int, schema: s
 def process_feed_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
     """One micro-batch of landed lines: quarantine, dedupe, type, aggregate.
 
-    The kept rows are written once, typed and with their line text and hash;
-    that same table is the record of lines already seen for later batches.
+    The kept rows are written once, typed and with the digest of their line;
+    that same table is the record of lines already seen for later batches,
+    which read only its digest and landing-time columns.
     """
     spark = batch.sparkSession
     classified = feed_src.classify_lines(batch).persist()
     (feed_src.quarantined_lines(classified.select("file_name", "line_no", "line", "landed_at"))
      .write.mode("overwrite").parquet(_batch_path(state_dir, "quarantine", batch_id)))
     firsts = (classified.join(feed_src.first_copies(classified), ["file_name", "line_no"], "left_semi")
-              .withColumn("_h", F.xxhash64("line")))
-    seen = _earlier(spark, state_dir, "reviews", batch_id, "_h bigint, line string, landed_at timestamp",
-                    ["_h", "line", "landed_at"])
+              .withColumn("_digest", line_digest()))
+    seen = _earlier(spark, state_dir, "reviews", batch_id, "_digest string, landed_at timestamp",
+                    ["_digest", "landed_at"])
     kept = (firsts.alias("b")
-            .join(seen.alias("s"), (F.col("b._h") == F.col("s._h")) & (F.col("b.line") == F.col("s.line"))
+            .join(seen.alias("s"), (F.col("b._digest") == F.col("s._digest"))
                   & (F.col("s.landed_at") < F.col("b.landed_at")), "left_anti"))
-    keep = ["file_name", "line_no", "landed_at", "_h", "line"]
+    keep = ["file_name", "line_no", "landed_at", "_digest"]
     typed = feed_src.typed_feed_rows(feed_src.raw_fields(kept, keep), keep)
     typed.write.mode("overwrite").parquet(_batch_path(state_dir, "reviews", batch_id))
     rows = spark.read.parquet(_batch_path(state_dir, "reviews", batch_id))
@@ -106,7 +115,7 @@ def ingested_reviews(spark: SparkSession, state_dir: str) -> DataFrame:
     """The stored review rows the ingestion kept: ``file_name, line_no`` and
     the typed columns."""
     return (spark.read.parquet(os.path.join(state_dir, "reviews"))
-            .drop("batch_id", "landed_at", "_h", "line"))
+            .drop("batch_id", "landed_at", "_digest"))
 
 
 def feed_lateness(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -121,7 +130,8 @@ def feed_lateness(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def _unique_good_rows(stream: DataFrame) -> DataFrame:
     """Good lines of the stream, each distinct line text once, typed."""
-    good = feed_src.classify_lines(stream).where(F.col("kind") == "good").dropDuplicates(["line"])
+    good = (feed_src.classify_lines(stream).where(F.col("kind") == "good")
+            .withColumn("_digest", line_digest()).dropDuplicates(["_digest"]))
     return feed_src.typed_feed_rows(feed_src.raw_fields(good, []), [])
 
 
