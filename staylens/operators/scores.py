@@ -174,3 +174,24 @@ def approx_distinct_nationalities(reviews: DataFrame, rsd: float = 0.01) -> Data
                  F.approx_count_distinct(trimmed_nationality(), rsd).alias("_d"))
             .select("hotel_name", "n_reviews",
                     F.least(F.col("_d"), F.col("n_reviews")).alias("approx_nationalities")))
+
+
+def score_trend(reviews: DataFrame, min_months: int = 3) -> DataFrame:
+    """Whether each hotel's scores are rising or falling: the least-squares
+    slope of its monthly mean score against the month, per year.
+
+    Reviews are first reduced to one mean per (hotel, month); ``regr_slope``
+    then aggregates those few rows per hotel, so a hotel with many reviews
+    costs one row per month. Hotels with fewer than ``min_months`` months of
+    reviews are left out.
+    """
+    monthly = (reviews.where(F.col("review_date").isNotNull() & F.col("reviewer_score").isNotNull())
+               .groupBy("hotel_name", F.trunc("review_date", "month").alias("review_month"))
+               .agg(exact_mean("reviewer_score").alias("_avg")))
+    month_index = (F.year("review_month") * 12 + F.month("review_month")).cast("double")
+    return (monthly.groupBy("hotel_name")
+            .agg(F.count(F.lit(1)).alias("n_months"),
+                 F.min("review_month").alias("first_month"),
+                 F.max("review_month").alias("last_month"),
+                 (F.regr_slope(F.col("_avg"), month_index) * F.lit(12.0)).alias("slope_per_year"))
+            .where(F.col("n_months") >= F.lit(int(min_months))))

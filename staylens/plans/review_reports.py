@@ -426,6 +426,21 @@ def approx_distinct_nationalities(spark: SparkSession, tables_dir: str,
     return finish(scores.approx_distinct_nationalities(reviews(spark, tables_dir)), out)
 
 
+def hotel_score_trend(spark: SparkSession, tables_dir: str, min_months: int = 3,
+                      out: str | None = None) -> DataFrame:
+    """Per hotel: months with reviews and the yearly slope of monthly mean score."""
+    return finish(scores.score_trend(reviews(spark, tables_dir), min_months), out)
+
+
+HOTEL_SCORE_TREND_SQL = _R + f"""
+, m AS (SELECT hotel_name, CAST(date_trunc('month', review_date) AS DATE) AS review_month,
+          {_mean('reviewer_score')} AS a
+        FROM r WHERE review_date IS NOT NULL AND reviewer_score IS NOT NULL GROUP BY 1, 2)
+SELECT hotel_name, count(*) AS n_months, min(review_month) AS first_month, max(review_month) AS last_month,
+  regr_slope(a, CAST(year(review_month) * 12 + month(review_month) AS DOUBLE)) * 12.0 AS slope_per_year
+FROM m GROUP BY hotel_name HAVING count(*) >= 3"""
+
+
 # ---------------------------------------------------------------- tags
 
 def hotel_tags(spark: SparkSession, tables_dir: str, hotel: str = DEFAULT_HOTEL,

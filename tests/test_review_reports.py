@@ -48,6 +48,7 @@ PAIRS = [
     (rr.stay_length_scores, rr.STAY_LENGTH_SCORES_SQL),
     (rr.mobile_share_per_hotel, rr.MOBILE_SHARE_PER_HOTEL_SQL),
     (rr.nearby_hotels, rr.NEARBY_HOTELS_SQL),
+    (rr.hotel_score_trend, rr.HOTEL_SCORE_TREND_SQL),
 ]
 
 
