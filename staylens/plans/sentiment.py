@@ -252,6 +252,82 @@ def evaluate_sentiment(corpus: DataFrame, smoothing: float = 1.0, train: float =
     ).withColumn("accuracy", F.try_divide(F.col("n_correct"), F.col("n_test")))
 
 
+def cross_validate_smoothing(corpus: DataFrame, grid: tuple[float, ...], folds: int = 3,
+                             seed: int = SPLIT_SEED, key: str = "line_no") -> DataFrame:
+    """Mean held-out accuracy over ``folds`` folds for each smoothing value:
+    ``smoothing, mean_accuracy``.
+
+    Naive Bayes counts add up, so one pass counts terms per (fold, label,
+    term); the training counts with fold f held out are the totals minus fold
+    f's. One join of each document's term counts with the per-(fold, term)
+    weights of every smoothing value then scores all held-out documents for
+    the whole grid at once. The vocabulary is fitted on all rows, as a
+    pipeline fitted before cross-validation would. Ties go to the lower label
+    number.
+    """
+    c = corpus.withColumn(
+        "fold", F.pmod(F.xxhash64(F.lit(f"fold:{seed}"), F.col(key)), F.lit(folds)).cast("int"))
+    vocab = materialize(corpus_vocabulary(corpus, key=key).select("term"))
+    v = vocab.count()
+    # Document counts per (fold, label): folds x labels numbers. The label
+    # numbering (falling frequency, ties by name) follows from their totals.
+    n_fold = {(r["fold"], r["label_string"]): r["n"] for r in
+              c.groupBy("fold", "label_string").agg(F.count(F.lit(1)).alias("n")).collect()}
+    totals: dict[str, int] = {}
+    for (_, name), n in n_fold.items():
+        totals[name] = totals.get(name, 0) + n
+    names = sorted(totals, key=lambda name: (-totals[name], name))
+    k = len(names)
+    dt = materialize(c.select(key, "fold", "label_string", F.explode(tokens("text")).alias("term"))
+                     .join(vocab, "term", "left_semi")
+                     .groupBy(key, "fold", "label_string", "term").agg(F.count(F.lit(1)).alias("cnt")))
+    tf = dt.groupBy("fold", "label_string", "term").agg(F.sum("cnt").alias("tf"))
+    total = tf.groupBy("label_string", "term").agg(F.sum("tf").alias("tf_all"))
+    cells = (vocab.select("term", F.explode(F.array(*[F.lit(n) for n in names])).alias("label_string"))
+             .select("term", "label_string", F.explode(F.sequence(F.lit(0), F.lit(folds - 1))).alias("held_out")))
+    train = (cells.join(total, ["label_string", "term"], "left")
+             .join(tf.withColumnRenamed("fold", "held_out"), ["held_out", "label_string", "term"], "left")
+             .select("held_out", "label_string", "term",
+                     (F.coalesce("tf_all", F.lit(0)) - F.coalesce("tf", F.lit(0))).alias("tf_train")))
+    by_label = Window.partitionBy("held_out", "label_string")
+    weights = train.select(
+        "held_out", "term", "label_string",
+        *[F.log((F.col("tf_train") + F.lit(a)) / (F.sum("tf_train").over(by_label) + F.lit(v * a)))
+          .alias(f"ll{i}") for i, a in enumerate(grid)])
+    wide = (weights.groupBy("held_out", "term").pivot("label_string", names)
+            .agg(*[F.first(f"ll{i}").alias(f"ll{i}") for i in range(len(grid))]))
+    cols = {(i, j): f"`{n}_ll{i}`" for i in range(len(grid)) for j, n in enumerate(names)}
+    sums = (dt.join(wide.withColumnRenamed("held_out", "fold"), ["fold", "term"])
+            .groupBy(key).agg(*[F.sum(F.col("cnt") * F.col(cols[ij])).alias(f"_s{ij[0]}_{ij[1]}")
+                                for ij in cols]))
+    docs = c.select(key, "fold", "label_string").join(sums, key, "left")
+    n_label = totals
+    rows = []
+    accuracy_cols = []
+    for i, a in enumerate(grid):
+        scores = []
+        for j, n in enumerate(names):
+            prior = None
+            for f in range(folds):
+                n_c = n_label[n] - n_fold.get((f, n), 0)
+                n_all = sum(n_label[m] - n_fold.get((f, m), 0) for m in names)
+                value = math.log((n_c + a) / (n_all + k * a))
+                prior = (F.when(F.col("fold") == f, F.lit(value)) if prior is None
+                         else prior.when(F.col("fold") == f, F.lit(value)))
+            scores.append(prior + F.coalesce(F.col(f"_s{i}_{j}"), F.lit(0.0)))
+        top = F.greatest(*scores) if k > 1 else scores[0]
+        choice = None
+        for j, n in enumerate(names):
+            choice = (F.when(scores[j] == top, F.lit(n)) if choice is None
+                      else choice.when(scores[j] == top, F.lit(n)))
+        accuracy_cols.append(F.avg((choice == F.col("label_string")).cast("double")).alias(f"acc{i}"))
+    per_fold = docs.groupBy("fold").agg(*accuracy_cols)
+    means = per_fold.agg(*[F.avg(f"acc{i}").alias(f"acc{i}") for i in range(len(grid))]).collect()[0]
+    for i, a in enumerate(grid):
+        rows.append((float(a), float(means[f"acc{i}"])))
+    return corpus.sparkSession.createDataFrame(rows, "smoothing double, mean_accuracy double")
+
+
 # ---------------------------------------------------------------- pipeline model
 
 def feature_pipeline(min_df: int = MIN_DF, vocab_size: int = VOCAB_SIZE) -> Pipeline:

@@ -243,17 +243,33 @@ def tune_smoothing(spark: SparkSession, tables_dir: str,
                    grid: tuple[float, ...] = (0.1, 0.5, 1.0, 2.0, 5.0), folds: int = 3,
                    seed: int = nb.SPLIT_SEED) -> DataFrame:
     """Cross-validated accuracy of naive Bayes for each smoothing value, and
-    which one is chosen. Folds come from a hash of the line number, so they
-    do not depend on partitioning."""
+    which one is chosen (the best mean accuracy; ties to the earlier grid
+    value). Folds come from a hash of the line number, so they do not depend
+    on partitioning; all folds and grid values are scored in one pass."""
+    cv = nb.cross_validate_smoothing(_corpus(spark, tables_dir), grid, folds, seed).collect()
+    best = max(range(len(cv)), key=lambda i: (cv[i].mean_accuracy, -i))
+    rows = [(r.smoothing, r.mean_accuracy, i == best) for i, r in enumerate(cv)]
+    return spark.createDataFrame(rows, "smoothing double, mean_accuracy double, chosen boolean")
+
+
+def tune_smoothing_with_pipeline(spark: SparkSession, tables_dir: str,
+                                 grid: tuple[float, ...] = (0.1, 0.5, 1.0, 2.0, 5.0), folds: int = 3,
+                                 seed: int = nb.SPLIT_SEED, parallelism: int = 4) -> DataFrame:
+    """The same cross-validation with ``pyspark.ml``'s ``CrossValidator`` over
+    the feature pipeline, on the same hashed folds: one classifier fit per
+    fold and grid value. Gives the same accuracies as :func:`tune_smoothing`."""
     c = _corpus(spark, tables_dir).withColumn("text", F.coalesce("text", F.lit("")))
-    featured = nb.feature_pipeline().fit(c).transform(c).withColumn(
-        "fold", F.pmod(F.xxhash64(F.lit(f"fold:{seed}"), "line_no"), F.lit(folds)).cast("int"))
+    featured = (nb.feature_pipeline().fit(c).transform(c)
+                .withColumn("fold", F.pmod(F.xxhash64(F.lit(f"fold:{seed}"), "line_no"),
+                                           F.lit(folds)).cast("int"))
+                .select("label", "features", "fold").persist())
     estimator = NaiveBayes(modelType="multinomial", featuresCol="features", labelCol="label")
     params = ParamGridBuilder().addGrid(estimator.smoothing, list(grid)).build()
     cv = CrossValidator(estimator=estimator, estimatorParamMaps=params,
                         evaluator=MulticlassClassificationEvaluator(metricName="accuracy"),
-                        foldCol="fold", numFolds=folds, parallelism=1)
+                        foldCol="fold", numFolds=folds, parallelism=parallelism)
     fitted = cv.fit(featured)
+    featured.unpersist()
     best = max(range(len(grid)), key=lambda i: (fitted.avgMetrics[i], -i))
     rows = [(float(a), float(m), i == best) for i, (a, m) in enumerate(zip(grid, fitted.avgMetrics))]
     return spark.createDataFrame(rows, "smoothing double, mean_accuracy double, chosen boolean")

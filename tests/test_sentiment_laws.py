@@ -109,3 +109,13 @@ def test_tune_smoothing_picks_one(spark, sf_dir):
     rows = sj.tune_smoothing(spark, sf_dir, grid=(0.5, 1.0), folds=2).collect()
     assert len(rows) == 2 and sum(r.chosen for r in rows) == 1
     assert all(0 <= r.mean_accuracy <= 1 for r in rows)
+
+
+def test_tune_smoothing_matches_cross_validator(spark, sf_dir):
+    grid = (0.1, 1.0, 5.0)
+    a = sj.tune_smoothing(spark, sf_dir, grid=grid, folds=3).collect()
+    b = sj.tune_smoothing_with_pipeline(spark, sf_dir, grid=grid, folds=3).collect()
+    for x, y in zip(a, b):
+        assert x.smoothing == y.smoothing
+        assert x.mean_accuracy == pytest.approx(y.mean_accuracy, abs=1e-12)
+        assert x.chosen == y.chosen
