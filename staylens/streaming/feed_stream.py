@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions.expressions import exact_sum, real_text
@@ -155,9 +155,12 @@ def current_values(spark: SparkSession, state_dir: str, name: str, keys: list[st
     """Latest emitted value of every group: the stored upsert table read as of
     now (each group's row from its most recent batch)."""
     versions = spark.read.parquet(os.path.join(state_dir, name, "updates"))
-    latest = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
-    return (versions.withColumn("_r", F.row_number().over(latest))
-            .where("_r = 1").drop("_r", "batch_id"))
+    values = [c for c in versions.columns if c not in keys and c != "batch_id"]
+    # max_by aggregates map-side, so a key updated in many batches never
+    # gathers all its versions in one task.
+    latest = versions.groupBy(*keys).agg(
+        F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
+    return latest.select(*keys, *[F.col("_v")[c].alias(c) for c in values])
 
 
 def hotel_counters_stream(spark: SparkSession, landing_dir: str, state_dir: str,
