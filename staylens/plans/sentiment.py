@@ -159,15 +159,17 @@ def label_terms(corpus: DataFrame, vocabulary: DataFrame) -> DataFrame:
             .groupBy("label_string", "term").agg(F.count(F.lit(1)).alias("tf")))
 
 
-def term_weights(corpus: DataFrame, vocabulary: DataFrame, smoothing: float = 1.0) -> DataFrame:
+def term_weights(corpus: DataFrame, vocabulary: DataFrame, smoothing: float = 1.0,
+                 labels: DataFrame | None = None) -> DataFrame:
     """Naive Bayes weights per (label, vocabulary term), unseen terms included:
     ``label_string, term, log_likelihood, log_prior``.
 
     The vocabulary (at most ``VOCAB_SIZE`` rows) and the label counts are
-    materialised once, since the weights use each of them several times.
+    materialised once, since the weights use each of them several times; a
+    caller that already has the corpus's ``label_index`` can pass it.
     """
     vocabulary = materialize(vocabulary.select("term"))
-    labels = materialize(label_index(corpus))
+    labels = materialize(label_index(corpus)) if labels is None else labels
     everything = Window.partitionBy()  # over the few label rows only
     priors = labels.select(
         "label_string",

@@ -101,8 +101,9 @@ def _whole_corpus_model(spark: SparkSession, tables_dir: str):
     """Relational weights fitted on the whole corpus (at most labels x
     vocabulary rows), materialised once because scoring reads them twice."""
     c = _corpus(spark, tables_dir)
-    weights = materialize(nb.term_weights(c, nb.corpus_vocabulary(c)))
-    return weights, nb.label_index(c)
+    labels = materialize(nb.label_index(c))
+    weights = materialize(nb.term_weights(c, nb.corpus_vocabulary(c), labels=labels))
+    return weights, labels
 
 
 def predict_sentiment(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
