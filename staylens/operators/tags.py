@@ -7,10 +7,10 @@ stored, so a missing trip type or an inserted item shifts the later ones.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylens.functions.expressions import exact_mean
+from staylens.functions.expressions import exact_mean, trimmed_nationality
 from staylens.operators.topk import top_k_with_ties
 
 MOBILE_TAG = "Submitted from a mobile device"
@@ -95,3 +95,34 @@ def mobile_share_per_hotel(reviews: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_reviews"),
                  F.count_if(F.array_contains("tags", MOBILE_TAG)).alias("n_mobile"))
             .withColumn("share", F.col("n_mobile") / F.col("n_reviews")))
+
+
+def reviewer_tag_affinity(reviews: DataFrame, min_reviews: int = 100) -> DataFrame:
+    """How much more or less often each nationality's reviews carry a tag than
+    all reviews do: per (trimmed nationality with at least ``min_reviews``
+    reviews, tag), the reviews with the tag, their share of the nationality's
+    reviews, the tag's share of all reviews with a nationality, and the ratio.
+
+    Each review adds a row without a tag (its count towards the totals) and
+    one row per distinct tag; after one aggregation the per-nationality and
+    per-tag totals come from windows partitioned over the aggregated rows,
+    and the grand total from a one-column scalar subquery.
+    """
+    rows = (reviews.where(F.col("reviewer_nationality").isNotNull())
+            .select(trimmed_nationality().alias("nationality"),
+                    F.explode(F.concat(F.array(F.lit(None).cast("string")),
+                                       F.array_distinct("tags"))).alias("tag")))
+    counts = rows.groupBy("nationality", "tag").agg(F.count(F.lit(1)).alias("n_reviews"))
+    is_total = F.col("tag").isNull()
+    per_nationality = F.max(F.when(is_total, F.col("n_reviews"))).over(Window.partitionBy("nationality"))
+    per_tag = F.sum("n_reviews").over(Window.partitionBy("tag"))
+    # The grand total is a scalar subquery over one column, not a window
+    # that would put every row in one task.
+    everyone = reviews.where(F.col("reviewer_nationality").isNotNull()).agg(F.count(F.lit(1))).scalar()
+    out = (counts.withColumn("_nat", per_nationality).withColumn("_tag", per_tag)
+           .withColumn("_all", everyone)
+           .where(~is_total & (F.col("_nat") >= F.lit(int(min_reviews)))))
+    share = F.col("n_reviews") / F.col("_nat")
+    overall = F.col("_tag") / F.col("_all")
+    return out.select("nationality", "tag", "n_reviews", share.alias("share"),
+                      overall.alias("overall_share"), (share / overall).alias("lift"))

@@ -549,3 +549,22 @@ NEARBY_HOTELS_SQL = _R + """
 SELECT * FROM (SELECT *, CAST(rank() OVER (PARTITION BY hotel_name, hotel_address, lat, lng
                                           ORDER BY distance_km) AS INTEGER) AS rank FROM d)
 WHERE rank <= 5"""
+
+
+def reviewer_tag_affinity(spark: SparkSession, tables_dir: str, min_reviews: int = 100,
+                          out: str | None = None) -> DataFrame:
+    """Per nationality and tag: how much more often than overall the tag appears."""
+    return finish(tags.reviewer_tag_affinity(reviews(spark, tables_dir), min_reviews), out)
+
+
+REVIEWER_TAG_AFFINITY_SQL = _R + """
+, n AS (SELECT row_number() OVER () AS rid, trim(reviewer_nationality) AS nationality, tags
+        FROM r WHERE reviewer_nationality IS NOT NULL)
+, t AS (SELECT DISTINCT rid, nationality, unnest(tags) AS tag FROM n)
+, nat AS (SELECT nationality, count(*) AS n_nat FROM n GROUP BY 1)
+, tag_all AS (SELECT tag, count(*) AS n_tag FROM t GROUP BY 1)
+SELECT t.nationality, t.tag, count(*) AS n_reviews, count(*) / any_value(n_nat) AS share,
+  any_value(n_tag) / (SELECT count(*) FROM n) AS overall_share,
+  (count(*) / any_value(n_nat)) / (any_value(n_tag) / (SELECT count(*) FROM n)) AS lift
+FROM t JOIN nat USING (nationality) JOIN tag_all USING (tag)
+GROUP BY 1, 2 HAVING any_value(n_nat) >= 100"""

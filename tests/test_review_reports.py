@@ -49,6 +49,7 @@ PAIRS = [
     (rr.mobile_share_per_hotel, rr.MOBILE_SHARE_PER_HOTEL_SQL),
     (rr.nearby_hotels, rr.NEARBY_HOTELS_SQL),
     (rr.hotel_score_trend, rr.HOTEL_SCORE_TREND_SQL),
+    (rr.reviewer_tag_affinity, rr.REVIEWER_TAG_AFFINITY_SQL),
 ]
 
 
