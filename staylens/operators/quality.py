@@ -25,7 +25,7 @@ def _coordinate_ok(c: str) -> Column:
     return F.col(c).rlike(DECIMAL_TEXT) | (F.col(c) == "NA")
 
 
-def _checks() -> list[tuple[str, Column]]:
+def _field_checks() -> list[tuple[str, Column]]:
     """(column, passes) in file order; a null value fails every check."""
     return [
         ("hotel_address", F.length("hotel_address") > 0),
@@ -51,7 +51,7 @@ def _checks() -> list[tuple[str, Column]]:
 
 def first_failing_column() -> Column:
     """Name of the first column, in file order, whose check fails; else null."""
-    return F.coalesce(*[F.when(~F.coalesce(ok, F.lit(False)), F.lit(name)) for name, ok in _checks()])
+    return F.coalesce(*[F.when(~F.coalesce(ok, F.lit(False)), F.lit(name)) for name, ok in _field_checks()])
 
 
 def validate_reviews(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
