@@ -194,8 +194,8 @@ def term_weights(corpus: DataFrame, vocabulary: DataFrame, smoothing: float = 1.
 def score_texts(texts: DataFrame, weights: DataFrame, label_order: DataFrame,
                 key: str, text_col: str = "text", strip: bool = True,
                 carry: tuple[str, ...] = ()) -> DataFrame:
-    """Score texts with relational weights: ``key, sentiment, p_positive,
-    p_negative`` (and one ``p_<label>`` per label when they differ).
+    """Score texts with relational weights: ``key``, the ``carry`` columns,
+    ``sentiment, p_positive, p_negative``.
 
     Tokens of each text are joined to the per-term weights (one row per term,
     one column per label) and summed per text; ``explode_outer`` keeps texts
@@ -246,8 +246,8 @@ def evaluate_sentiment(corpus: DataFrame, smoothing: float = 1.0, train: float =
     vocab = corpus_vocabulary(corpus if vocabulary_from == "all" else train_rows, key=key)
     weights = term_weights(train_rows, vocab, smoothing)
     # Ties go to the lower label number of the whole corpus's label index.
-    preds = score_texts(test_rows, weights, label_index(corpus), key, strip=False)
-    judged = preds.join(test_rows.select(key, "label_string"), key)
+    judged = score_texts(test_rows, weights, label_index(corpus), key, strip=False,
+                         carry=("label_string",))
     return judged.agg(
         F.count(F.lit(1)).alias("n_test"),
         F.count_if(F.col("sentiment") == F.col("label_string")).alias("n_correct"),
