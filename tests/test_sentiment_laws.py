@@ -119,3 +119,13 @@ def test_tune_smoothing_matches_cross_validator(spark, sf_dir):
         assert x.smoothing == y.smoothing
         assert x.mean_accuracy == pytest.approx(y.mean_accuracy, abs=1e-12)
         assert x.chosen == y.chosen
+
+
+def test_relational_evaluation_equals_pipeline(spark, sf_dir, corpus):
+    """Same split, vocabulary fitted on all rows: both models judge the same
+    held-out rows the same way."""
+    mine = sj.evaluate_sentiment(spark, sf_dir).collect()[0]
+    _, featured, report = nb.train_pipeline(corpus)
+    theirs = report.collect()[0]
+    featured.unpersist()
+    assert (mine.n_test, mine.n_correct) == (theirs.n_test, theirs.n_correct)
