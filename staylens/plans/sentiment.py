@@ -5,8 +5,9 @@ Two interchangeable forms of one multinomial naive Bayes model:
 * **Relational**: every step is a DataFrame aggregation or join keyed by term,
   so vocabulary, weights and scores never pass through the driver and the
   weights can be reported per term. Scoring joins each text's tokens to the
-  per-term weights (small, and broadcast by adaptive execution once measured)
-  and sums per text; a text with no known term gets the class priors.
+  per-term weights (broadcast after a size check, so the tokens are never
+  shuffled by term) and sums per text; a text with no known term gets the
+  class priors.
 * **Pipeline**: ``RegexTokenizer`` -> ``CountVectorizer`` -> ``StringIndexer``
   -> ``NaiveBayes`` from ``pyspark.ml``, saved and loaded as one
   ``PipelineModel``. The vocabulary (at most ``vocab_size`` terms) and the
@@ -32,6 +33,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.expressions import col_
+from staylens.operators.joins import broadcast_if_small
 from staylens.session import materialize
 
 TOKEN_PATTERN = r"\W+"
@@ -136,9 +138,13 @@ def corpus_vocabulary(corpus: DataFrame, min_df: int = MIN_DF, vocab_size: int =
 
 
 def term_count_vectors(corpus: DataFrame, vocabulary: DataFrame, key: str = "line_no") -> DataFrame:
-    """Sparse raw term counts per document over the vocabulary: ``key, term, count``."""
-    return document_terms(corpus, key).join(vocabulary.select("term"), "term", "left_semi") \
-        .select(key, "term", "count")
+    """Sparse raw term counts per document over the vocabulary: ``key, term, count``.
+    The vocabulary is broadcast when measured small, so tokens are filtered
+    before the per-document aggregation instead of shuffled by term."""
+    vocab = broadcast_if_small(materialize(vocabulary.select("term")))
+    return (corpus.select(key, F.explode(tokens("text")).alias("term"))
+            .join(vocab, "term", "left_semi")
+            .groupBy(key, "term").agg(F.count(F.lit(1)).alias("count")))
 
 
 def label_index(corpus: DataFrame) -> DataFrame:
@@ -155,7 +161,7 @@ def label_terms(corpus: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """``label_string, term, tf``: occurrences of each vocabulary term in the
     documents of each label (terms absent from a label have no row)."""
     return (corpus.select("label_string", F.explode(tokens("text")).alias("term"))
-            .join(vocabulary.select("term"), "term", "left_semi")
+            .join(broadcast_if_small(vocabulary.select("term")), "term", "left_semi")
             .groupBy("label_string", "term").agg(F.count(F.lit(1)).alias("tf")))
 
 
@@ -208,8 +214,10 @@ def score_texts(texts: DataFrame, weights: DataFrame, label_order: DataFrame,
     names = [n for n, _ in sorted(order, key=lambda x: x[1])]
     priors = {r["label_string"]: r["log_prior"] for r in
               weights.select("label_string", "log_prior").distinct().collect()}
-    wide = (weights.groupBy("term").pivot("label_string", names)
-            .agg(F.first("log_likelihood")))
+    # One row per vocabulary term: broadcast when measured small, so the
+    # tokens of every text are scored where they are, without a shuffle by term.
+    wide = broadcast_if_small(materialize(weights.groupBy("term").pivot("label_string", names)
+                                          .agg(F.first("log_likelihood"))))
     body = strip_punctuation(text_col) if strip else F.col(text_col)
     toks = (texts.select(key, *carry, F.posexplode_outer(tokens(body)).alias("_pos", "term"))
             .select(key, "term", *[F.when(F.coalesce("_pos", F.lit(0)) == 0, F.col(c)).alias(c)
@@ -281,7 +289,7 @@ def cross_validate_smoothing(corpus: DataFrame, grid: tuple[float, ...], folds:
     names = sorted(totals, key=lambda name: (-totals[name], name))
     k = len(names)
     dt = materialize(c.select(key, "fold", "label_string", F.explode(tokens("text")).alias("term"))
-                     .join(vocab, "term", "left_semi")
+                     .join(broadcast_if_small(vocab), "term", "left_semi")
                      .groupBy(key, "fold", "label_string", "term").agg(F.count(F.lit(1)).alias("cnt")))
     tf = dt.groupBy("fold", "label_string", "term").agg(F.sum("cnt").alias("tf"))
     total = tf.groupBy("label_string", "term").agg(F.sum("tf").alias("tf_all"))
@@ -296,8 +304,9 @@ def cross_validate_smoothing(corpus: DataFrame, grid: tuple[float, ...], folds:
         "held_out", "term", "label_string",
         *[F.log((F.col("tf_train") + F.lit(a)) / (F.sum("tf_train").over(by_label) + F.lit(v * a)))
           .alias(f"ll{i}") for i, a in enumerate(grid)])
-    wide = (weights.groupBy("held_out", "term").pivot("label_string", names)
-            .agg(*[F.first(f"ll{i}").alias(f"ll{i}") for i in range(len(grid))]))
+    wide = broadcast_if_small(materialize(
+        weights.groupBy("held_out", "term").pivot("label_string", names)
+        .agg(*[F.first(f"ll{i}").alias(f"ll{i}") for i in range(len(grid))])))
     cols = {(i, j): f"`{n}_ll{i}`" for i in range(len(grid)) for j, n in enumerate(names)}
     sums = (dt.join(wide.withColumnRenamed("held_out", "fold"), ["fold", "term"])
             .groupBy(key).agg(*[F.sum(F.col("cnt") * F.col(cols[ij])).alias(f"_s{ij[0]}_{ij[1]}")

@@ -63,3 +63,14 @@ def test_nearby_hotels_with_fewer_places_than_k(spark):
                                     "hotel_name string, hotel_address string, lat double, lng double")
     got = {(r.hotel_name, r.other_name, r.rank) for r in nearby_hotels(reviews, k=5).collect()}
     assert got == {("a", "b", 1), ("b", "a", 1)}
+
+
+def test_broadcast_only_below_the_limit(spark):
+    from staylens.operators.joins import broadcast_if_small, estimated_bytes
+    small = spark.createDataFrame([("a", 1.0), ("bb", 2.0)], "term string, w double")
+    assert estimated_bytes(small) == 2 * (16 + 8) + 3
+    big = spark.range(1000).selectExpr("cast(id as string) as term")
+    hinted = big.join(broadcast_if_small(small), "term")
+    plain = big.join(broadcast_if_small(small, limit=10), "term")
+    assert "broadcast" in hinted._jdf.queryExecution().logical().toString().lower()
+    assert "broadcast" not in plain._jdf.queryExecution().logical().toString().lower()
