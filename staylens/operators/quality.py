@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.expressions import DATE_TEXT, DECIMAL_TEXT, country_of
+from staylens.operators.joins import broadcast_if_small
+from staylens.session import materialize
 from staylens.sources.reviews import parse_reviews
 from staylens.sources.schema import RAW_COLUMNS
 
@@ -89,9 +91,13 @@ def new_feed_reviews(stored: DataFrame, feed_reviews: DataFrame) -> DataFrame:
     distinct_feed = (feed_reviews.groupBy(*RAW_COLUMNS).agg(F.min("landed_at").alias("landed_at"))
                      .withColumn("_k", F.xxhash64(*RAW_COLUMNS)))
     stored_keys = stored.select(*RAW_COLUMNS, F.xxhash64(*RAW_COLUMNS).alias("_k"))
-    # The hash is an equi-join key; null-safe equality on every field decides.
+    # The stored table is probed with the feed's hashes (broadcast when
+    # measured small), so only candidate matches leave the scan, not the
+    # whole table; null-safe equality on every field then decides.
+    probe = broadcast_if_small(materialize(distinct_feed.select("_k").distinct()))
+    candidates = stored_keys.join(probe, "_k", "left_semi")
     cond = [F.col("f._k") == F.col("s._k")] + [F.col(f"f.{c}").eqNullSafe(F.col(f"s.{c}")) for c in RAW_COLUMNS]
-    return (distinct_feed.alias("f").join(stored_keys.alias("s"), cond, "left_anti")
+    return (distinct_feed.alias("f").join(candidates.alias("s"), cond, "left_anti")
             .select(*[F.col(f"f.{c}") for c in RAW_COLUMNS], F.col("f.landed_at")))
 
 

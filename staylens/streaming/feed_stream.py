@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions.expressions import exact_sum, real_text
+from staylens.operators.joins import broadcast_if_small
 from staylens.sources import feed as feed_src
 from staylens.sources.schema import FEED_SCHEMA
 
@@ -76,11 +77,15 @@ def process_feed_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
     (feed_src.quarantined_lines(classified.select("file_name", "line_no", "line", "landed_at"))
      .write.mode("overwrite").parquet(_batch_path(state_dir, "quarantine", batch_id)))
     firsts = (classified.join(feed_src.first_copies(classified), ["file_name", "line_no"], "left_semi")
-              .withColumn("_digest", line_digest()))
+              .withColumn("_digest", line_digest())).persist()
     seen = _earlier(spark, state_dir, "reviews", batch_id, "_digest string, landed_at timestamp",
                     ["_digest", "landed_at"])
+    # Earlier lines are found by probing the history with this batch's digests
+    # (broadcast when measured small), so the history is scanned, never shuffled.
+    probe = broadcast_if_small(firsts.select("_digest").distinct())
+    matches = seen.join(probe, "_digest", "left_semi")
     kept = (firsts.alias("b")
-            .join(seen.alias("s"), (F.col("b._digest") == F.col("s._digest"))
+            .join(matches.alias("s"), (F.col("b._digest") == F.col("s._digest"))
                   & (F.col("s.landed_at") < F.col("b.landed_at")), "left_anti"))
     keep = ["file_name", "line_no", "landed_at", "_digest"]
     typed = feed_src.typed_feed_rows(feed_src.raw_fields(kept, keep), keep)
@@ -94,6 +99,7 @@ def process_feed_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
           F.count_if(lag > F.lit(LATE_AFTER_DAYS)).alias("n_late"),
           F.max(lag).alias("max_lag_days"))
      .write.mode("overwrite").parquet(_batch_path(state_dir, "lateness", batch_id)))
+    firsts.unpersist()
     classified.unpersist()
 
 
