@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from staylens.plans import sentiment as nb
 from staylens.plans.tables import finish, reviews, table
+from staylens.operators.joins import broadcast_if_small
 from staylens.session import checkpoint_dir, materialize
 from staylens.sources import corpus as corpus_src
 from staylens.sources import libsvm as libsvm_src
@@ -222,7 +223,8 @@ def export_libsvm_features(spark: SparkSession, tables_dir: str, out: str | None
     vocab = nb.corpus_vocabulary(c)
     index = vocab.select("term", F.row_number().over(
         Window.orderBy(F.desc("term_freq"), "term")).cast("int").alias("index"))
-    labels = nb.label_index(c).select("label_string", "label")
+    labels = broadcast_if_small(materialize(nb.label_index(c).select("label_string", "label")))
+    index = broadcast_if_small(materialize(index))
     pairs = (nb.term_count_vectors(c, vocab).join(index, "term")
              .groupBy("line_no")
              .agg(F.array_sort(F.collect_list(F.struct("index", "count"))).alias("_p")))

@@ -88,3 +88,11 @@ def test_load_writes_one_folder_per_file(spark, sf_dir, tmp_out):
     # Reloading replaces each file's rows instead of adding them again.
     fj.load_review_csv(spark, sf_dir, review_table=table_dir)
     assert spark.read.parquet(table_dir).count() == rows.count()
+
+
+def test_marked_redeliveries_agree_with_audit(spark, sf_dir):
+    feed = spark.read.parquet(os.path.join(sf_dir, "review_feed.parquet"))
+    marked = feed_src.mark_redeliveries(feed_src.classify_lines(feed))
+    audit = feed_src.feed_file_audit(feed)
+    assert marked.where("redelivered").count() == audit.agg(F.sum("n_redelivered")).collect()[0][0] > 0
+    assert marked.where("kind = 'good' AND NOT redelivered").count() == feed_src.ingest_feed(feed).count()
