@@ -28,7 +28,7 @@ def load_review_csv(spark: SparkSession, tables_dir: str, quarantine: str | None
     feed = table(spark, tables_dir, "review_feed")
     rows = feed_src.load_review_csv(feed)
     if quarantine is not None:
-        feed_src.quarantined_lines(feed).write.mode("overwrite").parquet(quarantine)
+        feed_src.quarantined_lines(feed).write.mode("errorifexists").parquet(quarantine)
     if review_table is not None:
         (rows.hint("rebalance", "file_name").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("file_name").parquet(review_table))
@@ -45,9 +45,9 @@ def validate_reviews(spark: SparkSession, tables_dir: str, clean: str | None = N
     rows go to ``clean`` and failing ones to ``quarantine`` when given."""
     good, bad = quality.validate_reviews(raw_reviews(spark, tables_dir))
     if clean is not None:
-        good.write.mode("overwrite").parquet(clean)
+        good.write.mode("errorifexists").parquet(clean)
     if quarantine is not None:
-        bad.write.mode("overwrite").parquet(quarantine)
+        bad.write.mode("errorifexists").parquet(quarantine)
     return bad
 
 

@@ -386,7 +386,7 @@ def train_pipeline(sample: DataFrame, smoothing: float = 1.0, train: float = 0.7
 
 
 def save_model(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
+    model.write().save(path)
 
 
 def load_model(path: str) -> PipelineModel:

@@ -40,7 +40,7 @@ def read_labelled_corpus(spark: SparkSession, tables_dir: str, quarantine: str |
     """Good corpus rows; lines without a valid label go to ``quarantine``."""
     lines = table(spark, tables_dir, "labelled_texts")
     if quarantine is not None:
-        corpus_src.quarantined_corpus_lines(lines).write.mode("overwrite").parquet(quarantine)
+        corpus_src.quarantined_corpus_lines(lines).write.mode("errorifexists").parquet(quarantine)
     return finish(corpus_src.read_labelled_corpus(lines), out)
 
 
@@ -173,7 +173,7 @@ def read_libsvm_features(spark: SparkSession, tables_dir: str, quarantine: str |
                          out: str | None = None) -> DataFrame:
     lines = table(spark, tables_dir, "libsvm_lines")
     if quarantine is not None:
-        libsvm_src.quarantined_libsvm_lines(lines).write.mode("overwrite").parquet(quarantine)
+        libsvm_src.quarantined_libsvm_lines(lines).write.mode("errorifexists").parquet(quarantine)
     return finish(libsvm_src.read_libsvm_features(lines), out)
 
 
@@ -207,7 +207,7 @@ def train_from_libsvm(spark: SparkSession, tables_dir: str, smoothing: float = 1
                              / (F.col("tf_c") + F.lit(num_features * smoothing))).alias("log_likelihood"),
                        "log_prior"))
     model_dir = model_dir or _work_dir(spark, "libsvm-model")
-    weights.write.mode("overwrite").parquet(model_dir)
+    weights.write.mode("errorifexists").parquet(model_dir)
     return spark.read.parquet(model_dir)
 
 
@@ -236,9 +236,9 @@ def export_libsvm_features(spark: SparkSession, tables_dir: str, out: str | None
                                             F.coalesce(F.array_join(body, " "), F.lit(""))).alias("line")))
     lines = lines.select("line_no", F.rtrim("line").alias("line"))
     if out is not None:
-        lines.select("line").write.mode("overwrite").text(out)
+        lines.select("line").write.mode("errorifexists").text(out)
         if index_map is not None:
-            index.write.mode("overwrite").parquet(index_map)
+            index.write.mode("errorifexists").parquet(index_map)
     return lines
 
 

@@ -63,7 +63,7 @@ def read_corpus_csv(spark: SparkSession, path: str) -> DataFrame:
                      F.coalesce(F.col("text"), F.lit("")).alias("text"))
 
 
-def write_corpus_lines(corpus: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_corpus_lines(corpus: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``label , text`` lines, one per corpus row, headerless."""
     (corpus.select(F.concat_ws(" , ", "label_string", F.coalesce("text", F.lit(""))).alias("value"))
      .write.mode(mode).text(path))

@@ -88,7 +88,7 @@ def load_reviews(spark: SparkSession, path: str) -> DataFrame:
     return parse_reviews(df.select(*RAW_COLUMNS))
 
 
-def store_typed_reviews(raw: DataFrame, path: str, mode: str = "overwrite") -> None:
+def store_typed_reviews(raw: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the typed review table once so that later jobs skip the parsing."""
     parse_reviews(raw).write.mode(mode).parquet(path)
 

@@ -1,7 +1,8 @@
 """Writing results.
 
 Results go to the caller's folder as Parquet (default), CSV with a header, or
-one text line per row. Text lines join the columns with commas and write
+one text line per row. An existing folder is an error unless the caller passes
+another ``mode``: the library does not delete what it did not write. Text lines join the columns with commas and write
 ``NA`` for nulls, since ``concat_ws`` would silently skip them.
 """
 
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def write_result(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> None:
+def write_result(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists") -> None:
     if fmt == "parquet":
         df.write.mode(mode).parquet(path)
     elif fmt == "csv":
