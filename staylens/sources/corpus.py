@@ -20,21 +20,22 @@ _TWO_FIELDS = rf"^({_FIELD}),({_FIELD})(?:,|$)"
 
 
 def unquote(c: Column) -> Column:
-    """A quoted CSV field without its quotes and with ``""`` read as ``"``."""
+    """A field as parsed by the line pattern: a quoted one (it then starts and
+    ends with a quote) without its quotes and with ``""`` read as ``"``."""
     inner = F.substring(c, F.lit(2), F.length(c) - F.lit(2))
-    return F.when(c.rlike(r'^".*"$') & (F.length(c) >= 2),
+    return F.when(c.startswith('"') & (F.length(c) >= 2),
                   F.regexp_replace(inner, '""', '"')).otherwise(c)
 
 
 def parse_corpus_lines(lines: DataFrame) -> DataFrame:
-    """Parse ``line_no, line`` rows into ``line_no, label_string, text, reason``;
-    ``reason`` is null for a good line."""
+    """Parse ``line_no, line`` rows into ``line_no, line, label_string, text,
+    reason``; ``reason`` is null for a good line."""
     has_two = F.col("line").rlike(_TWO_FIELDS)
     label = F.trim(unquote(F.regexp_extract("line", _TWO_FIELDS, 1)))
     text = unquote(F.regexp_extract("line", _TWO_FIELDS, 2))
     reason = (F.when(~has_two, F.lit("no text field"))
               .when(~label.isin(LABELS), F.lit("missing or unknown label")))
-    return lines.select("line_no",
+    return lines.select("line_no", "line",
                         F.when(has_two, label).alias("label_string"),
                         F.when(has_two, text).alias("text"),
                         reason.alias("reason"))
@@ -48,8 +49,8 @@ def read_labelled_corpus(lines: DataFrame) -> DataFrame:
 
 def quarantined_corpus_lines(lines: DataFrame) -> DataFrame:
     """Lines without a valid label, with the raw line and the reason."""
-    parsed = parse_corpus_lines(lines).where(F.col("reason").isNotNull())
-    return parsed.join(lines, "line_no").select("line_no", "line", "reason")
+    return (parse_corpus_lines(lines).where(F.col("reason").isNotNull())
+            .select("line_no", "line", "reason"))
 
 
 def read_corpus_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -77,6 +78,10 @@ WITH p AS (
     regexp_extract(line, '^("(?:[^"]|"")*"|[^,"][^,]*|),("(?:[^"]|"")*"|[^,"][^,]*|)(?:,|$)', 2) AS f2,
     regexp_matches(line, '^("(?:[^"]|"")*"|[^,"][^,]*|),("(?:[^"]|"")*"|[^,"][^,]*|)(?:,|$)') AS ok
   FROM labelled_texts)
-SELECT line_no, trim(f1) AS label_string, f2 AS text FROM p
-WHERE ok AND trim(f1) IN ('Negative', 'Positive')
+SELECT line_no, trim(label) AS label_string, text FROM (
+  SELECT line_no, ok,
+    CASE WHEN starts_with(f1, '"') THEN replace(substring(f1, 2, length(f1) - 2), '""', '"') ELSE f1 END AS label,
+    CASE WHEN starts_with(f2, '"') THEN replace(substring(f2, 2, length(f2) - 2), '""', '"') ELSE f2 END AS text
+  FROM p)
+WHERE ok AND trim(label) IN ('Negative', 'Positive')
 """

@@ -94,3 +94,16 @@ def test_exact_name_filter_reaches_the_scan(spark, sf_dir):
     plan = rr.hotel_tags(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(hotel_name), EqualTo(hotel_name," in plan
     assert "ReadSchema: struct<hotel_name:string,tags:string>" in plan
+
+
+def test_corpus_line_rules(spark):
+    # Made-up corpus lines: quoted text with a comma and an inner quote, padded
+    # and lower-case labels, a missing text field, and text cut at a comma.
+    rows = [(1, 'Positive , great stay'), (2, 'Negative,"small, ""dark"" room",x'), (3, ' positive , ok'),
+            (4, 'Negative'), (5, 'Negative , '), (6, 'Positive , clean, quiet'), (7, '"Positive", fine')]
+    lines = spark.createDataFrame(rows, "line_no long, line string")
+    good = {r.line_no: (r.label_string, r.text) for r in corpus_src.read_labelled_corpus(lines).collect()}
+    assert good == {1: ("Positive", " great stay"), 2: ("Negative", 'small, "dark" room'),
+                    5: ("Negative", " "), 6: ("Positive", " clean"), 7: ("Positive", " fine")}
+    bad = {r.line_no for r in corpus_src.quarantined_corpus_lines(lines).collect()}
+    assert bad == {3, 4}
