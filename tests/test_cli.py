@@ -16,3 +16,13 @@ def test_jobs_are_found():
     assert find_job("search_hotels") is review_reports.search_hotels
     with pytest.raises(SystemExit):
         find_job("no_such_job")
+
+
+def test_launcher_writes_a_job_result(spark, sf_dir, tmp_out):
+    import os
+
+    from staylens.__main__ import main
+    out = os.path.join(tmp_out, "nationality")
+    main(["score_by_nationality", "--tables", sf_dir, "--out", out, "min_reviews=300"])
+    rows = spark.read.parquet(out).collect()
+    assert rows and all(r.avg_score is not None for r in rows)
