@@ -220,7 +220,7 @@ def export_libsvm_features(spark: SparkSession, tables_dir: str, out: str | None
     ``collect_list`` per document, bounded by that document's length.
     """
     c = _corpus(spark, tables_dir)
-    vocab = nb.corpus_vocabulary(c)
+    vocab = materialize(nb.corpus_vocabulary(c))
     index = vocab.select("term", F.row_number().over(
         Window.orderBy(F.desc("term_freq"), "term")).cast("int").alias("index"))
     labels = broadcast_if_small(materialize(nb.label_index(c).select("label_string", "label")))
