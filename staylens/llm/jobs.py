@@ -3,10 +3,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import decontaminate, language, main_text, near_duplicates, nearest, quality
+from staylens.llm import decontaminate, language, lines, main_text, near_duplicates, nearest, passages, quality, tokens
 from staylens.plans.tables import table
 
 
@@ -21,7 +23,7 @@ def score_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = table(spark, tables_dir, "documents")
     labels = table(spark, tables_dir, "labels").where(id_remainder("doc_id", 5) != 0)
     model = quality.train_quality_model(documents, labels)
-    return quality.score_quality(documents, model).select(
+    return quality.score_quality(documents.select("doc_id", "text"), model).select(
         "doc_id", (id_remainder("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
@@ -53,3 +55,25 @@ def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def search_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth vector."""
     return nearest.nearest_neighbours(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without the bytes of any 200-byte string that stands anywhere else too,
+    as counts and the digest of what is left."""
+    kept = passages.remove_repeated_passages(table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def encode_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token ids of every document and the text they decode to, as a count and digests.
+    ``tokenizer_dir`` holds the rank file and defaults to the variable TOKENIZER_DIR."""
+    ranks = tokens.read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    decoded = tokens.decode(tokens.encode(table(spark, tables_dir, "documents"), ranks), ranks)
+    return decoded.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join("tokens", " ").cast("binary"), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def remove_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without lines that are 80 % similar to an earlier line of any document."""
+    return lines.remove_repeated_lines(table(spark, tables_dir, "documents").select("doc_id", "text"))

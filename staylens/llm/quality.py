@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from staylens.llm.textbytes import _LOWER, _WORD_CODE, mix, prefix_hashes, range_hash, slices, text_buffers, words
 
@@ -144,14 +145,15 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, id_column: str
     return fit([np.asarray(x.values.to_numpy(), np.int64) for x in table["slots"]], table["label"].to_numpy())
 
 
-def score_quality(documents: DataFrame, model: QualityModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``id_column`` and ``score`` (0 to 1, higher is better) for every row, also for
-    rows whose id repeats or is null. A null text is scored as an empty one."""
-    rows = documents.select(F.col(id_column), F.col(text_column).cast("string").alias("text"))
+def score_quality(documents: DataFrame, model: QualityModel, text_column: str = "text") -> DataFrame:
+    """``documents`` with a ``score`` for every row (0 to 1, higher is better), which
+    replaces a column of that name. A null text is scored as an empty one."""
+    rows = documents.drop("score").withColumn(text_column, F.col(text_column).cast("string"))
+    at = rows.columns.index(text_column)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            scores = pa.array([model.score(slots) for slots in ngrams(batch.column(1))], pa.float64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), scores], names=[id_column, "score"])
+        for batch in slices(batches, at):
+            scores = pa.array([model.score(slots) for slots in ngrams(batch.column(at))], pa.float64())
+            yield pa.RecordBatch.from_arrays([*batch.columns, scores], names=[*batch.schema.names, "score"])
 
-    return rows.mapInArrow(score, f"`{id_column}` {rows.schema[0].dataType.simpleString()}, score double")
+    return rows.mapInArrow(score, StructType([*rows.schema.fields, StructField("score", DoubleType())]))

@@ -58,15 +58,15 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: int = 1) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about ``SLICE_BYTES`` of text, or one row."""
+def slices(batches: Iterator[pa.RecordBatch], text: int = 1, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds about ``size`` bytes of text, or one row."""
     for batch in batches:
         if not batch.num_rows:
             continue
         _, offsets = text_buffers(batch.column(text))
         start = 0
         while start < batch.num_rows:
-            stop = int(np.searchsorted(offsets, offsets[start] + SLICE_BYTES, "right")) - 1
+            stop = int(np.searchsorted(offsets, offsets[start] + size, "right")) - 1
             stop = min(max(stop, start + 1), batch.num_rows)
             yield batch.slice(start, stop - start)
             start = stop
