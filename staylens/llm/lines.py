@@ -17,33 +17,44 @@ from staylens.operators.joins import broadcast_if_small
 from staylens.session import materialize
 
 WORDS = 5
+BLANKS = " \t\x0b\f\r"
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """``id``, ``line`` (from 0) and ``runs``, the hashed five-word runs of each line that
-    has at least five words."""
-    words = F.expr(r"filter(split(translate(line_text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[ \\t\\x0B\\f\\r]+'), w -> w <> '')")
-    return (documents.select("id", F.posexplode(F.split("text", "\n")).alias("line", "line_text"))
-            .select("id", "line", words.alias("words")).where(F.size("words") >= WORDS)
-            .select("id", "line", F.expr(f"array_distinct(transform(sequence(1, size(words) - {WORDS - 1}), i -> xxhash64(slice(words, i, {WORDS}))))").alias("runs")))
+    """``id``, ``line`` (from 0) and ``content`` of every line."""
+    return documents.select("id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
+
+
+def _with_runs(lines: DataFrame) -> DataFrame:
+    """``id``, ``line`` and ``runs``, the distinct hashes in rising order of the five-word
+    runs of each line that has at least five words."""
+    # Exploding an array of one keeps the split from being worked out once per use.
+    words = lines.select("id", "line", F.explode(F.array(F.split(F.btrim("content", F.lit(BLANKS)), f"[{BLANKS}]+"))).alias("words"))
+    run = ", ".join(f"words[i + {k}]" for k in range(WORDS))
+    runs = F.expr(f"array(transform(sequence(0, size(words) - {WORDS}), i -> xxhash64({run})))")
+    return (words.where(F.size("words") >= WORDS).select("id", "line", F.explode(runs).alias("runs"))
+            .select("id", "line", F.explode(F.array(F.sort_array(F.array_distinct("runs")))).alias("runs")))
 
 
 def _prefix(size: Column, similarity: float) -> Column:
+    """How many of a line's first runs hold one that any similar line has among its own."""
     return size - F.ceil(size * similarity - 1e-9) + 1
 
 
+def _exact_copies(lines: DataFrame) -> DataFrame:
+    """For lines that occur more than once: their digest and the first place."""
+    return (lines.groupBy(F.xxhash64("content").alias("a"), F.hash("content").alias("b"))
+            .agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
+
+
 def _repeated(lines: DataFrame, documents: DataFrame, similarity: float) -> DataFrame:
-    """``id`` and ``line`` of every first copy that is similar to an earlier line."""
-    keyed = lines.select("id", "line", F.sort_array("runs").alias("runs"))
-    first = (keyed.groupBy(F.xxhash64("runs").alias("a"), F.hash("runs").alias("b"))
-             .agg(F.min(F.struct("id", "line")).alias("at"), F.first(F.expr(
-                 f"slice(runs, 1, cast(size(runs) - ceil(size(runs) * {similarity} - 1e-9) + 1 as int))")).alias("prefix")))
-    entries = first.select("at.id", "at.line", F.explode("prefix").alias("run"))
-    shared = entries.groupBy("run").agg(F.count("*").alias("n")).where("n > 1").select("run")
-    candidates = materialize(entries.join(shared, "run", "left_semi").select("id", "line").distinct())
-
-    near = documents.join(broadcast_if_small(candidates.select("id").distinct()), "id", "left_semi")
-    sets = materialize(_lines(near).join(broadcast_if_small(candidates), ["id", "line"], "left_semi"))
+    """``id`` and ``line`` of every line that is similar to an earlier one, among lines
+    that all differ."""
+    prefixes = materialize(_with_runs(lines).select("id", "line", F.slice("runs", 1, _prefix(F.size("runs"), similarity).cast("int")).alias("runs")))
+    entries = prefixes.select("id", "line", F.explode("runs").alias("run"))
+    shared = materialize(entries.groupBy("run").agg(F.count("*").alias("n")).where("n > 1").select("run"))
+    candidates = materialize(entries.join(broadcast_if_small(shared), "run", "left_semi").select("id", "line").distinct())
+    sets = materialize(_with_runs(_lines(documents).join(broadcast_if_small(candidates), ["id", "line"], "left_semi")))
     entries = sets.select("id", "line", F.size("runs").alias("size"), F.explode("runs").alias("run"))
     rarity = entries.groupBy("run").agg(F.count("*").alias("n")).where("n > 1")
     # Runs that no other line has come first and match nothing; only their number counts.
@@ -78,15 +89,18 @@ def remove_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_
     """
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text")).where("id is not null and text is not null")
     lines = _lines(rows)
-    copies = lines.select("id", "line", F.xxhash64(F.sort_array("runs")).alias("a"), F.hash(F.sort_array("runs")).alias("b"))
-    first = copies.groupBy("a", "b").agg(F.min(F.struct("id", "line")).alias("at"), F.count("*").alias("n")).where("n > 1").select("a", "b", "at")
-    exact = copies.join(first, ["a", "b"]).where(F.struct("id", "line") != F.col("at")).select("id", "line")
-    gone = exact.unionByName(_repeated(lines, rows, similarity)).groupBy(F.col("id").alias("_gone_id")).agg(F.collect_set("line").alias("_gone"))
+    copies = broadcast_if_small(materialize(_exact_copies(lines)))
+    placed = lines.join(copies, (F.xxhash64("content") == F.col("a")) & (F.hash("content") == F.col("b")), "left")
+    is_first = F.col("first").isNull() | (F.col("first") == F.struct("id", "line"))
+    long = F.size(F.split(F.btrim("content", F.lit(BLANKS)), f"[{BLANKS}]+")) >= WORDS
+    exact = placed.where(~is_first).where(long).select("id", "line")
+    near = _repeated(placed.where(is_first).select("id", "line", "content"), rows, similarity)
+    gone = materialize(exact.unionByName(near).groupBy(F.col("id").alias("_gone_id")).agg(F.collect_set("line").alias("_gone")))
 
     base = documents.drop("n_lines", "n_removed")
     text = F.col(f"`{text_column}`").cast("string")
     split = F.split(text, "\n")
     kept = F.array_join(F.filter(F.transform(split, lambda line, i: F.when(~F.array_contains("_gone", i), line)), lambda line: line.isNotNull()), "\n")
-    joined = base.join(gone, F.col(f"`{id_column}`") == F.col("_gone_id"), "left")
+    joined = base.join(broadcast_if_small(gone), F.col(f"`{id_column}`") == F.col("_gone_id"), "left")
     return joined.select(*[F.when(F.col("_gone").isNull(), text).otherwise(kept).alias(c) if c == text_column else F.col(f"`{c}`") for c in base.columns],
                          F.coalesce(F.size(split), F.lit(0)).alias("n_lines"), F.coalesce(F.when(F.col("_gone").isNotNull(), F.size("_gone")), F.lit(0)).alias("n_removed"))
