@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.llm.textbytes import mix, prefix_hashes, range_hash, slices, text_buffers
+from staylens.operators.joins import broadcast_if_small
 from staylens.session import materialize
 
 GRAM = 40
@@ -123,8 +124,11 @@ def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", te
                                              names=["id", "place", "gram", "fragment"])
 
     found = rows.where("id is not null").mapInArrow(find, f"id {kind}, place int, gram long, fragment long")
+    # Most grams occur once; only the others go on.
+    again = materialize(found.groupBy("gram").agg(F.count("*").alias("total")).where("total > 1").select("gram"))
+    found = materialize(found.join(broadcast_if_small(again), "gram", "left_semi"))
     fragments = found.groupBy("gram", "fragment").agg(F.count("*").alias("copies"), F.min(F.struct("id", "place")).alias("at"))
-    grams = fragments.groupBy("gram").agg(F.sum("copies").alias("total"), F.count("*").alias("variants")).where("total > 1")
+    grams = fragments.groupBy("gram").agg(F.count("*").alias("variants"))
     shared = materialize(fragments.join(grams, "gram").select("gram", "fragment", "copies", "variants", "at.id", "at.place"))
 
     # The bytes of one copy of each fragment that has to be compared with others.
@@ -142,7 +146,7 @@ def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", te
                 yield pa.RecordBatch.from_arrays([items.field("gram"), items.field("fragment"), items.field("variants"), pa.array(place - start, pa.int32()), pa.array(parts, pa.binary())],
                                                  names=["gram", "fragment", "variants", "before", "bytes"]).filter(pa.array(inside))
 
-    pieces = rows.join(wanted, "id").select("text", "wanted").mapInArrow(cut, "gram long, fragment long, variants long, before int, bytes binary")
+    pieces = rows.join(broadcast_if_small(materialize(wanted)), "id").select("text", "wanted").mapInArrow(cut, "gram long, fragment long, variants long, before int, bytes binary")
     batches = shared.where(f"variants between 2 and {DENSE_ANCHOR}").count() // BATCH_FRAGMENTS + 1
 
     def compare(table: pa.Table) -> pa.Table:
@@ -155,7 +159,24 @@ def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", te
         partly = partly.unionByName(_dense_starts(pieces.where(f"variants > {DENSE_ANCHOR}"), length))
     wholly = shared.where("copies > 1").select("gram", "fragment", F.array(F.lit(0), F.lit(lead + 1)).alias("starts"))
     marked = partly.where("size(starts) > 0").join(wholly.select("gram", "fragment"), ["gram", "fragment"], "left_anti").unionByName(wholly)
-    spans = found.join(marked, ["gram", "fragment"]).groupBy("id").agg(F.collect_list(F.struct("place", "starts")).alias("spans"))
+    marks = found.join(marked, ["gram", "fragment"]).groupBy("id").agg(F.collect_list(F.struct("place", "starts")).alias("marks"))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Byte ranges to remove from each text: first and last+1 in turn."""
+        for batch in batches:
+            spans = []
+            for row in batch.column(1):
+                starts = row.values.field("starts")
+                place = np.repeat(row.values.field("place").to_numpy(), starts.value_lengths().to_numpy(zero_copy_only=False) // 2) - lead
+                both = starts.flatten().to_numpy()
+                first, last = place + both[::2], place + both[1::2] - 1 + length
+                order = np.argsort(first, kind="stable")
+                first, last = first[order], np.maximum.accumulate(last[order])
+                new = np.concatenate([[True], first[1:] > last[:-1]])
+                spans.append(np.column_stack([first[new], last[np.append(new[1:], True)]]).ravel())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, pa.list_(pa.int32()))], names=["id", "spans"])
+
+    spans = materialize(marks.mapInArrow(merge, f"id {kind}, spans array<int>"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -166,13 +187,9 @@ def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", te
                     data = np.frombuffer(text.as_py().encode(), np.uint8)
                     edges = np.zeros(len(data) + 1, np.int64)
                     if marks.is_valid:
-                        starts = marks.values.field("starts")
-                        place = np.repeat(marks.values.field("place").to_numpy(), starts.value_lengths().to_numpy(zero_copy_only=False) // 2)
-                        both = starts.flatten().to_numpy()
-                        first = np.maximum(place - lead + both[::2], 0)
-                        last = np.minimum(place - lead + both[1::2] - 1 + length, len(data))
-                        np.add.at(edges, first, 1)
-                        np.add.at(edges, last, -1)
+                        both = np.clip(marks.values.to_numpy(), 0, len(data))
+                        np.add.at(edges, both[::2], 1)
+                        np.add.at(edges, both[1::2], -1)
                     gone = np.cumsum(edges[:-1]) > 0
                     kept.append(data[~gone].tobytes())
                     sizes.append(len(data))
@@ -181,7 +198,7 @@ def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", te
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(kept, pa.binary()), *(pa.array(x, pa.int64()) for x in (sizes, removed, runs))],
                                                  names=["id", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    return (rows.join(spans, "id", "left").select("id", "text", "spans")
+    return (rows.join(broadcast_if_small(spans), "id", "left").select("id", "text", "spans")
             .mapInArrow(remove, f"id {kind}, kept binary, n_bytes long, n_removed long, n_spans long").withColumnRenamed("id", id_column))
 
 
