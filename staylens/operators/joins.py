@@ -19,13 +19,15 @@ BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
 def estimated_bytes(df: DataFrame) -> int:
     """Rough in-memory size: string and binary lengths, 8 bytes per array element
-    and per other field, and 16 per row, from one aggregate over ``df``."""
+    or its fields and per other field, and 16 per row, from one aggregate over ``df``."""
     sizes = [F.lit(16)]
     for field in df.schema.fields:
         if isinstance(field.dataType, (T.StringType, T.BinaryType)):
             sizes.append(F.coalesce(F.length(F.col(f"`{field.name}`")), F.lit(0)))
         elif isinstance(field.dataType, T.ArrayType):
-            sizes.append(F.coalesce(F.size(F.col(f"`{field.name}`")), F.lit(0)) * 8 + 16)
+            element = field.dataType.elementType
+            width = 16 + 8 * len(element) if isinstance(element, T.StructType) else 8
+            sizes.append(F.coalesce(F.size(F.col(f"`{field.name}`")), F.lit(0)) * width + 16)
         else:
             sizes.append(F.lit(8))
     row = sizes[0]
