@@ -10,6 +10,8 @@ travels once per block, not once per occurrence.
 from __future__ import annotations
 
 import base64
+import hashlib
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,12 +21,17 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.llm.textbytes import prefix_hashes, range_hash, slices, text_buffers
+from staylens.llm.textbytes import slices
 
 # How texts are split before merging: contractions, then runs of letters, digits or
 # marks with the space before them, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 12 << 20
+
+# Texts in these characters are split faster, with the letters and digits among them spelt out.
+LATIN = re.compile("[\t-\r -~\xa1-\u02af]*")
+_LETTERS, _DIGITS = "A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\u02af", "0-9\xb2\xb3\xb9\xbc-\xbe"
+LATIN_SPLIT = re.compile(SPLIT_PATTERN.replace(r"\p{L}\p{N}]", _LETTERS + _DIGITS + "]").replace(r"\p{L}", f"[{_LETTERS}]").replace(r"\p{N}", f"[{_DIGITS}]"))
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -54,12 +61,15 @@ def merge(word: bytes, ranks: dict[bytes, int]) -> list[int]:
 def _split(batch: pa.RecordBatch, pattern) -> tuple[int, dict[str, int], list[np.ndarray]]:
     """A block's key, which follows from its texts, its distinct words and each text
     as their numbers."""
-    data, _ = text_buffers(batch.column(1))
-    key = range_hash(prefix_hashes(data), np.array([0]), np.array([len(data)])).view(np.int64)[0]
+    key = hashlib.blake2b(digest_size=8)
     known: dict[str, int] = {}
-    texts = [np.array([known.setdefault(word, len(known)) for word in pattern.findall(text or "")], np.uint32)
-             for text in batch.column(1).to_pylist()]
-    return int(key), known, texts
+    texts = []
+    for text in batch.column(1):
+        text = text.as_py() or ""
+        key.update(b"%d:" % len(text) + text.encode())
+        found = LATIN_SPLIT.findall(text) if pattern.pattern == SPLIT_PATTERN and LATIN.fullmatch(text) else pattern.findall(text)
+        texts.append(np.array([known.setdefault(word, len(known)) for word in found], np.uint32))
+    return int.from_bytes(key.digest(), "little", signed=True), known, texts
 
 
 def encode(documents: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id", text_column: str = "text",
@@ -139,7 +149,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], tokens_column: str = "to
         for whole in batches:
             for start in range(0, whole.num_rows, 500):
                 batch = whole.slice(start, 500)
-                texts = [b"".join([table[i] for i in x.values.tolist()]) if x.is_valid else b"" for x in batch.column(at)]
+                texts = [b"".join([table[i] for i in x.values.to_numpy().tolist()]) if x.is_valid else b"" for x in batch.column(at)]
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], names=[*batch.schema.names, "decoded"])
 
     return rows.mapInArrow(look_up, rows.withColumn("decoded", F.lit(b"")).schema)
