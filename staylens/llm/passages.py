@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.llm.textbytes import mix, prefix_hashes, range_hash, slices, text_buffers
@@ -40,6 +40,15 @@ def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
     return pick(values[:len(values) - rest], values[rest:]) if rest else values
 
 
+def _gram(sums: np.ndarray, place: np.ndarray) -> np.ndarray:
+    return range_hash(sums, place, place + GRAM) | np.uint64(1)
+
+
+def _hashes(sums: np.ndarray, place: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the grams at ``place`` and of the fragments [start, stop) around them."""
+    return _gram(sums, place), mix(range_hash(sums, start, stop) + (place - start).astype(np.uint64))
+
+
 def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Anchors of all texts: text number, place in the text, gram hash, and the hash of
     the fragment that holds every string of ``length`` bytes around the gram."""
@@ -49,7 +58,7 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
         return none
     sums = prefix_hashes(data)
     places = np.arange(len(data) - GRAM + 1)
-    grams = range_hash(sums, places, places + GRAM) | np.uint64(1)
+    grams = _gram(sums, places)
     left = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data))
     smallest = _sliding(grams, width, np.minimum)
     smallest[left[:len(smallest)] < length] = 0
@@ -59,8 +68,7 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
     text = np.searchsorted(offsets, found, "right") - 1
     start = np.maximum(found - (length - GRAM), offsets[text])
     stop = np.minimum(found + length, offsets[text + 1])
-    fragment = mix(range_hash(sums, start, stop) + (found - start).astype(np.uint64))
-    return text, found - offsets[text], grams[found], fragment
+    return text, found - offsets[text], *_hashes(sums, found, start, stop)
 
 
 def repeated_starts(fragments: list[bytes], before: np.ndarray, length: int) -> np.ndarray:
@@ -131,32 +139,35 @@ def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", te
     grams = fragments.groupBy("gram").agg(F.count("*").alias("variants"))
     shared = materialize(fragments.join(grams, "gram").select("gram", "fragment", "copies", "variants", "at.id", "at.place"))
 
-    # The bytes of one copy of each fragment that has to be compared with others.
-    wanted = shared.where("variants > 1").groupBy("id").agg(F.collect_list(F.struct("gram", "fragment", "place", "variants")).alias("wanted"))
-
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, items in zip(batch.column(0), batch.column(1)):
-                data = text.as_py().encode()
-                items = items.values
-                place = items.field("place").to_numpy()
-                inside = place < len(data)
-                start = np.maximum(place - lead, 0)
-                parts = [data[a:b] for a, b in zip(start, place + length)]
-                yield pa.RecordBatch.from_arrays([items.field("gram"), items.field("fragment"), items.field("variants"), pa.array(place - start, pa.int32()), pa.array(parts, pa.binary())],
-                                                 names=["gram", "fragment", "variants", "before", "bytes"]).filter(pa.array(inside))
-
-    pieces = rows.join(broadcast_if_small(materialize(wanted)), "id").select("text", "wanted").mapInArrow(cut, "gram long, fragment long, variants long, before int, bytes binary")
-    batches = shared.where(f"variants between 2 and {DENSE_ANCHOR}").count() // BATCH_FRAGMENTS + 1
+            for text, places in zip(batch.column(0), batch.column(1)):
+                data = np.frombuffer(text.as_py().encode(), np.uint8)
+                place = places.values.to_numpy().astype(np.int64)
+                place = place[place + GRAM <= len(data)]
+                start, stop = np.maximum(place - lead, 0), np.minimum(place + length, len(data))
+                gram, fragment = _hashes(prefix_hashes(data), place, start, stop)
+                yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), pa.array(fragment.view(np.int64)), pa.array((place - start).astype(np.int32)),
+                                                  pa.array([data[a:b].tobytes() for a, b in zip(start, stop)], pa.binary())],
+                                                 names=["gram", "fragment", "before", "bytes"])
+
+    def pieces(variants: Column) -> DataFrame:
+        """The bytes of one copy of each fragment that has to be compared with others."""
+        wanted = materialize(shared.where(variants).groupBy("id").agg(F.collect_list("place").alias("places")))
+        return (rows.join(broadcast_if_small(wanted), "id").select("text", "places")
+                .mapInArrow(cut, "gram long, fragment long, before int, bytes binary"))
+
+    dense = F.col("variants") > DENSE_ANCHOR
+    batches = shared.where(~dense & (F.col("variants") > 1)).count() // BATCH_FRAGMENTS + 1
 
     def compare(table: pa.Table) -> pa.Table:
         flags = repeated_starts(table["bytes"].to_pylist(), table["before"].to_numpy(), length)
         return pa.table({"gram": table["gram"], "fragment": table["fragment"], "starts": pa.array(_ranges(flags), pa.list_(pa.int32()))})
 
-    partly = (pieces.where(f"variants <= {DENSE_ANCHOR}").groupBy(F.pmod(F.xxhash64("gram"), F.lit(batches)).alias("batch"))
+    partly = (pieces(~dense & (F.col("variants") > 1)).groupBy(F.pmod(F.xxhash64("gram"), F.lit(batches)).alias("batch"))
               .applyInArrow(compare, "gram long, fragment long, starts array<int>"))
-    if not shared.where(f"variants > {DENSE_ANCHOR}").isEmpty():
-        partly = partly.unionByName(_dense_starts(pieces.where(f"variants > {DENSE_ANCHOR}"), length))
+    if not shared.where(dense).isEmpty():
+        partly = partly.unionByName(_dense_starts(pieces(dense), length))
     wholly = shared.where("copies > 1").select("gram", "fragment", F.array(F.lit(0), F.lit(lead + 1)).alias("starts"))
     marked = partly.where("size(starts) > 0").join(wholly.select("gram", "fragment"), ["gram", "fragment"], "left_anti").unionByName(wholly)
     marks = found.join(marked, ["gram", "fragment"]).groupBy("id").agg(F.collect_list(F.struct("place", "starts")).alias("marks"))
@@ -209,7 +220,7 @@ def _dense_starts(pieces: DataFrame, length: int) -> DataFrame:
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for gram, fragment, _, before, data in zip(*batch.columns):
+            for gram, fragment, before, data in zip(*batch.columns):
                 data = np.frombuffer(data.as_py(), np.uint8)
                 start = np.arange(max(0, len(data) - length + 1))
                 a = range_hash(prefix_hashes(data), start, start + length)
@@ -219,6 +230,8 @@ def _dense_starts(pieces: DataFrame, length: int) -> DataFrame:
                                                   pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], names=["gram", "fragment", "start", "a", "b"])
 
     hashed = materialize(pieces.mapInArrow(strings, "gram long, fragment long, start int, a long, b long"))
-    again = hashed.groupBy("a", "b").agg(F.count("*").alias("n")).where("n > 1").select("a", "b")
-    return (hashed.join(again, ["a", "b"], "left_semi").groupBy("gram", "fragment")
+    # Only strings at the same place before the same gram: others may be one and the same string.
+    same = ["gram", "start", "a", "b"]
+    again = hashed.groupBy(same).agg(F.count("*").alias("n")).where("n > 1").select(same)
+    return (hashed.join(again, same, "left_semi").groupBy("gram", "fragment")
             .agg(F.flatten(F.collect_list(F.array("start", F.col("start") + 1))).alias("starts")))
