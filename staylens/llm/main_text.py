@@ -108,6 +108,8 @@ def main_text(html: str | None) -> str:
     inside a block turned into one space. Empty when there is none."""
     page = Page()
     page.feed(html or "")
+    if re.match("<[A-Za-z/!?]", page.rawdata):
+        page.rawdata = ""  # a tag that the page ends in
     page.close()
     page.end_block()
     if not page.blocks:

@@ -2,9 +2,9 @@
 
 Texts are split into pre-tokens. Each block of texts lists its distinct pre-tokens
 and keeps the texts as positions in that list. The lists of all blocks are shuffled
-by word, so that equal words meet and each distinct word is encoded once; the ids
-go back to the blocks, which put them together by position. A frequent word
-travels once per block, not once per occurrence.
+by a hash of the word, so that equal words meet and each distinct word is encoded
+once; the ids go back to the blocks, which put them together by position. A frequent
+word travels once per block, not once per occurrence, and words travel packed.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +28,8 @@ from staylens.llm.textbytes import slices
 # marks with the space before them, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_BYTES = 12 << 20
+# Encoded words that a task keeps at hand before it starts anew.
+MOST_REMEMBERED = 500_000
 
 # Texts in these characters are split faster, with the letters and digits among them spelt out.
 LATIN = re.compile("[\t-\r -~\xa1-\u02af]*")
@@ -58,6 +61,15 @@ def merge(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[part] for part in parts]
 
 
+def _pack(numbers: np.ndarray) -> bytes:
+    """Numbers of 32 bits, compressed with their bytes of equal weight side by side."""
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
+
+
 def _split(batch: pa.RecordBatch, pattern) -> tuple[int, dict[str, int], list[np.ndarray]]:
     """A block's key, which follows from its texts, its distinct words and each text
     as their numbers."""
@@ -83,54 +95,67 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
 
+    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
     def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = regex.compile(pattern)
         for batch in slices(batches, size=BLOCK_BYTES):
             key, known, _ = _split(batch, split)
-            listed = list(known)
-            for start in range(0, len(listed), 100_000):
-                words = listed[start:start + 100_000]
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(words), key)), pa.array(np.arange(start, start + len(words), dtype=np.int32)),
-                                                  pa.array(words, pa.string())], names=["block", "number", "word"])
+            dealt: list[list[bytes]] = [[] for _ in range(parts)]
+            for word in known:
+                coded = word.encode()
+                dealt[zlib.crc32(coded) % parts].append(coded)
+            full = [part for part in range(parts) if dealt[part]]
+            lists = [sorted(dealt[part]) for part in full]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(full, pa.int32()), pa.array(np.full(len(full), key)),
+                 pa.array([_pack(np.array([known[word.decode()] for word in words], np.uint32)) for words in lists], pa.binary()),
+                 pa.array([_pack(np.array([len(word) for word in words], np.uint32)) for words in lists], pa.binary()),
+                 pa.array([zstandard.compress(b"".join(words), 1) for words in lists], pa.binary())],
+                names=["part", "block", "numbers", "sizes", "words"])
 
     def list_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = regex.compile(pattern)
         for batch in slices(batches, size=BLOCK_BYTES):
             key, _, texts = _split(batch, split)
-            # Bytes of equal weight side by side compress well.
-            packed = [zstandard.compress(x.view(np.uint8).reshape(-1, 4).T.tobytes(), 1) for x in texts]
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(texts), key)), batch.column(0), pa.array(packed, pa.binary())],
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(texts), key)), batch.column(0), pa.array([_pack(x) for x in texts], pa.binary())],
                                              names=["block", "id", "numbers"])
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, ids = None, []
+        coded: dict[bytes, list[int]] = {}
         for batch in batches:
-            out = []
-            for word in batch.column(2).to_pylist():
-                if word != last:
-                    last, ids = word, merge(word.encode(), ranks)
-                out.append(ids)
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(out, pa.list_(pa.int32()))],
-                                             names=["block", "number", "ids"])
+            for row in range(batch.num_rows):
+                stops = np.cumsum(_unpack(batch.column(3)[row].as_py()), dtype=np.int64).tolist()
+                joined = zstandard.decompress(batch.column(4)[row].as_py())
+                ids, start = [], 0
+                for stop in stops:
+                    word, start = joined[start:stop], stop
+                    if (found := coded.get(word)) is None:
+                        found = coded[word] = merge(word, ranks)
+                    ids.append(found)
+                if len(coded) > MOST_REMEMBERED:
+                    coded.clear()
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(1).slice(row, 1), batch.column(2).slice(row, 1), pa.array([_pack(np.array([len(x) for x in ids], np.uint32))], pa.binary()),
+                     pa.array([_pack(np.array([i for x in ids for i in x], np.uint32))], pa.binary())], names=["block", "numbers", "counts", "ids"])
 
     def assemble(texts: pa.Table, words: pa.Table) -> pa.Table:
-        ids = words["ids"].combine_chunks()
-        flat, bounds = ids.flatten().to_numpy(), np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy(zero_copy_only=False))])
-        place = np.full(int(words["number"].to_numpy().max(initial=-1)) + 1, -1)
-        place[words["number"].to_numpy()] = np.arange(len(words))
+        numbers, counts, ids = (np.concatenate([np.zeros(0, np.uint32), *(_unpack(x.as_py()) for x in words[c])]).astype(np.int32) for c in ("numbers", "counts", "ids"))
+        size = int(numbers.max(initial=-1)) + 1
+        begin, length = np.full(size, -1), np.zeros(size, np.int64)
+        begin[numbers], length[numbers] = np.cumsum(counts) - counts, counts
         out = []
-        for packed in texts["numbers"].to_pylist():
-            numbers = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
-            if len(numbers) and (numbers.max() >= len(place) or place[numbers].min() < 0):
+        for packed in texts["numbers"]:
+            at = _unpack(packed.as_py())
+            if len(at) and (at.max() >= size or begin[at].min() < 0):
                 raise RuntimeError("the documents changed between two reads; store them as a table first")
-            at = place[numbers]
-            length = bounds[at + 1] - bounds[at]
-            shift = np.repeat(bounds[at] - (np.cumsum(length) - length), length)
-            out.append(flat[shift + np.arange(len(shift))])
+            each = length[at]
+            shift = np.repeat(begin[at] - (np.cumsum(each) - each), each)
+            out.append(ids[shift + np.arange(len(shift))])
         return pa.table({"id": texts["id"], "tokens": pa.array(out, pa.list_(pa.int32()))})
 
-    words = (rows.mapInArrow(list_words, "block long, number int, word string")
-             .repartition("word").sortWithinPartitions("word").mapInArrow(encode_words, "block long, number int, ids array<int>"))
+    words = (rows.mapInArrow(list_words, "part int, block long, numbers binary, sizes binary, words binary")
+             .repartition(parts, "part").mapInArrow(encode_words, "block long, numbers binary, counts binary, ids binary"))
     texts = rows.mapInArrow(list_texts, f"block long, id {kind}, numbers binary")
     return (texts.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(assemble, f"id {kind}, tokens array<int>")
             .withColumnRenamed("id", id_column))
