@@ -49,15 +49,18 @@ def exact_mean(c: str | Column) -> Column:
 
     Double sums change with the order rows meet in, so a mean could differ in
     its last bit between runs and partitionings. Summing fixed-point decimals is
-    exact; the one division happens at the end. Nulls are left out.
+    exact, and so is the division, which keeps 14 decimals, so that equal means are
+    equal doubles. Nulls are left out. A value too large for 16 digits before the
+    point, infinite or not a number makes the mean null.
     """
-    c = col_(c)
-    return F.try_divide(F.sum(c.cast("decimal(18,6)")).cast("double"), F.count(c))
+    value = col_(c).try_cast("decimal(22,6)")
+    whole = F.count(value) == F.count(col_(c))
+    return F.when(whole, F.try_divide(F.sum(value).cast("decimal(32,6)"), F.count(value).cast("decimal(19,0)")).cast("double"))
 
 
 def exact_sum(c: str | Column) -> Column:
     """Order-independent sum, kept as a decimal so partial sums can be re-added."""
-    return F.sum(col_(c).cast("decimal(18,6)"))
+    return F.sum(col_(c).try_cast("decimal(22,6)"))
 
 
 def same_text_any_case(c: str | Column, value: str) -> Column:

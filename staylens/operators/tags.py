@@ -81,7 +81,7 @@ def trip_party_scores(reviews: DataFrame) -> DataFrame:
 def stay_length_scores(reviews: DataFrame) -> DataFrame:
     """Counts and mean scores by nights, read from the first 'Stayed N nights'
     (or 'Stayed 1 night') tag; reviews without one are left out."""
-    stay = F.filter("tags", lambda t: t.rlike(r"^Stayed [0-9]+ nights?$"))
+    stay = F.filter("tags", lambda t: t.rlike(r"^Stayed 0*[1-9][0-9]* nights?$"))
     nights = F.regexp_extract(F.get(stay, 0), r"^Stayed ([0-9]+) nights?$", 1).try_cast("int")
     return (reviews.select(nights.alias("nights"), "reviewer_score")
             .where(F.col("nights") > 0)

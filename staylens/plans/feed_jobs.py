@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from staylens.operators import quality
 from staylens.plans.review_reports import _COUNTRY
@@ -18,6 +19,7 @@ from staylens.sources import feed as feed_src
 from staylens.sources.reviews import parse_reviews_sql
 from staylens.sources.schema import CSV_HEADER as _HEADER
 from staylens.sources.schema import RAW_COLUMNS, RAW_SCHEMA
+from staylens.session import path_exists
 
 
 def load_review_csv(spark: SparkSession, tables_dir: str, quarantine: str | None = None,
@@ -66,6 +68,13 @@ def merge_review_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.merge_review_feed(raw_reviews(spark, tables_dir), _feed_reviews(spark, tables_dir))
 
 
+def _read_store(spark: SparkSession, store: str) -> DataFrame:
+    """The stored reviews with ``batch`` as text, whatever the partition names look like."""
+    if "batch" not in spark.read.parquet(store).columns:
+        raise ValueError(f"{store} has no batch partitions; rewrite it partitioned by batch before merging")
+    return spark.read.schema(StructType([*RAW_SCHEMA.fields, StructField("batch", StringType())])).parquet(store)
+
+
 def merge_feed_into_store(spark: SparkSession, store: str, feed_lines: DataFrame, batch: str) -> int:
     """Append to the stored review folder ``store`` the feed reviews it lacks.
 
@@ -73,16 +82,20 @@ def merge_feed_into_store(spark: SparkSession, store: str, feed_lines: DataFrame
     comparison excludes that partition, so rerunning a batch after a stop
     writes the same rows again instead of adding them twice. Returns the
     number of rows appended.
+
+    A store without ``batch`` partitions is refused, because Spark would no longer
+    read its rows beside partitioned ones; write it once with a ``batch`` first.
     """
     new = feed_src.raw_fields(feed_src.classify_lines(feed_lines), ["landed_at"])
-    try:
-        existing = spark.read.parquet(store).where(F.col("batch") != F.lit(batch)).select(*RAW_COLUMNS)
-    except Exception:  # no store yet
+    if path_exists(spark, store):
+        stored = _read_store(spark, store)
+        existing = stored.where(F.col("batch") != F.lit(batch)).select(*RAW_COLUMNS)
+    else:
         existing = spark.createDataFrame([], RAW_SCHEMA)
     rows = quality.new_feed_reviews(existing, new).withColumn("batch", F.lit(batch))
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch").parquet(store))
-    return spark.read.parquet(store).where(F.col("batch") == F.lit(batch)).count()
+    return _read_store(spark, store).where(F.col("batch") == F.lit(batch)).count()
 
 
 def publish_reviews_partitioned(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:

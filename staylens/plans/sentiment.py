@@ -98,9 +98,9 @@ def split_train_test(corpus: DataFrame, train: float = 0.7, seed: int = SPLIT_SE
         "split", F.when(_uniform(seed, key) < F.lit(train), F.lit("train")).otherwise(F.lit("test")))
 
 
-def strip_punctuation(c: str | Column) -> Column:
-    """Delete , ; . : ( ) [ ] ! ? (not replaced by a space); null stays null."""
-    return F.regexp_replace(col_(c), PUNCTUATION, "")
+def strip_punctuation(c: str | Column, replacement: str = "") -> Column:
+    """Delete , ; . : ( ) [ ] ! ? or put ``replacement`` in place of each; null stays null."""
+    return F.regexp_replace(col_(c), PUNCTUATION, replacement)
 
 
 def tokens(c: str | Column) -> Column:
@@ -341,8 +341,9 @@ def cross_validate_smoothing(corpus: DataFrame, grid: tuple[float, ...], folds:
 
 # ---------------------------------------------------------------- pipeline model
 
-def feature_pipeline(min_df: int = MIN_DF, vocab_size: int = VOCAB_SIZE) -> Pipeline:
-    """Tokenizer -> term counts -> label numbers by falling frequency."""
+def feature_pipeline(min_df: int = MIN_DF, vocab_size: int = 2**31 - 1) -> Pipeline:
+    """Tokenizer -> term counts -> label numbers by falling frequency. Every term found
+    in at least ``min_df`` rows is kept unless ``vocab_size`` says otherwise."""
     return Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern=TOKEN_PATTERN,
                        toLowercase=True, minTokenLength=1),

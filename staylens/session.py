@@ -18,6 +18,8 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Checkpoint files go once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state (line digests, running aggregates) lives in RocksDB on
     # local disk rather than in executor memory, and is checkpointed.
     "spark.sql.streaming.stateStore.providerClass":
@@ -53,6 +55,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in any file system that Spark reads. Other
+    failures, such as missing rights, are raised."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def materialize(df):
     """Write ``df`` once to the checkpoint folder and read it from there, so
     plans that use it twice scan their input once and keep a short lineage."""

@@ -55,13 +55,14 @@ def quarantined_corpus_lines(lines: DataFrame) -> DataFrame:
 
 def read_corpus_csv(spark: SparkSession, path: str) -> DataFrame:
     """A headerless ``label , text`` CSV file or folder, schema declared; the
-    label is trimmed, the text keeps its spaces."""
+    label is trimmed, the text keeps its spaces. Lines with another label than
+    Positive or Negative are left out."""
     df = (spark.read.schema("label_string string, text string")
           .option("header", False).option("quote", '"').option("escape", '"')
           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
           .csv(path))
     return df.select(F.trim("label_string").alias("label_string"),
-                     F.coalesce(F.col("text"), F.lit("")).alias("text"))
+                     F.coalesce(F.col("text"), F.lit("")).alias("text")).where(F.col("label_string").isin("Positive", "Negative"))
 
 
 def write_corpus_lines(corpus: DataFrame, path: str, mode: str = "errorifexists") -> None:

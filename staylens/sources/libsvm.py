@@ -26,7 +26,7 @@ def parse_libsvm_lines(lines: DataFrame, num_features: int = NUM_FEATURES) -> Da
     val = F.transform(pairs, lambda p: F.regexp_extract(p, _PAIR, 2).try_cast("double"))
     label_ok = F.get(tokens, 0).rlike(_NUMBER)
     pairs_ok = F.forall(pairs, lambda p: p.rlike(_PAIR))
-    in_range = F.forall(idx, lambda i: (i >= 1) & (i <= num_features))
+    in_range = F.forall(idx, lambda i: F.coalesce((i >= 1) & (i <= num_features), F.lit(False)))
     ascending = F.forall(
         F.zip_with(F.slice(idx, 2, F.greatest(F.size(idx) - 1, F.lit(0))), idx, lambda a, b: a > b),
         lambda ok: ok)

@@ -26,6 +26,7 @@ from staylens.functions.expressions import exact_sum, real_text
 from staylens.operators.joins import broadcast_if_small
 from staylens.sources import feed as feed_src
 from staylens.sources.schema import FEED_SCHEMA
+from staylens.session import path_exists
 
 LATE_AFTER_DAYS = 7
 
@@ -34,7 +35,7 @@ def line_digest(c: str = "line") -> F.Column:
     """SHA-256 of a line: 32 bytes that stand in for the whole line text in
     state and lookups; two different lines sharing a digest is not a practical
     concern."""
-    return F.sha2(F.col(c), 256)
+    return F.unhex(F.sha2(F.col(c), 256))
 
 
 def utc_date(c: str) -> F.Column:
@@ -58,11 +59,9 @@ def _earlier(spark: SparkSession, root: str, name: str, batch_id: int, schema: s
              columns: list[str]) -> DataFrame:
     """Rows that batches before ``batch_id`` wrote under ``name``."""
     path = os.path.join(root, name)
-    try:
-        return (spark.read.parquet(path).where(F.col("batch_id") < F.lit(batch_id))
-                .select(*columns))
-    except Exception:  # nothing written yet
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
+    return spark.read.parquet(path).where(F.col("batch_id") < F.lit(batch_id)).select(*columns)
 
 
 def process_feed_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
@@ -78,7 +77,7 @@ def process_feed_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
      .write.mode("overwrite").parquet(_batch_path(state_dir, "quarantine", batch_id)))
     firsts = (classified.join(feed_src.first_copies(classified), ["file_name", "line_no"], "left_semi")
               .withColumn("_digest", line_digest())).persist()
-    seen = _earlier(spark, state_dir, "reviews", batch_id, "_digest string, landed_at timestamp",
+    seen = _earlier(spark, state_dir, "reviews", batch_id, "_digest binary, landed_at timestamp",
                     ["_digest", "landed_at"])
     # Earlier lines are found by probing the history with this batch's digests
     # (broadcast when measured small), so the history is scanned, never shuffled.
