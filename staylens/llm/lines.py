@@ -63,7 +63,17 @@ def _repeated(lines: DataFrame, documents: DataFrame, similarity: float) -> Data
                .select("id", "line", "size", F.posexplode("common").alias("at", "entry"), F.size("common").alias("n_common"))
                .select("id", "line", "size", (F.col("size") - F.col("n_common") + F.col("at") + 1).alias("place"), "entry.run")
                .where(F.col("place") <= _prefix(F.col("size"), similarity)))
-    later, earlier = ordered.alias("later"), ordered.alias("earlier")
+    # Most lines of a large group resemble its earliest one. Only the others meet the whole group.
+    leaders = ordered.groupBy("run").agg(F.min(F.struct("id", "line", "size", "place")).alias("l")).select("run", "l.*")
+    found = _similar(ordered, leaders, sets, similarity)
+    others = ordered.join(broadcast_if_small(found), ["id", "line"], "left_anti")
+    return found.unionByName(_similar(others, ordered, sets, similarity))
+
+
+def _similar(later: DataFrame, earlier: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """``id`` and ``line`` of the lines in ``later`` that are similar to an earlier line in
+    ``earlier``; both list the runs of each line's prefix with their places."""
+    later, earlier = later.alias("later"), earlier.alias("earlier")
     needed = F.ceil((F.col("later.size") + F.col("earlier.size")) * (similarity / (1 + similarity)) - 1e-9)
     pairs = later.join(earlier, (F.col("later.run") == F.col("earlier.run"))
                        & (F.struct("earlier.id", "earlier.line") < F.struct("later.id", "later.line"))

@@ -27,7 +27,7 @@ from staylens.llm.textbytes import slices
 # How texts are split before merging: contractions, then runs of letters, digits or
 # marks with the space before them, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 6 << 20
 # Encoded words that a task keeps at hand before it starts anew.
 MOST_REMEMBERED = 500_000
 
