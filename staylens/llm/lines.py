@@ -2,10 +2,10 @@
 
 A line is the set of its five-word runs. Two lines with a Jaccard similarity of at
 least ``t`` share a run among the first ``n - ceil(t n) + 1`` of each, in whatever
-order all lines agree on. A first pass uses the order of the hashes to set aside the
-lines that share none with any other. The rest are ordered by rarity, so that runs
-few lines have come first, and joined on those prefixes. Positions and lengths rule
-out most pairs before their sets are compared.
+order all lines agree on. Runs are ordered by rarity, so that those of common passages
+come last, and lines are joined on these prefixes. Rarity is counted over all lines by
+slots of hashes, a table of fixed size that every task can look up. Positions and lengths
+rule out most pairs before their sets are compared.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from staylens.session import materialize
 
 WORDS = 5
 BLANKS = " \t\x0b\f\r"
+# Slots in which occurrences of runs are counted; a power of two.
+SLOTS = 1 << 18
 
 
 def _lines(documents: DataFrame) -> DataFrame:
@@ -25,15 +27,14 @@ def _lines(documents: DataFrame) -> DataFrame:
     return documents.select("id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
 
 
-def _with_runs(lines: DataFrame) -> DataFrame:
-    """``id``, ``line`` and ``runs``, the distinct hashes in rising order of the five-word
+def _with_runs(lines: DataFrame, *keep: str) -> DataFrame:
+    """The ``keep`` columns of ``lines`` and ``runs``, the distinct hashes of the five-word
     runs of each line that has at least five words."""
-    # Exploding an array of one keeps the split from being worked out once per use.
-    words = lines.select("id", "line", F.explode(F.array(F.split(F.btrim("content", F.lit(BLANKS)), f"[{BLANKS}]+"))).alias("words"))
-    run = ", ".join(f"words[i + {k}]" for k in range(WORDS))
-    runs = F.expr(f"array(transform(sequence(0, size(words) - {WORDS}), i -> xxhash64({run})))")
-    return (words.where(F.size("words") >= WORDS).select("id", "line", F.explode(runs).alias("runs"))
-            .select("id", "line", F.explode(F.array(F.sort_array(F.array_distinct("runs")))).alias("runs")))
+    # Exploding an array of one keeps a value from being worked out once per use.
+    words = lines.select(*keep, F.explode(F.array(F.split(F.btrim("content", F.lit(BLANKS)), f"[{BLANKS}]+"))).alias("words"))
+    shifted = F.arrays_zip(*[F.slice("words", k + 1, F.size("words") - WORDS + 1) for k in range(WORDS)])
+    return (words.where(F.size("words") >= WORDS)
+            .select(*keep, F.explode(F.array(F.array_distinct(F.transform(shifted, lambda run: F.xxhash64(run))))).alias("runs")))
 
 
 def _prefix(size: Column, similarity: float) -> Column:
@@ -47,44 +48,57 @@ def _exact_copies(lines: DataFrame) -> DataFrame:
             .agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
 
 
+def _rarity(runs: DataFrame) -> Column:
+    """How often the runs of each of ``SLOTS`` slots occur, as one array. Twice the root
+    of a count spreads by one at any size, so a run that stands out in its slot shows."""
+    spark = runs.sparkSession
+    slots = (runs.select(F.explode("runs").alias("run")).groupBy((F.col("run").bitwiseAND(SLOTS - 1)).alias("slot")).agg(F.count("*").alias("n"))
+             .unionByName(spark.range(SLOTS).select(F.col("id").alias("slot"), F.lit(0).cast("long").alias("n")))
+             .groupBy("slot").agg(F.least(F.lit(32767), F.floor(2 * F.sqrt(F.sum("n")))).cast("int").alias("level")))
+    return materialize(slots.agg(F.sort_array(F.collect_list(F.struct("slot", "level"))).getField("level").alias("levels"))).scalar()
+
+
 def _repeated(lines: DataFrame, documents: DataFrame, similarity: float) -> DataFrame:
     """``id`` and ``line`` of every line that is similar to an earlier one, among lines
     that all differ."""
-    prefixes = materialize(_with_runs(lines).select("id", "line", F.slice("runs", 1, _prefix(F.size("runs"), similarity).cast("int")).alias("runs")))
-    entries = prefixes.select("id", "line", F.explode("runs").alias("run"))
-    shared = materialize(entries.groupBy("run").agg(F.count("*").alias("n")).where("n > 1").select("run"))
-    candidates = materialize(entries.join(broadcast_if_small(shared), "run", "left_semi").select("id", "line").distinct())
-    sets = materialize(_with_runs(_lines(documents).join(broadcast_if_small(candidates), ["id", "line"], "left_semi")))
-    entries = sets.select("id", "line", F.size("runs").alias("size"), F.explode("runs").alias("run"))
-    rarity = entries.groupBy("run").agg(F.count("*").alias("n")).where("n > 1")
-    # Runs that no other line has come first and match nothing; only their number counts.
-    ordered = (entries.join(rarity, "run").groupBy("id", "line", "size")
-               .agg(F.sort_array(F.collect_list(F.struct("n", "run"))).alias("common"))
-               .select("id", "line", "size", F.posexplode("common").alias("at", "entry"), F.size("common").alias("n_common"))
-               .select("id", "line", "size", (F.col("size") - F.col("n_common") + F.col("at") + 1).alias("place"), "entry.run")
-               .where(F.col("place") <= _prefix(F.col("size"), similarity)))
+    runs = _with_runs(lines, "id", "line")
+    # A key is a run's rarity, then its hash: all lines agree on the order of keys.
+    keys = F.transform("runs", lambda run: F.shiftleft(F.get("levels", run.bitwiseAND(SLOTS - 1).cast("int")).cast("long"), 48)
+                       .bitwiseOR(F.shiftrightunsigned(run, 16)))
+    prefixes = materialize(runs.select("id", "line", "runs", _rarity(runs).alias("levels"))
+                           .select("id", "line", F.size("runs").alias("size"), F.slice(F.sort_array(keys), 1, _prefix(F.size("runs"), similarity).cast("int")).alias("keys")))
+    entries = prefixes.select("id", "line", "size", F.posexplode("keys").alias("place", "key"))
     # Most lines of a large group resemble its earliest one. Only the others meet the whole group.
-    leaders = ordered.groupBy("run").agg(F.min(F.struct("id", "line", "size", "place")).alias("l")).select("run", "l.*")
-    found = _similar(ordered, leaders, sets, similarity)
-    others = ordered.join(broadcast_if_small(found), ["id", "line"], "left_anti")
-    return found.unionByName(_similar(others, ordered, sets, similarity))
+    leaders = materialize(entries.groupBy("key").agg(F.min(F.struct("id", "line", "size", "place")).alias("first"), F.count("*").alias("n"))
+                          .where("n > 1").select("key", "first.*", "n"))
+    found = materialize(_similar(entries, leaders.drop("n"), documents, similarity))
+    others = materialize(entries.join(broadcast_if_small(leaders.where("n > 2").select("key")), "key", "left_semi")
+                         .join(broadcast_if_small(found), ["id", "line"], "left_anti"))
+    crowd = entries.join(broadcast_if_small(materialize(others.select("key").distinct())), "key", "left_semi")
+    return found.unionByName(_similar(others, crowd, documents, similarity))
 
 
-def _similar(later: DataFrame, earlier: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+def _similar(later: DataFrame, earlier: DataFrame, documents: DataFrame, similarity: float) -> DataFrame:
     """``id`` and ``line`` of the lines in ``later`` that are similar to an earlier line in
-    ``earlier``; both list the runs of each line's prefix with their places."""
+    ``earlier``; both list the keys of each line's prefix with their places from 0."""
     later, earlier = later.alias("later"), earlier.alias("earlier")
     needed = F.ceil((F.col("later.size") + F.col("earlier.size")) * (similarity / (1 + similarity)) - 1e-9)
-    pairs = later.join(earlier, (F.col("later.run") == F.col("earlier.run"))
+    pairs = later.join(earlier, (F.col("later.key") == F.col("earlier.key"))
                        & (F.struct("earlier.id", "earlier.line") < F.struct("later.id", "later.line"))
                        & (F.least("later.size", "earlier.size") >= F.greatest("later.size", "earlier.size") * similarity - 1e-9)
-                       & (1 + F.least(F.col("later.size") - F.col("later.place"), F.col("earlier.size") - F.col("earlier.place")) >= needed))
-    pairs = pairs.select(F.col("later.id").alias("id"), F.col("later.line").alias("line"),
-                         F.col("earlier.id").alias("other_id"), F.col("earlier.line").alias("other_line")).distinct()
-    other = sets.select(F.col("id").alias("other_id"), F.col("line").alias("other_line"), F.col("runs").alias("other_runs"))
-    common = F.size(F.array_intersect("runs", "other_runs"))
-    return (pairs.join(sets, ["id", "line"]).join(other, ["other_id", "other_line"])
-            .where(common >= (F.size("runs") + F.size("other_runs") - common) * similarity - 1e-9)
+                       & (F.least(F.col("later.size") - F.col("later.place"), F.col("earlier.size") - F.col("earlier.place")) >= needed))
+    pairs = materialize(pairs.select(F.col("later.id").alias("id"), F.col("later.line").alias("line"),
+                                     F.col("earlier.id").alias("other_id"), F.col("earlier.line").alias("other_line")).distinct())
+    # Texts take less room than their hashes, so texts travel and are hashed where they meet.
+    lines = _lines(documents)
+    asked = lines.join(broadcast_if_small(pairs), ["id", "line"])
+    other = (lines.join(broadcast_if_small(materialize(pairs.select(F.col("other_id").alias("id"), F.col("other_line").alias("line")).distinct())), ["id", "line"], "left_semi")
+             .select(F.col("id").alias("other_id"), F.col("line").alias("other_line"), F.col("content").alias("other_content")))
+    both = _with_runs(asked.join(other, ["other_id", "other_line"]), "id", "line", "other_content").withColumnRenamed("runs", "own")
+    both = _with_runs(both.withColumnRenamed("other_content", "content"), "id", "line", "own")
+    common = F.size(F.array_intersect("runs", "own"))
+    return (both.select("id", "line", (F.size("runs") + F.size("own")).alias("total"), common.alias("common"))
+            .where(F.col("common") >= (F.col("total") - F.col("common")) * similarity - 1e-9)
             .select("id", "line").distinct())
 
 
