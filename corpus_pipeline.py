@@ -52,7 +52,8 @@ def drop_leaked_tests(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document and the digest of the text that they decode to."""
     ranks = tokens.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    decoded = tokens.decode(tokens.encode(docs, ranks), ranks)
+    # Storing the tokens between the two steps keeps one Python worker per task, not two.
+    decoded = tokens.decode(materialize(tokens.encode(docs, ranks)), ranks)
     return decoded.select("doc_id", "tokens", F.size("tokens").alias("n_tokens"), F.sha2("decoded", 256).alias("text_sha256"))
 
 
