@@ -213,7 +213,9 @@ def train_from_libsvm(spark: SparkSession, tables_dir: str, smoothing: float = 1
 
 def export_libsvm_features(spark: SparkSession, tables_dir: str, out: str | None = None,
                            index_map: str | None = None) -> DataFrame:
-    """Corpus term counts as LIBSVM lines with 1-based indices, ascending.
+    """Corpus term counts as LIBSVM lines with 1-based indices, ascending. The lines go
+    to ``out`` and the term of each index to ``index_map``, by default ``out`` with
+    ``-terms`` added, since the lines cannot be read without it.
 
     Terms are numbered by a window over the vocabulary, which holds at most
     the vocabulary size in rows; each document's pairs are gathered with
@@ -237,8 +239,9 @@ def export_libsvm_features(spark: SparkSession, tables_dir: str, out: str | None
     lines = lines.select("line_no", F.rtrim("line").alias("line"))
     if out is not None:
         lines.select("line").write.mode("errorifexists").text(out)
-        if index_map is not None:
-            index.write.mode("errorifexists").parquet(index_map)
+        index_map = index_map or out.rstrip("/") + "-terms"
+    if index_map is not None:
+        index.write.mode("errorifexists").parquet(index_map)
     return lines
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions.expressions import exact_mean
 from staylens.operators.tags import stay_length_scores
-from staylens.plans import feed_jobs
+from staylens.plans import feed_jobs, sentiment_jobs
 from staylens.plans import sentiment as nb
 from staylens.plans.tables import raw_reviews, table
 from staylens.sources import corpus, libsvm
@@ -59,3 +59,10 @@ def test_unreadable_history_fails_and_missing_history_is_empty(spark, tmp_out):
     spark.createDataFrame([("not parquet",)], "value string").write.text(f"{tmp_out}/reviews/batch_id=1")
     with pytest.raises(Exception):
         feed_stream._earlier(spark, tmp_out, *args).count()
+
+
+def test_exported_lines_come_with_their_terms(spark, sf_dir, tmp_out):
+    sentiment_jobs.export_libsvm_features(spark, sf_dir, out=f"{tmp_out}/lines")
+    sentiment_jobs.export_libsvm_features(spark, sf_dir, index_map=f"{tmp_out}/terms")
+    beside, alone = (spark.read.parquet(f"{tmp_out}/{name}") for name in ("lines-terms", "terms"))
+    assert beside.count() > 0 and sorted(beside.collect()) == sorted(alone.collect())
