@@ -1,6 +1,7 @@
 """Run one job from the command line.
 
-    python -m staylens JOB --tables DIR [--out DIR] [--master URL] [name=value ...]
+    python -m staylens JOB --tables DIR [--out DIR] [--format parquet|csv|text]
+                       [--master URL] [name=value ...]
 
 ``JOB`` is any job in ``staylens.plans.review_reports``,
 ``staylens.plans.sentiment_jobs`` or ``staylens.plans.feed_jobs``; extra
@@ -12,8 +13,10 @@ from __future__ import annotations
 
 import argparse
 import ast
+import inspect
 
 from staylens.plans import feed_jobs, review_reports, sentiment_jobs
+from staylens.plans.tables import finish
 from staylens.session import build_session
 
 MODULES = (review_reports, sentiment_jobs, feed_jobs)
@@ -44,6 +47,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job")
     parser.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")
     parser.add_argument("--out", help="folder to write the result to")
+    parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "text"], help="format of the result")
     parser.add_argument("--master", help="Spark master URL, for example local[8]")
     parser.add_argument("params", nargs="*", help="name=value job arguments")
     args = parser.parse_intermixed_args(argv)
@@ -51,10 +55,14 @@ def main(argv: list[str] | None = None) -> None:
     for p in args.params:
         key, _, value = p.partition("=")
         kwargs[key] = parse_value(value)
-    if args.out:
+    job = find_job(args.job)
+    writes_itself = args.format == "parquet" and "out" in inspect.signature(job).parameters
+    if args.out and writes_itself:
         kwargs["out"] = args.out
     spark = build_session(master=args.master)
-    df = find_job(args.job)(spark, args.tables, **kwargs)
+    df = job(spark, args.tables, **kwargs)
+    if args.out and not writes_itself:
+        finish(df, args.out, args.format)
     if not args.out:
         df.show(20, truncate=False)
 

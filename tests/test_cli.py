@@ -2,7 +2,7 @@
 
 import pytest
 
-from staylens.__main__ import find_job, parse_value
+from staylens.__main__ import find_job, main, parse_value
 from staylens.plans import review_reports
 
 
@@ -19,10 +19,12 @@ def test_jobs_are_found():
 
 
 def test_launcher_writes_a_job_result(spark, sf_dir, tmp_out):
-    import os
-
-    from staylens.__main__ import main
-    out = os.path.join(tmp_out, "nationality")
+    out = f"{tmp_out}/nationality"
     main(["score_by_nationality", "--tables", sf_dir, "--out", out, "min_reviews=300"])
     rows = spark.read.parquet(out).collect()
     assert rows and all(r.avg_score is not None for r in rows)
+
+
+def test_jobs_without_an_output_folder_of_their_own_are_written(spark, sf_dir, tmp_out):
+    main(["validate_reviews", "--tables", sf_dir, "--out", f"{tmp_out}/bad", "--format", "csv"])
+    assert spark.read.csv(f"{tmp_out}/bad", header=True).count() > 0
