@@ -1,34 +1,32 @@
 """Nearest hotels by great-circle distance, without pairing every hotel
 with every other.
 
-Places are put on the unit sphere as 3-D vectors and bucketed into cubic
-cells of edge ``s``. A place's candidates are the places in its own and the
-26 neighbouring cells. Any place outside that block is more than ``s`` away
-in straight-line (chord) distance, so more than ``2R asin(s/2)`` along the
-sphere. When a place's k-th nearest candidate is within that radius, its
-nearest list is complete and exact, ties included. Places that are not yet
-resolved go to the next level with cells ``growth`` times as large; at the last level a
-cell spans the whole sphere, so everything resolves. Dense areas resolve at
-fine levels with few candidates each, and no step ever pairs a region's
-places all together. Working sets are checkpointed between levels.
+Places are put on the unit sphere as 3-D vectors and bucketed into cubic cells
+whose edge halves from level to level. A place searches at a level that fits
+its surroundings: take the finest cell around it that still holds more than
+``k`` places. Its ``k`` nearest lie within that cell's diagonal, which is less
+than two edges, so they all stand in the 3 x 3 x 3 block of cells of the next
+coarser level, ties included. A crowded city is thus searched in small cells
+and a lone place in large ones, and candidates grow in line with the places.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.expressions import has_geo
-from staylens.session import checkpoint_dir
+from staylens.operators.joins import broadcast_if_small
+from staylens.session import materialize
 
 EARTH_RADIUS_KM = 6371.0
+# Cell edges run from 2, where one block spans the sphere, to 2**-23, under a metre.
+COARSEST, FINEST = -1, 23
 PLACE = ["hotel_name", "hotel_address", "lat", "lng"]
 _OTHER = ["other_name", "other_address", "other_lat", "other_lng"]
 
 
-def haversine_km(lat1, lng1, lat2, lng2) -> F.Column:
+def haversine_km(lat1, lng1, lat2, lng2) -> Column:
     p1, p2 = F.radians(lat1), F.radians(lat2)
     dp, dl = p2 - p1, F.radians(lng2) - F.radians(lng1)
     a = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
@@ -41,57 +39,45 @@ def _with_vectors(places: DataFrame) -> DataFrame:
                          (F.cos(phi) * F.sin(lam)).alias("_y"), F.sin(phi).alias("_z"))
 
 
-def _cells(df: DataFrame, s: float, prefix: str) -> DataFrame:
-    return df.select("*", *[F.floor(F.col(f"_{a}") / F.lit(s)).alias(f"{prefix}{a}") for a in "xyz"])
+def _cells(level: Column) -> list[Column]:
+    """The cell of a place at ``level``, as three numbers."""
+    return [F.floor(F.col(f"_{a}") * F.pow(F.lit(2.0), level)).alias(f"_c{a}") for a in "xyz"]
 
 
-def _offsets() -> F.Column:
+def _offsets() -> Column:
     """The 27 cell offsets of a cell's 3 x 3 x 3 block."""
     return F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dz).alias("dz"))
                    for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)])
 
 
-def nearby_hotels(reviews: DataFrame, k: int = 5, first_cell: float = 2.0 ** -9, growth: float = 4.0) -> DataFrame:
+def _at_levels(places: DataFrame, levels: Column) -> DataFrame:
+    return places.withColumn("_level", F.explode(levels)).select("*", *_cells(F.col("_level")))
+
+
+def candidate_pairs(places: DataFrame, k: int) -> DataFrame:
+    """Pairs of a place and another one, among them the ``k`` nearest of each place."""
+    cell = ["_level", "_cx", "_cy", "_cz"]
+    places = materialize(_with_vectors(places))
+    everywhere = _at_levels(places, F.sequence(F.lit(COARSEST + 1), F.lit(FINEST)))
+    crowded = materialize(everywhere.groupBy(*cell).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > k).drop("_n"))
+    fitting = (everywhere.join(broadcast_if_small(crowded), cell, "left_semi")
+               .groupBy(*PLACE).agg(F.max("_level").alias("_own")))
+    asking = materialize(places.join(fitting, PLACE, "left")
+                         .withColumn("_level", F.coalesce(F.col("_own") - 1, F.lit(COARSEST))).drop("_own"))
+    blocks = (asking.select(*PLACE, "_level", *_cells(F.col("_level")), F.explode(_offsets()).alias("_o"))
+              .select(*PLACE, "_level", *[(F.col(f"_c{a}") + F.col(f"_o.d{a}")).alias(f"_c{a}") for a in "xyz"]))
+    used = [r["_level"] for r in asking.select("_level").distinct().collect()]
+    others = (_at_levels(places, F.array(*[F.lit(level) for level in used]).cast("array<int>"))
+              .select(*cell, *[F.col(a).alias(b) for a, b in zip(PLACE, _OTHER)]))
+    same = [F.col(a) == F.col(b) for a, b in zip(PLACE, _OTHER)]
+    return blocks.join(others, cell).where(~(same[0] & same[1] & same[2] & same[3])).select(*PLACE, *_OTHER)
+
+
+def nearby_hotels(reviews: DataFrame, k: int = 5) -> DataFrame:
     """For each geotagged place (name, address, lat, lng), the places with
     ``rank <= k`` where rank = 1 + number of other places strictly nearer."""
-    spark = reviews.sparkSession
-    checkpoint_dir(spark)
-    places = _with_vectors(reviews.where(has_geo()).select(*PLACE).distinct()).checkpoint()
-    others = places.select(*[F.col(a).alias(b) for a, b in zip(PLACE, _OTHER)],
-                           F.col("_x"), F.col("_y"), F.col("_z"))
-    pending = places
-    found: list[DataFrame] = []
-    s = first_cell
-    while True:
-        last = s >= 2.0
-        radius = 2 * EARTH_RADIUS_KM * math.asin(min(1.0, s / 2)) * (1 - 1e-9)
-        query = (_cells(pending, s, "_q").select(*PLACE, "_qx", "_qy", "_qz", F.explode(_offsets()).alias("_o"))
-                 .select(*PLACE, (F.col("_qx") + F.col("_o.dx")).alias("_cx"),
-                         (F.col("_qy") + F.col("_o.dy")).alias("_cy"),
-                         (F.col("_qz") + F.col("_o.dz")).alias("_cz")))
-        data = _cells(others, s, "_c").drop("_x", "_y", "_z")
-        pairs = (query.join(data, ["_cx", "_cy", "_cz"])
-                 .where(~((F.col("hotel_name") == F.col("other_name"))
-                          & (F.col("hotel_address") == F.col("other_address"))
-                          & (F.col("lat") == F.col("other_lat")) & (F.col("lng") == F.col("other_lng"))))
-                 .select(*PLACE, *_OTHER,
-                         haversine_km("lat", "lng", "other_lat", "other_lng").alias("distance_km")))
-        per_place = Window.partitionBy(*PLACE)
-        ranked = (pairs.withColumn("rank", F.rank().over(per_place.orderBy("distance_km")).cast("int"))
-                  .withColumn("_n", F.count(F.lit(1)).over(per_place))
-                  .where(F.col("rank") <= k)
-                  .withColumn("_dk", F.max("distance_km").over(per_place)))
-        done = F.lit(True) if last else ((F.col("_n") >= k) & (F.col("_dk") <= F.lit(radius)))
-        ranked = ranked.withColumn("_done", done).checkpoint()
-        found.append(ranked.where("_done").select(*PLACE, *_OTHER, "distance_km", "rank"))
-        if last:
-            break
-        resolved = ranked.where("_done").select(*PLACE).distinct()
-        pending = pending.join(resolved, PLACE, "left_anti").checkpoint()
-        if pending.isEmpty():
-            break
-        s = min(2.0, s * growth)
-    out = found[0]
-    for f in found[1:]:
-        out = out.unionByName(f)
-    return out
+    places = reviews.where(has_geo()).select(*PLACE).distinct()
+    per_place = Window.partitionBy(*PLACE).orderBy("distance_km")
+    return (candidate_pairs(places, k)
+            .withColumn("distance_km", haversine_km("lat", "lng", "other_lat", "other_lng"))
+            .withColumn("rank", F.rank().over(per_place).cast("int")).where(F.col("rank") <= k))

@@ -27,7 +27,9 @@ import math
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import (
+    CountVectorizer, CountVectorizerModel, IndexToString, RegexTokenizer, StringIndexer, StringIndexerModel,
+)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -198,16 +200,14 @@ def term_weights(corpus: DataFrame, vocabulary: DataFrame, smoothing: float = 1.
 
 
 def score_texts(texts: DataFrame, weights: DataFrame, label_order: DataFrame,
-                key: str, text_col: str = "text", strip: bool = True,
-                carry: tuple[str, ...] = ()) -> DataFrame:
-    """Score texts with relational weights: ``key``, the ``carry`` columns,
-    ``sentiment, p_positive, p_negative``.
+                key: str, text_col: str = "text", replacement: str = "") -> DataFrame:
+    """Score texts with relational weights: ``key, sentiment, p_positive,
+    p_negative``. Punctuation is deleted first, or replaced by ``replacement``.
 
     Tokens of each text are joined to the per-term weights (one row per term,
     one column per label) and summed per text; ``explode_outer`` keeps texts
     without tokens, which then get the priors. Ties go to the label with the
-    lower number in ``label_order``. ``carry`` columns ride along on each
-    text's first token row only, so long texts are not copied per token.
+    lower number in ``label_order``.
     """
     order = [(r["label_string"], r["label"]) for r in
              label_order.select("label_string", "label").collect()]
@@ -218,13 +218,9 @@ def score_texts(texts: DataFrame, weights: DataFrame, label_order: DataFrame,
     # tokens of every text are scored where they are, without a shuffle by term.
     wide = broadcast_if_small(materialize(weights.groupBy("term").pivot("label_string", names)
                                           .agg(F.first("log_likelihood"))))
-    body = strip_punctuation(text_col) if strip else F.col(text_col)
-    toks = (texts.select(key, *carry, F.posexplode_outer(tokens(body)).alias("_pos", "term"))
-            .select(key, "term", *[F.when(F.coalesce("_pos", F.lit(0)) == 0, F.col(c)).alias(c)
-                                   for c in carry]))
+    toks = texts.select(key, F.explode_outer(tokens(strip_punctuation(text_col, replacement))).alias("term"))
     sums = (toks.join(wide, "term", "left").groupBy(key)
-            .agg(*[F.first(c, ignorenulls=True).alias(c) for c in carry],
-                 *[F.sum(F.coalesce(F.col(f"`{n}`"), F.lit(0.0))).alias(f"_s{i}")
+            .agg(*[F.sum(F.coalesce(F.col(f"`{n}`"), F.lit(0.0))).alias(f"_s{i}")
                    for i, n in enumerate(names)]))
     scores = [F.lit(priors.get(n, float("-inf"))) + F.col(f"_s{i}") for i, n in enumerate(names)]
     top = F.greatest(*scores) if len(scores) > 1 else scores[0]
@@ -237,7 +233,7 @@ def score_texts(texts: DataFrame, weights: DataFrame, label_order: DataFrame,
     for i, n in enumerate(names):  # the first label reaching the top score wins ties
         choice = (F.when(scores[i] == top, F.lit(n)) if choice is None
                   else choice.when(scores[i] == top, F.lit(n)))
-    return sums.select(key, *carry, choice.alias("sentiment"),
+    return sums.select(key, choice.alias("sentiment"),
                        probs.get("Positive", F.lit(0.0)).alias("p_positive"),
                        probs.get("Negative", F.lit(0.0)).alias("p_negative"))
 
@@ -252,10 +248,8 @@ def evaluate_sentiment(corpus: DataFrame, smoothing: float = 1.0, train: float =
     train_rows = split.where(F.col("split") == "train")
     test_rows = split.where(F.col("split") == "test")
     vocab = corpus_vocabulary(corpus if vocabulary_from == "all" else train_rows, key=key)
-    weights = term_weights(train_rows, vocab, smoothing)
-    # Ties go to the lower label number of the whole corpus's label index.
-    judged = score_texts(test_rows, weights, label_index(corpus), key, strip=False,
-                         carry=("label_string",))
+    model = fit_classifier(train_rows, vocab, label_index(corpus), smoothing)
+    judged = score_rows(model, test_rows.select("label_string", "text"))
     return judged.agg(
         F.count(F.lit(1)).alias("n_test"),
         F.count_if(F.col("sentiment") == F.col("label_string")).alias("n_correct"),
@@ -386,6 +380,31 @@ def train_pipeline(sample: DataFrame, smoothing: float = 1.0, train: float = 0.7
     return model, featured, report
 
 
+def fit_classifier(corpus: DataFrame, vocabulary: DataFrame, labels: DataFrame, smoothing: float = 1.0) -> PipelineModel:
+    """The model of :func:`term_weights` as a pipeline, which scores each text within
+    its own row. The terms (at most ``VOCAB_SIZE``) and the ``label_index`` rows are
+    collected, since every task needs them."""
+    terms = [r["term"] for r in vocabulary.select("term").collect()]
+    names = [r["label_string"] for r in labels.orderBy("label").collect()]
+    tokenizer = RegexTokenizer(inputCol="text", outputCol="tokens", pattern=TOKEN_PATTERN, toLowercase=True, minTokenLength=1)
+    counter = CountVectorizerModel.from_vocabulary(terms, inputCol="tokens", outputCol="features")
+    indexer = StringIndexerModel.from_labels(names, inputCol="label_string", outputCol="label")
+    rows = corpus.select("label_string", F.coalesce("text", F.lit("")).alias("text"))
+    featured = PipelineModel(stages=[tokenizer, counter, indexer]).transform(rows)
+    bayes = NaiveBayes(smoothing=smoothing, modelType="multinomial", featuresCol="features", labelCol="label").fit(featured)
+    return PipelineModel(stages=[tokenizer, counter, bayes, IndexToString(inputCol="prediction", outputCol="sentiment", labels=names)])
+
+
+def score_rows(model: PipelineModel, texts: DataFrame, replacement: str | None = None) -> DataFrame:
+    """``texts`` with ``sentiment, p_positive, p_negative`` of their ``text``. With a
+    ``replacement``, which may be empty, each punctuation mark is replaced by it first."""
+    text = F.coalesce("text", F.lit(""))
+    scored = model.transform(texts.select(F.struct("*").alias("_row"), (text if replacement is None else strip_punctuation(text, replacement)).alias("text")))
+    names, probability = model.stages[-1].getLabels(), vector_to_array("probability")
+    return scored.select("_row.*", "sentiment", *[
+        (probability[names.index(name)] if name in names else F.lit(0.0)).alias(f"p_{name.lower()}") for name in ("Positive", "Negative")])
+
+
 def save_model(model: PipelineModel, path: str) -> None:
     model.write().save(path)
 
@@ -398,12 +417,5 @@ def classify_texts(model: PipelineModel, texts: DataFrame, key: str = "text_id")
     """``key, sentiment, p_positive, p_negative`` for texts with non-null text,
     punctuation deleted first. Unknown words are ignored; a text with none
     gets the class priors."""
-    labels = model.stages[2].labels
-    prepared = texts.where(F.col("text").isNotNull()).select(
-        key, strip_punctuation("text").alias("text"))
-    scored = model.transform(prepared)
-    prob = vector_to_array("probability")
-    return scored.select(
-        key, "sentiment",
-        (prob[labels.index("Positive")] if "Positive" in labels else F.lit(0.0)).alias("p_positive"),
-        (prob[labels.index("Negative")] if "Negative" in labels else F.lit(0.0)).alias("p_negative"))
+    prepared = texts.where(F.col("text").isNotNull()).select(key, "text")
+    return score_rows(model, prepared, "").drop("text")

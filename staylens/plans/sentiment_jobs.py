@@ -114,14 +114,11 @@ def predict_sentiment(spark: SparkSession, tables_dir: str, out: str | None = No
     return finish(nb.score_texts(texts, weights, labels, "text_id"), out)
 
 
-def _scored_review_texts(spark: SparkSession, tables_dir: str,
-                         carry: tuple[str, ...] = ("hotel_name", "label_string")) -> DataFrame:
-    """Review texts scored by the whole-corpus model, one scan of the
-    reviews: each text gets a row id and its columns ride through scoring."""
-    weights, labels = _whole_corpus_model(spark, tables_dir)
-    rows = (nb.build_sentiment_corpus(reviews(spark, tables_dir), keep=["hotel_name"])
-            .withColumn("_row", F.monotonically_increasing_id()))
-    return nb.score_texts(rows, weights, labels, "_row", carry=carry)
+def _scored_review_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review texts scored by the whole-corpus model in one scan of the reviews."""
+    c = _corpus(spark, tables_dir)
+    model = nb.fit_classifier(c, nb.corpus_vocabulary(c), nb.label_index(c))
+    return nb.score_rows(model, nb.build_sentiment_corpus(reviews(spark, tables_dir), keep=["hotel_name"]), "")
 
 
 def sentiment_by_hotel(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -137,7 +134,7 @@ def sentiment_by_hotel(spark: SparkSession, tables_dir: str, out: str | None = N
 
 def misclassified_reviews(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Review texts whose predicted sentiment differs from the field they were written in."""
-    s = _scored_review_texts(spark, tables_dir, ("hotel_name", "label_string", "text"))
+    s = _scored_review_texts(spark, tables_dir)
     return finish(s.where(F.col("sentiment") != F.col("label_string")).select(
         "hotel_name", "label_string", F.col("sentiment").alias("predicted"), "text", "p_positive"), out)
 

@@ -7,7 +7,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from staylens.operators.geo import EARTH_RADIUS_KM, nearby_hotels
+from staylens.operators.geo import EARTH_RADIUS_KM, PLACE, candidate_pairs, nearby_hotels
 from staylens.operators.topk import top_k_with_ties
 
 
@@ -74,3 +74,18 @@ def test_broadcast_only_below_the_limit(spark):
     plain = big.join(broadcast_if_small(small, limit=10), "term")
     assert "broadcast" in hinted._jdf.queryExecution().logical().toString().lower()
     assert "broadcast" not in plain._jdf.queryExecution().logical().toString().lower()
+
+
+def test_candidates_grow_with_the_places_of_a_city(spark):
+    # Made-up places, all in one city of about 10 km across, and a few outside it.
+    rng = random.Random(11)
+    pairs = {}
+    for n in (1000, 4000):
+        places = [(f"h{i}", "addr", 48.85 + rng.uniform(-0.05, 0.05), 2.35 + rng.uniform(-0.07, 0.07)) for i in range(n)]
+        places += [(f"out{i}", "addr", 48.0 + i, 4.0) for i in range(3)]
+        table = spark.createDataFrame(places, "hotel_name string, hotel_address string, lat double, lng double")
+        pairs[n] = candidate_pairs(table.select(*PLACE), 5).count()
+    assert pairs[4000] < 6 * pairs[1000]
+    asked = places[:20] + places[-3:]
+    got = {(r.hotel_name, r.other_name) for r in nearby_hotels(table, k=5).collect() if r.hotel_name in {p[0] for p in asked}}
+    assert got == {(p[0], q[0]) for p in asked for q in sorted((q for q in places if q != p), key=lambda q: _haversine(p[2:], q[2:]))[:5]}

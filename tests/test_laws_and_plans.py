@@ -58,6 +58,21 @@ def test_review_text_scoring_reports(spark, sf_dir):
     assert wrong.count() >= sum(abs(r.n_pred_positive - r.n_labelled_positive) for r in by_hotel)
 
 
+def test_review_texts_score_as_guest_texts_do(spark, sf_dir):
+    corpus = sj._corpus(spark, sf_dir)
+    labels = nb.label_index(corpus)
+    texts = nb.build_sentiment_corpus(reviews(spark, sf_dir)).select("text").distinct()
+    relational = nb.score_texts(texts, nb.term_weights(corpus, nb.corpus_vocabulary(corpus)), labels, "text")
+    scored = nb.score_rows(nb.fit_classifier(corpus, nb.corpus_vocabulary(corpus), labels), texts, "")
+    assert "SortAggregate" not in scored._jdf.queryExecution().executedPlan().toString()
+    want = {r.text: r for r in relational.collect()}
+    got = scored.collect()
+    assert len(got) == len(want)
+    for r in got:
+        assert abs(r.p_positive - want[r.text].p_positive) < 1e-9
+        assert r.sentiment == want[r.text].sentiment or abs(r.p_positive - 0.5) < 1e-9
+
+
 def test_corpus_csv_round_trip(spark, sf_dir, tmp_out):
     c = sj.read_labelled_corpus(spark, sf_dir).where(~F.col("text").contains('"') & ~F.col("text").contains(","))
     out = os.path.join(tmp_out, "corpus")
