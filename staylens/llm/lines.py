@@ -27,14 +27,32 @@ def _lines(documents: DataFrame) -> DataFrame:
     return documents.select("id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
 
 
+def _with_words(lines: DataFrame, *keep: str) -> DataFrame:
+    """The ``keep`` columns of ``lines`` and ``words``, the hashes of the words of each line
+    that has at least five."""
+    words = F.split(F.btrim("content", F.lit(BLANKS)), f"[{BLANKS}]+")
+    # Exploding an array of one keeps a value from being worked out once per use.
+    return lines.select(*keep, F.explode(F.array(F.transform(words, lambda word: F.xxhash64(word)))).alias("words")).where(F.size("words") >= WORDS)
+
+
 def _with_runs(lines: DataFrame, *keep: str) -> DataFrame:
     """The ``keep`` columns of ``lines`` and ``runs``, the distinct hashes of the five-word
     runs of each line that has at least five words."""
-    # Exploding an array of one keeps a value from being worked out once per use.
-    words = lines.select(*keep, F.explode(F.array(F.split(F.btrim("content", F.lit(BLANKS)), f"[{BLANKS}]+"))).alias("words"))
-    shifted = F.arrays_zip(*[F.slice("words", k + 1, F.size("words") - WORDS + 1) for k in range(WORDS)])
-    return (words.where(F.size("words") >= WORDS)
-            .select(*keep, F.explode(F.array(F.array_distinct(F.transform(shifted, lambda run: F.xxhash64(run))))).alias("runs")))
+    def join(left: Column | str, right: str, shift: int) -> Column:
+        return F.zip_with(left, F.slice(right, shift + 1, F.size(right) - shift), lambda a, b: F.xxhash64(a, b))
+
+    # Two words make a pair, two pairs and a word make a run.
+    pairs = _with_words(lines, *keep).select(*keep, "words", F.explode(F.array(join("words", "words", 1))).alias("pairs"))
+    runs = F.slice(join(join("pairs", "pairs", 2), "words", 4), 1, F.size("words") - WORDS + 1)
+    return pairs.select(*keep, F.explode(F.array(F.array_distinct(runs))).alias("runs"))
+
+
+def _each_run(lines: DataFrame) -> DataFrame:
+    """``run``, the hashes that ``_with_runs`` gives, one row for each time a run occurs.
+    Whole rows are hashed in compiled code, which the elements of an array are not."""
+    a, b, c, d, e = [F.get("words", F.col("at") + k) for k in range(WORDS)]
+    return (_with_words(lines).select("words", F.explode(F.sequence(F.lit(0), F.size("words") - WORDS)).alias("at"))
+            .select(F.xxhash64(F.xxhash64(F.xxhash64(a, b), F.xxhash64(c, d)), e).alias("run")))
 
 
 def _prefix(size: Column, similarity: float) -> Column:
@@ -48,13 +66,15 @@ def _exact_copies(lines: DataFrame) -> DataFrame:
             .agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
 
 
-def _rarity(runs: DataFrame) -> Column:
-    """How often the runs of each of ``SLOTS`` slots occur, as one array. Twice the root
-    of a count spreads by one at any size, so a run that stands out in its slot shows."""
-    spark = runs.sparkSession
-    slots = (runs.select(F.explode("runs").alias("run")).groupBy((F.col("run").bitwiseAND(SLOTS - 1)).alias("slot")).agg(F.count("*").alias("n"))
+def _rarity(lines: DataFrame) -> Column:
+    """How often the runs of each of ``SLOTS`` slots occur, as one array of levels in the
+    upper 16 bits. Twice the root of a count spreads by one at any size, so a run that
+    stands out in its slot shows."""
+    spark = lines.sparkSession
+    slots = (_each_run(lines).groupBy((F.col("run").bitwiseAND(SLOTS - 1)).alias("slot")).agg(F.count("*").alias("n"))
              .unionByName(spark.range(SLOTS).select(F.col("id").alias("slot"), F.lit(0).cast("long").alias("n")))
-             .groupBy("slot").agg(F.least(F.lit(32767), F.floor(2 * F.sqrt(F.sum("n")))).cast("int").alias("level")))
+             .groupBy("slot").agg(F.least(F.lit(32767), F.floor(2 * F.sqrt(F.sum("n")))).cast("long").alias("level"))
+             .withColumn("level", F.shiftleft("level", 48)))
     return materialize(slots.agg(F.sort_array(F.collect_list(F.struct("slot", "level"))).getField("level").alias("levels"))).scalar()
 
 
@@ -63,9 +83,8 @@ def _repeated(lines: DataFrame, documents: DataFrame, similarity: float) -> Data
     that all differ."""
     runs = _with_runs(lines, "id", "line")
     # A key is a run's rarity, then its hash: all lines agree on the order of keys.
-    keys = F.transform("runs", lambda run: F.shiftleft(F.get("levels", run.bitwiseAND(SLOTS - 1).cast("int")).cast("long"), 48)
-                       .bitwiseOR(F.shiftrightunsigned(run, 16)))
-    prefixes = materialize(runs.select("id", "line", "runs", _rarity(runs).alias("levels"))
+    keys = F.transform("runs", lambda run: F.get("levels", run.bitwiseAND(SLOTS - 1).cast("int")).bitwiseOR(F.shiftrightunsigned(run, 16)))
+    prefixes = materialize(runs.select("id", "line", "runs", _rarity(lines).alias("levels"))
                            .select("id", "line", F.size("runs").alias("size"), F.slice(F.sort_array(keys), 1, _prefix(F.size("runs"), similarity).cast("int")).alias("keys")))
     entries = prefixes.select("id", "line", "size", F.posexplode("keys").alias("place", "key"))
     # Most lines of a large group resemble its earliest one. Only the others meet the whole group.
