@@ -98,6 +98,19 @@ def merge_feed_into_store(spark: SparkSession, store: str, feed_lines: DataFrame
     return _read_store(spark, store).where(F.col("batch") == F.lit(batch)).count()
 
 
+def reconcile_deliveries(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Every announced review file against what landed of it, and landed files that
+    nobody announced. A file's size is that of its lines, each with its newline."""
+    landed = (table(spark, tables_dir, "review_feed").groupBy("file_name")
+              .agg(F.min("landed_at").alias("landed_at"), F.sum(F.octet_length("line") + F.lit(1)).alias("landed_bytes")))
+    sent = table(spark, tables_dir, "feed_deliveries").select("file_name", "delivery_id", "byte_size")
+    status = (F.when(F.col("landed_at").isNull(), "missing").when(F.col("delivery_id").isNull(), "unannounced")
+              .when(F.col("byte_size").isNull(), "unknown").when(F.col("landed_bytes") < F.col("byte_size"), "truncated")
+              .when(F.col("landed_bytes") > F.col("byte_size"), "oversized").otherwise("complete"))
+    return finish(sent.join(landed, "file_name", "full").select(
+        "file_name", "delivery_id", "landed_at", "byte_size", "landed_bytes", status.alias("status")), out)
+
+
 def publish_reviews_partitioned(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Typed reviews with ``country`` and ``review_month``; with ``out``, written
     as Parquet partitioned by both, replacing only the partitions written."""
@@ -178,3 +191,13 @@ FROM allrows GROUP BY ALL"""
 PUBLISH_REVIEWS_PARTITIONED_SQL = (
     "SELECT *, " + _COUNTRY + " AS country, CAST(date_trunc('month', review_date) AS DATE) AS review_month FROM ("
     + parse_reviews_sql("hotel_reviews") + ")")
+
+RECONCILE_DELIVERIES_SQL = """
+WITH landed AS (
+  SELECT file_name, min(landed_at) AS landed_at, CAST(sum(strlen(line) + 1) AS BIGINT) AS landed_bytes
+  FROM review_feed GROUP BY file_name)
+SELECT coalesce(d.file_name, l.file_name) AS file_name, delivery_id, landed_at, byte_size, landed_bytes,
+  CASE WHEN l.file_name IS NULL THEN 'missing' WHEN d.file_name IS NULL THEN 'unannounced'
+       WHEN byte_size IS NULL THEN 'unknown' WHEN landed_bytes < byte_size THEN 'truncated'
+       WHEN landed_bytes > byte_size THEN 'oversized' ELSE 'complete' END AS status
+FROM feed_deliveries d FULL JOIN landed l ON d.file_name = l.file_name"""

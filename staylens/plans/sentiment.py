@@ -238,6 +238,30 @@ def score_texts(texts: DataFrame, weights: DataFrame, label_order: DataFrame,
                        probs.get("Negative", F.lit(0.0)).alias("p_negative"))
 
 
+def classify_counts(lines: DataFrame, weights: DataFrame) -> DataFrame:
+    """``line_no, label, prediction, probability`` for lines with feature ``indices`` and
+    ``values``, by weights per label and ``feature_index``. Ties go to the lower label.
+
+    Every task gets the weights as one value, whose size is labels times features, so
+    each line is scored within its row.
+    """
+    per_label = weights.groupBy("label").agg(
+        F.first("log_prior").alias("log_prior"),
+        F.sort_array(F.collect_list(F.struct("feature_index", "log_likelihood"))).getField("log_likelihood").alias("terms"))
+    model = materialize(per_label.agg(F.collect_list(F.struct("label", "log_prior", "terms")).alias("model"))).scalar()
+
+    def score(label: Column) -> Column:
+        parts = F.zip_with("indices", "values", lambda i, value: value * F.get(label["terms"], i))
+        total = label["log_prior"] + F.aggregate(parts, F.lit(0.0), lambda a, b: a + b)
+        return F.struct(total.alias("score"), (-label["label"]).alias("order"))
+
+    scored = (lines.select("line_no", "label", "indices", "values", model.alias("model"))
+              .select("line_no", "label", F.transform("model", score).alias("scores"))
+              .withColumn("best", F.array_max("scores")))
+    total = F.aggregate("scores", F.lit(0.0), lambda a, s: a + F.exp(s["score"] - F.col("best.score")))
+    return scored.select("line_no", "label", (-F.col("best.order")).alias("prediction"), (1 / total).alias("probability"))
+
+
 def evaluate_sentiment(corpus: DataFrame, smoothing: float = 1.0, train: float = 0.7,
                        seed: int = SPLIT_SEED, vocabulary_from: str = "all",
                        key: str = "line_no") -> DataFrame:

@@ -114,10 +114,27 @@ def predict_sentiment(spark: SparkSession, tables_dir: str, out: str | None = No
     return finish(nb.score_texts(texts, weights, labels, "text_id"), out)
 
 
+def compare_punctuation_handling(spark: SparkSession, tables_dir: str, replacement: str = " ",
+                                 out: str | None = None) -> DataFrame:
+    """How guest texts score with punctuation deleted, as :func:`predict_sentiment` does,
+    and with each mark replaced: 'good,clean' is one unknown word or two known ones."""
+    model = _whole_corpus_pipeline(spark, tables_dir)
+    texts = table(spark, tables_dir, "guest_texts").where(F.col("text").isNotNull()).select("text_id", "text")
+    deleted = nb.score_rows(model, texts, "").select(
+        "text_id", "text", F.col("p_positive").alias("p_positive_deleted"), F.col("sentiment").alias("_deleted"))
+    return finish(nb.score_rows(model, deleted, replacement).select(
+        "text_id", "p_positive_deleted", F.col("p_positive").alias("p_positive_replaced"),
+        (F.col("sentiment") != F.col("_deleted")).alias("changed")), out)
+
+
+def _whole_corpus_pipeline(spark: SparkSession, tables_dir: str):
+    c = _corpus(spark, tables_dir)
+    return nb.fit_classifier(c, nb.corpus_vocabulary(c), nb.label_index(c))
+
+
 def _scored_review_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Review texts scored by the whole-corpus model in one scan of the reviews."""
-    c = _corpus(spark, tables_dir)
-    model = nb.fit_classifier(c, nb.corpus_vocabulary(c), nb.label_index(c))
+    model = _whole_corpus_pipeline(spark, tables_dir)
     return nb.score_rows(model, nb.build_sentiment_corpus(reviews(spark, tables_dir), keep=["hotel_name"]), "")
 
 
@@ -208,6 +225,19 @@ def train_from_libsvm(spark: SparkSession, tables_dir: str, smoothing: float = 1
     return spark.read.parquet(model_dir)
 
 
+def classify_libsvm_lines(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
+                          out: str | None = None) -> DataFrame:
+    """Predicted label of every valid LIBSVM line by a model that :func:`train_from_libsvm`
+    saved, and its probability. Without ``model_dir`` a model is trained and saved first."""
+    if model_dir is None:
+        model_dir = _work_dir(spark, "libsvm-model")
+        train_from_libsvm(spark, tables_dir, model_dir=model_dir)
+    weights = spark.read.parquet(model_dir)
+    lines = libsvm_src.parse_libsvm_lines(table(spark, tables_dir, "libsvm_lines"),
+                                          weights.agg(F.max("feature_index")).first()[0] + 1)
+    return finish(nb.classify_counts(lines.where(F.col("reason").isNull()), weights), out)
+
+
 def export_libsvm_features(spark: SparkSession, tables_dir: str, out: str | None = None,
                            index_map: str | None = None) -> DataFrame:
     """Corpus term counts as LIBSVM lines with 1-based indices, ascending. The lines go

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["hotel_reviews", "review_feed", "guest_texts", "labelled_texts", "libsvm_lines"]
+TABLES = ["hotel_reviews", "review_feed", "guest_texts", "labelled_texts", "libsvm_lines", "feed_deliveries"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
