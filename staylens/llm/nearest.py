@@ -4,11 +4,14 @@ Each vector is hashed in a few tables by rounded random projections. A query
 visits, in every table, the buckets next to its own in the order in which they
 are likeliest to hold its neighbours; what they hold is merged and ranked by the
 exact inner product. Largest inner product becomes smallest distance by adding
-one coordinate that brings all vectors to the same length.
+one coordinate that brings all vectors to the same length. Vectors of similar
+length are hashed together, so that a few long ones do not squeeze the rest into
+a few buckets.
 
 Vectors are dealt to shards by a hash of their id, so one crowded bucket is
 spread over all shards. Each shard returns its best ``k`` for each query, and
-the best of these are the answer.
+the best of these are the answer. A shard whose buckets hold fewer than ``k``
+is searched whole for that query, so no answer is shorter than it has to be.
 """
 
 from __future__ import annotations
@@ -23,6 +26,8 @@ from pyspark.sql import functions as F
 # Vectors in a shard and queries in a block: bounds on what one task holds.
 SHARD_ROWS = 16_384
 BLOCK_QUERIES = 4_096
+# Up to so many vectors of similar length are all ranked, which costs less than hashing them.
+SMALL_PART = 256
 
 
 class Hashing:
@@ -56,6 +61,22 @@ class Hashing:
         return (cells[:, None, :] + self.moves[order]) @ self.weights
 
 
+def lengths(vectors: np.ndarray) -> np.ndarray:
+    """Length of each non-zero vector, also where the squares leave the range of numbers."""
+    largest = np.abs(vectors).max(axis=1)
+    return largest * np.linalg.norm(vectors / largest[:, None], axis=1)
+
+
+def parts_by_length(sizes: np.ndarray) -> list[slice]:
+    """Cut descending lengths into parts whose shortest is over half of their longest."""
+    parts, start = [], 0
+    while start < len(sizes):
+        stop = max(start + 1, int(np.searchsorted(-sizes, -sizes[start] / 2, "left")))
+        parts.append(slice(start, stop))
+        start = stop
+    return parts
+
+
 def lifted(vectors: np.ndarray, longest: float) -> np.ndarray:
     """Scale by the longest length and add the coordinate that makes all lengths 1."""
     scaled = vectors / longest
@@ -63,25 +84,34 @@ def lifted(vectors: np.ndarray, longest: float) -> np.ndarray:
     return np.column_stack([scaled, rest])
 
 
-def search_shard(ids, vectors, query_ids, queries, longest, hashing, probes, k):
+def search_shard(ids, vectors, query_ids, queries, hashing, probes, k):
     """Best ``k`` of one shard for each query, as arrays of query id, vector id and score."""
-    points = lifted(vectors, longest)
-    lengths = np.linalg.norm(queries, axis=1, keepdims=True)
-    targets = np.column_stack([queries / lengths, np.zeros(len(queries))])
-    index = []
-    for table in range(len(hashing.directions)):
-        keys, codes = np.unique(hashing.buckets(table, points), return_inverse=True)
-        wanted = hashing.probes(table, targets, probes)
-        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-        index.append((codes, len(keys), at, keys[at] == wanted))
+    sizes = lengths(vectors)
+    order = np.argsort(-sizes, kind="stable")
+    ids, vectors, sizes = ids[order], vectors[order], sizes[order]
+    targets = np.column_stack([queries / lengths(queries)[:, None], np.zeros(len(queries))])
+    wanted = [hashing.probes(table, targets, probes) for table in range(len(hashing.directions))]
+    always, index = np.zeros(len(ids), bool), []
+    for part in parts_by_length(sizes):
+        if part.stop - part.start <= SMALL_PART:
+            always[part] = True
+            continue
+        points = lifted(vectors[part], sizes[part.start])
+        for table, buckets in enumerate(wanted):
+            keys, codes = np.unique(hashing.buckets(table, points), return_inverse=True)
+            at = np.minimum(np.searchsorted(keys, buckets), len(keys) - 1)
+            index.append((part, codes, len(keys), at, keys[at] == buckets))
     found = []
     for q, query in enumerate(queries):
-        seen = np.zeros(len(ids), bool)
-        for codes, n, at, there in index:
+        seen = always.copy()
+        for part, codes, n, at, there in index:
             visited = np.zeros(n, bool)
             visited[at[q][there[q]]] = True
-            seen |= visited[codes]
-        near = np.flatnonzero(seen & (ids != query_ids[q]))
+            seen[part] |= visited[codes]
+        others = ids != query_ids[q]
+        near = np.flatnonzero(seen & others)
+        if len(near) < k:
+            near = np.flatnonzero(others)
         scores = vectors[near] @ query
         if len(near) > k:
             # Slightly below the k-th score, so that equal vectors are all ranked by id.
@@ -104,6 +134,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, id_column: str = "v
     """For each row for which ``is_query`` holds, the ``k`` other rows with the
     largest inner product among those that the hash tables propose: ``query_id``,
     ``rank`` from 1, the neighbour's id and ``score``. Equal scores go by smaller id.
+    A query has fewer than ``k`` rows only where there are fewer other vectors.
 
     Vectors that are null, zero, of another length than most, or that hold null or
     non-finite components take no part, nor do rows without an id. Rows that repeat
@@ -113,12 +144,11 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, id_column: str = "v
     usable = (vectors.select(F.col(id_column).cast("long").alias("id"), value.alias("vector"), is_query.alias("query"))
               .where("id is not null and vector is not null and size(vector) > 0")
               .where("forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))")
-              .where("exists(vector, x -> x != 0)")
-              .withColumn("length", F.expr("sqrt(aggregate(vector, 0D, (s, x) -> s + x * x))")))
+              .where("exists(vector, x -> x != 0)"))
     sizes = (usable.groupBy(F.size("vector").alias("size"))
-             .agg(F.count("*").alias("n"), F.sum(F.col("query").cast("long")).alias("queries"), F.max("length").alias("longest"))
+             .agg(F.count("*").alias("n"), F.sum(F.col("query").cast("long")).alias("queries"))
              .orderBy(F.desc("n"), "size").limit(1).collect())
-    size, n, n_queries, longest = sizes[0] if sizes else (1, 0, 0, 1.0)
+    size, n, n_queries = sizes[0] if sizes else (1, 0, 0)
     shards, blocks = -(-max(n, 1) // SHARD_ROWS), -(-max(n_queries or 0, 1) // BLOCK_QUERIES)
     hashing = Hashing(size, tables, functions, width)
 
@@ -138,7 +168,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, id_column: str = "v
         if not len(first) or not len(first_asking):
             return pa.table({"query_id": pa.array([], pa.int64()), "id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
         parts = [search_shard(ids[~asks][first], points[~asks][first], ids[asks][chosen], points[asks][chosen],
-                              longest, hashing, probes, k)
+                              hashing, probes, k)
                  for chosen in np.array_split(first_asking, -(-len(first_asking) // 256))]
         query_id, neighbour, score = [np.concatenate(column) for column in zip(*parts)]
         return pa.table({"query_id": query_id, "id": neighbour, "score": score})

@@ -59,3 +59,18 @@ def test_search_recall_and_odd_vectors(spark):
     assert np.allclose(got["score"], [scores[q, v] for q, v in zip(got["query_id"], got["vec_id"])])
     assert nearest.nearest_neighbours(table.where("vec_id < 1"), F.lit(True)).count() == 0
     assert nearest.nearest_neighbours(table.where("false"), F.lit(True)).count() == 0
+
+
+def test_search_ignores_one_long_vector_and_fills_every_list(spark):
+    rng = np.random.default_rng(6)
+    points = rng.standard_normal((3_000, 16))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    points[1] *= 1_000
+    table = spark.createDataFrame([(i, [float(x) for x in p]) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    got = nearest.nearest_neighbours(table, F.col("vec_id") % 50 == 0).toPandas().groupby("query_id")["vec_id"].apply(set)
+    scores = points @ points.T
+    np.fill_diagonal(scores, -np.inf)
+    assert all(len(got[q]) == 20 for q in range(0, 3_000, 50))
+    assert np.mean([len(got[q] & set(np.argsort(-scores[q])[:20])) / 20 for q in range(0, 3_000, 50)]) >= 0.9
+    few = nearest.nearest_neighbours(table.where("vec_id < 15"), F.lit(True)).groupBy("query_id").count().collect()
+    assert [r["count"] for r in few] == [14] * 15
