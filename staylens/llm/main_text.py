@@ -2,10 +2,11 @@
 
 Every paragraph earns points for its length and its commas, less the share of its
 text that is links, and passes them on to its ancestors: all to the nearest
-container, half to the next, then less. The container with the most points is the
-article; siblings that score well are kept with it. Menus, page headers and
-footers, sidebars, forms, notices, adverts and reader comments are left out
-wherever they stand.
+container, half to the next, then less. The container with the most points shows
+where the article is. If it stands in an article or main element, that whole element
+is the article, whatever its parts score; siblings that score well are kept with it.
+Menus, page headers and footers, sidebars, forms, notices, adverts and reader
+comments are left out wherever they stand.
 """
 
 from __future__ import annotations
@@ -80,7 +81,7 @@ class Page(HTMLParser):
                 self.at = holder.parent
         known = dict(attrs)
         marks = f"{known.get('class') or ''} {known.get('id') or ''}"
-        in_article = any(x.tag == "article" for x in self.at.ancestors())
+        in_article = any(x.tag in ("article", "main") for x in self.at.ancestors())
         dropped = (self.at.dropped or tag in DROPPED or tag == "header" and not in_article
                    or tag not in ("html", "body", "article", "main")
                    and (bool(FURNITURE.search(marks)) or (known.get("role") or "").lower() in ROLES or "hidden" in known))
@@ -103,6 +104,15 @@ class Page(HTMLParser):
         self.linked += len(data) if self.links else 0
 
 
+def whole_article(element: Element) -> Element:
+    """The outermost article element around ``element``, else the main element, else itself."""
+    for tag in ("article", "main"):
+        around = [x for x in element.ancestors() if x.tag == tag]
+        if around:
+            return around[-1]
+    return element
+
+
 def main_text(html: str | None) -> str:
     """The article of one page: blocks in page order joined by a space, white space
     inside a block turned into one space. Empty when there is none."""
@@ -124,9 +134,11 @@ def main_text(html: str | None) -> str:
                 element.score += HEAD_START.get(element.tag, 0)
             element.score += points / (1, 2)[level] if level < 2 else points / (3 * level)
     best = max(started, key=lambda element: element.score)
+    enough = max(10.0, best.score * 0.2)
+    best = whole_article(best)
     kept = {best}
     for element in started:
-        if element is not best and element.parent is best.parent and element.score >= max(10.0, best.score * 0.2):
+        if element is not best and element.parent is best.parent and element.score >= enough:
             kept.add(element)
     out = []
     for holder, text, linked in page.blocks:

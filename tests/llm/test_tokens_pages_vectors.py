@@ -31,6 +31,16 @@ def test_main_text_leaves_out_page_furniture(spark):
     assert got == {1: "Head & line First, long paragraph, with bold text. Second one goes on, and on.", 2: "", 3: "", 4: "plain <words", 5: "cut"}
 
 
+def test_main_text_keeps_the_whole_article_at_any_length():
+    line = "Some words, " * 3 + "and more of them " * 10
+    for tag in ("article", "main"):
+        for n in (1, 8, 40):
+            text = [" ".join(line.split())] * n
+            page = (f"<body><nav>Menu</nav><{tag}><header><h1>Head</h1></header><div>{''.join(f'<p>{x}</p>' for x in text)}<div class=share>Share</div></div>"
+                    f"<section><p>Short end.</p></section></{tag}><div><p>Other page.</p></div></body>")
+            assert main_text.main_text(page) == " ".join(["Head", *text, "Short end."])
+
+
 def test_audit_finds_exactly_the_damage(spark):
     pages = spark.range(500).select(F.col("id").alias("page_id"), F.concat(F.lit("http://x/"), "id").alias("url"), F.repeat(F.lit("text "), (F.col("id") % 400).cast("int")).alias("html"))
     archive = warc.lay_out_archive(pages.unionByName(pages.where("page_id < 3")), files=3).cache()
