@@ -20,9 +20,14 @@ from staylens.plans.tables import table
 from staylens.session import checkpoint_dir, materialize
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose id is listed; rows without an id stay."""
-    return docs.join(broadcast_if_small(materialize(ids.distinct())), "doc_id", "left_anti").select(docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a stored number of its own for each row, as ids can repeat or be missing."""
+    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
+
+
+def _without(numbered: DataFrame, rows: DataFrame) -> DataFrame:
+    """``numbered`` without the rows whose number is listed, and without the numbers."""
+    return numbered.join(broadcast_if_small(materialize(rows.distinct())), "_row", "left_anti").drop("_row")
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,13 +45,19 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates."""
-    return _without(docs, near_duplicates.near_duplicates(docs).where("not kept").select("doc_id"))
+    """Keeps one row of each group of near duplicates: the one with the smallest id, or
+    any if none has an id."""
+    rows = _numbered(docs)
+    groups = near_duplicates.near_duplicates(rows, "_row").select("_row", "component_id")
+    placed = materialize(rows.select("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row").alias("place")).join(groups, "_row"))
+    first = materialize(placed.groupBy("component_id").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1"))
+    return _without(rows, placed.join(broadcast_if_small(first), "component_id").where(F.col("_row") != F.col("first._row")).select("_row"))
 
 
 def drop_leaked_tests(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold a benchmark item."""
-    return _without(docs, decontaminate.find_contained_items(docs, table(spark, sf_dir, "benchmark")).select("doc_id"))
+    rows = _numbered(docs)
+    return _without(rows, decontaminate.find_contained_items(rows, table(spark, sf_dir, "benchmark"), "_row").select("_row"))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
