@@ -156,13 +156,16 @@ def fit(texts: list[str], languages: list[str], passes: int = 4, rate: float = 0
 
 
 def train_language_model(documents: DataFrame, text_column: str = "text", language_column: str = "lang",
-                         max_examples: int = 800, max_words: int = 2_000) -> LanguageModel:
-    """Fit on at most ``max_examples`` texts of at most ``max_words`` words that have
-    a language, chosen by a hash of the text. Only text and language are used."""
-    chosen = (documents.select(F.col(text_column).cast("string").alias("text"), F.col(language_column).cast("string").alias("lang"))
-              .where("text is not null and lang is not null")
-              .where(F.length("text") - F.length(F.translate("text", " \n", "")) < max_words)
-              .orderBy(F.xxhash64("text"), "text", "lang").limit(max_examples).toArrow())
+                         per_language: int = 200, max_characters: int = 12_000) -> LanguageModel:
+    """Fit on about ``per_language`` different texts of each language, or all where there
+    are fewer, chosen by a hash of the text. Of a long text the first ``max_characters``
+    are used. Only text and language are used."""
+    texts = (documents.select(F.substring(F.col(text_column).cast("string"), 1, max_characters).alias("text"), F.col(language_column).cast("string").alias("lang"))
+             .where("text is not null and lang is not null").withColumn("hash", F.xxhash64("text")))
+    counts = texts.select("lang", "hash").distinct().groupBy("lang").agg(F.count("*").alias("n"))
+    # The upper 53 bits of a hash are spread evenly over 0 .. 2**53.
+    chosen = (texts.join(F.broadcast(counts), "lang").where(F.shiftrightunsigned("hash", 11).cast("double") * F.col("n") < F.lit(float(per_language << 53)))
+              .select("text", "lang").distinct().toArrow().sort_by([("lang", "ascending"), ("text", "ascending")]))
     return fit(chosen["text"].to_pylist(), chosen["lang"].to_pylist())
 
 

@@ -119,3 +119,13 @@ def test_languages_and_switches(spark):
     assert all(got[k][0] == ("a" if k % 2 else "b") for k in range(90, 120))
     assert [got[k] for k in (500, 501, 502)] == [("und", 0.0)] * 3
     assert got[503][0] == "a" and abs(got[503][1] - 0.75) < 0.1
+
+
+def test_rare_languages_are_learned_beside_many_copies(spark, monkeypatch):
+    monkeypatch.setattr(languages, "fit", lambda texts, names: collections.Counter(names))
+    common = spark.range(20_000).selectExpr("concat('text ', id) text", "'common' lang")
+    copies = spark.range(20_000).selectExpr("'the same text' text", "'copied' lang")
+    rare = spark.createDataFrame([("one", "rare"), ("two", "rare"), ("long " * 5_000, "long")], "text string, lang string")
+    sample = languages.train_language_model(common.unionByName(copies).unionByName(rare))
+    assert 100 < sample.pop("common") < 300
+    assert sample == {"copied": 1, "rare": 2, "long": 1}
