@@ -5,8 +5,10 @@ windows of about twice that size, which keeps a short item's share of a window
 large however long the document is. Windows and items are sketched by the minima
 of 64 hash functions over their five-word shingles; a window that shares any
 minimum with an item makes the document a candidate. An item that is four fifths
-contained shares none with a chance of about one in a million. Candidates are then
-checked exactly: the share of the item's shingles that the whole document holds.
+contained shares none with a chance of about one in a million. Items of up to eight
+shingles are too small for that and are looked up by the shingles themselves: as many
+of each as leave too few to be contained without them. Candidates are then checked
+exactly: the share of the item's shingles that the whole document holds.
 """
 
 from __future__ import annotations
@@ -31,15 +33,21 @@ _NONE = np.uint64(2**64 - 1)
 
 
 class Items:
-    """Shingle sets and sketches of a block of test items, grouped by size."""
+    """Shingle sets of a block of test items, with sketches grouped by size and, for
+    small items, shingles to look up."""
 
-    def __init__(self, ids: list, texts: pa.Array):
+    def __init__(self, ids: list, texts: pa.Array, share: float):
         runs, at = shingles(*text_buffers(texts))
         self.ids = ids
         self.sets = [np.unique(runs[a:b]) for a, b in zip(at[:-1], at[1:])]
         levels = np.array([max(0, int(np.ceil(np.log2(max(1, len(s)) / SMALLEST)))) for s in self.sets], int)
+        small = [(run, i) for i, s in enumerate(self.sets) if len(s) <= SMALLEST
+                 for run in s[:len(s) - int(np.ceil(share * len(s) - 1e-9)) + 1]]
+        self.runs = np.array([run for run, _ in small], np.uint64)
+        order = np.argsort(self.runs, kind="stable")
+        self.runs, self.holders = self.runs[order], np.array([i for _, i in small], int)[order]
         self.sizes = {}
-        for level in sorted({int(x) for x, s in zip(levels, self.sets) if len(s)}):
+        for level in sorted({int(x) for x, s in zip(levels, self.sets) if len(s) > SMALLEST}):
             members = np.array([i for i, s in enumerate(self.sets) if levels[i] == level and len(s)])
             tables = []
             for factor in _FACTORS:
@@ -51,7 +59,15 @@ class Items:
             self.sizes[level] = tables
 
     def candidates(self, runs: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Windows that share a minimum with an item: first and last shingle, item."""
+        """Windows that share a minimum with an item, and single shingles of small items:
+        first and last shingle, item."""
+        if len(self.runs):
+            low, high = np.searchsorted(self.runs, runs, "left"), np.searchsorted(self.runs, runs, "right")
+            for at in np.flatnonzero(high > low):
+                for item in self.holders[low[at]:high[at]]:
+                    yield int(at), int(at), int(item)
+        if not self.sizes:
+            return
         blocks = -(-len(runs) // SMALLEST)
         for k, factor in enumerate(_FACTORS):
             padded = np.full(blocks * SMALLEST, _NONE)
@@ -90,10 +106,10 @@ def find_contained_items(documents: DataFrame, items: DataFrame, id_column: str
     found = None
     for turn in range(max(1, turns)):
         block = tests.where(F.pmod(F.xxhash64("item", "text"), F.lit(max(1, turns))) == turn).toArrow().sort_by("item")
-        sketched = Items(block["item"].to_pylist(), block["text"].combine_chunks())
+        sketched = Items(block["item"].to_pylist(), block["text"].combine_chunks(), share)
 
         def search(batches: Iterator[pa.RecordBatch], sketched: Items = sketched) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches) if sketched.sizes else ():
+            for batch in slices(batches) if sketched.sizes or len(sketched.runs) else ():
                 runs, at = shingles(*text_buffers(batch.column(1)))
                 pairs = set()
                 for first, last, item in sketched.candidates(runs):

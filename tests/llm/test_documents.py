@@ -8,11 +8,13 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from staylens.llm import decontaminate, lines, near_duplicates, passages, quality
 from staylens.llm import language as languages
+from staylens.llm.textbytes import shingles, text_buffers
 
 
 def words(n, seed):
@@ -87,6 +89,14 @@ def test_contained_items_are_found_in_long_texts(spark):
     assert {(r.doc_id, r.item_id, round(r.containment, 3)) for r in found} == {(1, 1, 1.0), (5, 1, round(34 / 36, 3))}
 
 
+def test_the_smallest_items_are_always_found():
+    long = [f"{word}{k}" for k, word in enumerate(words(8_000, 9))]
+    texts = [" ".join(long[k:k + n]) for n in (5, 6, 9, 12) for k in range(0, 7_900, 4)]
+    items = decontaminate.Items(list(range(len(texts))), pa.array(texts), 0.8)
+    runs, _ = shingles(*text_buffers(pa.array([" ".join(long)])))
+    assert {item for _, _, item in items.candidates(runs)} == set(range(len(texts)))
+
+
 def test_empty_tables_give_no_rows(documents, spark):
     none = documents.where("false")
     items = spark.createDataFrame([(1, "a b c d e f")], "item_id long, text string")
