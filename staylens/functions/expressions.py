@@ -6,7 +6,7 @@ inside whole-stage code generation and never calls back into Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 # The five fields that together identify one hotel listing. A hotel shown with
@@ -59,8 +59,18 @@ def exact_mean(c: str | Column) -> Column:
 
 
 def exact_sum(c: str | Column) -> Column:
-    """Order-independent sum, kept as a decimal so partial sums can be re-added."""
-    return F.sum(col_(c).try_cast("decimal(22,6)"))
+    """Order-independent sum, kept as a decimal so partial sums can be re-added. As with
+    :func:`exact_mean`, a value that does not fit makes the sum null."""
+    value = col_(c).try_cast("decimal(22,6)")
+    return F.when(F.count(value) == F.count(col_(c)), F.sum(value))
+
+
+def mean_of_sums(total: str, count: str, over: WindowSpec | None = None) -> Column:
+    """The exact mean behind partial results of :func:`exact_sum` and their counts, as an
+    aggregate or over a window. Null if any of the sums is."""
+    parts = [F.count(total), F.count(F.lit(1)), F.sum(total), F.sum(count)]
+    known, all_, value, n = [part.over(over) for part in parts] if over is not None else parts
+    return F.when(known == all_, F.try_divide(value.cast("decimal(32,6)"), n.cast("decimal(19,0)")).cast("double"))
 
 
 def same_text_any_case(c: str | Column, value: str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.expressions import (
-    country_of, exact_mean, exact_sum, same_text_any_case, trimmed_nationality,
+    country_of, exact_mean, exact_sum, mean_of_sums, same_text_any_case, trimmed_nationality,
 )
 
 
@@ -115,7 +115,7 @@ def score_moving_average(reviews: DataFrame, days: int = 30) -> DataFrame:
     return daily.select(
         "hotel_name", "review_date",
         F.sum("_n").over(w).alias("n_window"),
-        F.try_divide(F.sum("_s").over(w).cast("double"), F.sum("_n").over(w)).alias("avg_window"))
+        mean_of_sums("_s", "_n", w).alias("avg_window"))
 
 
 def _nationality_rows(reviews: DataFrame) -> DataFrame:
@@ -134,7 +134,7 @@ def nationality_score_gap(reviews: DataFrame, min_reviews: int = 20) -> DataFram
     per = (_nationality_rows(reviews).groupBy("hotel_name", "nationality")
            .agg(F.count(F.lit(1)).alias("n_reviews"), exact_sum("reviewer_score").alias("_s")))
     hotel = Window.partitionBy("hotel_name")
-    hotel_avg = F.try_divide(F.sum("_s").over(hotel).cast("double"), F.sum("n_reviews").over(hotel))
+    hotel_avg = mean_of_sums("_s", "n_reviews", hotel)
     avg = F.try_divide(F.col("_s").cast("double"), F.col("n_reviews"))
     return (per.withColumn("_hotel_avg", hotel_avg)
             .where(F.col("n_reviews") >= F.lit(int(min_reviews)))

@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from staylens.operators import quality
+from staylens.operators import quality, refresh
 from staylens.plans.review_reports import _COUNTRY
-from staylens.plans.tables import finish, raw_reviews, table
+from staylens.plans.tables import finish, raw_reviews, table, table_path
 from staylens.sources import feed as feed_src
-from staylens.sources.reviews import parse_reviews_sql
+from staylens.sources.reviews import parse_reviews_sql, read_raw_reviews
 from staylens.sources.schema import CSV_HEADER as _HEADER
 from staylens.sources.schema import RAW_COLUMNS, RAW_SCHEMA
-from staylens.session import path_exists
+from staylens.session import materialize, path_exists
 
 
 def load_review_csv(spark: SparkSession, tables_dir: str, quarantine: str | None = None,
@@ -70,8 +70,6 @@ def merge_review_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _read_store(spark: SparkSession, store: str) -> DataFrame:
     """The stored reviews with ``batch`` as text, whatever the partition names look like."""
-    if "batch" not in spark.read.parquet(store).columns:
-        raise ValueError(f"{store} has no batch partitions; rewrite it partitioned by batch before merging")
     return spark.read.schema(StructType([*RAW_SCHEMA.fields, StructField("batch", StringType())])).parquet(store)
 
 
@@ -83,10 +81,15 @@ def merge_feed_into_store(spark: SparkSession, store: str, feed_lines: DataFrame
     writes the same rows again instead of adding them twice. Returns the
     number of rows appended.
 
-    A store without ``batch`` partitions is refused, because Spark would no longer
-    read its rows beside partitioned ones; write it once with a ``batch`` first.
+    A plain table without partitions, such as the review file as it was scraped, gets the
+    missing reviews as further files instead, without their landing time. A rerun finds
+    those that are there already and adds the rest.
     """
     new = feed_src.raw_fields(feed_src.classify_lines(feed_lines), ["landed_at"])
+    if path_exists(spark, store) and "batch" not in spark.read.parquet(store).columns:
+        missing = materialize(quality.new_feed_reviews(read_raw_reviews(spark, store), new).select(*RAW_COLUMNS))
+        missing.write.mode("append").parquet(store)
+        return missing.count()
     if path_exists(spark, store):
         stored = _read_store(spark, store)
         existing = stored.where(F.col("batch") != F.lit(batch)).select(*RAW_COLUMNS)
@@ -98,6 +101,27 @@ def merge_feed_into_store(spark: SparkSession, store: str, feed_lines: DataFrame
     return _read_store(spark, store).where(F.col("batch") == F.lit(batch)).count()
 
 
+def refresh_monthly_scores(spark: SparkSession, tables_dir: str, store: str | None = None, report: str | None = None) -> DataFrame:
+    """Hotel months with newly landed reviews: how many reviews and what mean score each had
+    before and has now.
+
+    ``store`` is the folder of stored reviews, by default ``hotel_reviews``, which is then
+    only read. A given ``store`` gets the new reviews, and the monthly ``report`` gets the
+    changed months, or all months if it is not there yet. The report comes first: a run
+    that stops before all reviews are stored finds the rest new again next time.
+    """
+    stored = read_raw_reviews(spark, store or table_path(tables_dir, "hotel_reviews"))
+    changes = materialize(refresh.changed_months(stored, _feed_reviews(spark, tables_dir)))
+    if report is not None:
+        if not path_exists(spark, report):
+            refresh.store_months(refresh.all_months(stored), report, 0)
+        now = changes.select(*refresh.MONTH, F.col("n_after").alias("n_reviews"), F.col("avg_after").alias("avg_score"))
+        refresh.store_months(now, report, refresh.next_version(spark, report))
+    if store is not None:
+        merge_feed_into_store(spark, store, table(spark, tables_dir, "review_feed"), "feed")
+    return changes
+
+
 def reconcile_deliveries(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Every announced review file against what landed of it, and landed files that
     nobody announced. A file's size is that of its lines, each with its newline."""
@@ -188,6 +212,18 @@ MERGE_REVIEW_FEED_SQL = "WITH" + _LINES + f"""
 SELECT {_RAW17}, CASE WHEN bool_or(stored) THEN NULL ELSE min(landed_at) END AS landed_at
 FROM allrows GROUP BY ALL"""
 
+REFRESH_MONTHLY_SCORES_SQL = MERGE_REVIEW_FEED_SQL.replace("WITH", "WITH merged AS (WITH", 1) + f""")
+, typed AS (
+  SELECT hotel_name, landed_at IS NOT NULL AS is_new,
+    CASE WHEN regexp_full_match(reviewer_score, {_NUM}) THEN TRY_CAST(reviewer_score AS DECIMAL(18,6)) END AS score,
+    CASE WHEN regexp_full_match(review_date, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') THEN CAST(date_trunc('month', try_strptime(review_date, '%m/%d/%Y')) AS DATE) END AS review_month
+  FROM merged)
+SELECT hotel_name, review_month, count(*) FILTER (WHERE NOT is_new) AS n_before,
+  CAST(sum(score) FILTER (WHERE NOT is_new) AS DOUBLE) / count(*) FILTER (WHERE NOT is_new) AS avg_before,
+  count(*) AS n_after, CAST(sum(score) AS DOUBLE) / count(*) AS avg_after
+FROM typed WHERE score IS NOT NULL AND review_month IS NOT NULL
+GROUP BY hotel_name, review_month HAVING bool_or(is_new)"""
+
 PUBLISH_REVIEWS_PARTITIONED_SQL = (
     "SELECT *, " + _COUNTRY + " AS country, CAST(date_trunc('month', review_date) AS DATE) AS review_month FROM ("
     + parse_reviews_sql("hotel_reviews") + ")")

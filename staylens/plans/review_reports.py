@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.functions.text import STOP_WORDS
-from staylens.operators import geo, hotels, scores, tags, text
+from staylens.operators import adjusted, geo, hotels, scores, similar, tags, text
 from staylens.plans.tables import finish, raw_reviews, reviews
 from staylens.sources.reviews import PARSE_REVIEWS_SQL
 
@@ -568,3 +568,31 @@ SELECT t.nationality, t.tag, count(*) AS n_reviews, count(*) / any_value(n_nat)
   (count(*) / any_value(n_nat)) / (any_value(n_tag) / (SELECT count(*) FROM n)) AS lift
 FROM t JOIN nat USING (nationality) JOIN tag_all USING (tag)
 GROUP BY 1, 2 HAVING any_value(n_nat) >= 100"""
+
+
+# ---------------------------------------------------------------- hotels compared
+
+def adjusted_hotel_scores(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Mean score of every hotel, corrected for how harshly its reviewers' nationalities score."""
+    return finish(adjusted.adjusted_hotel_scores(reviews(spark, tables_dir)), out)
+
+
+def similar_hotels(spark: SparkSession, tables_dir: str, k: int = 10, out: str | None = None) -> DataFrame:
+    """For each hotel the ``k`` others whose guests praise and criticise the most similar things."""
+    return finish(similar.similar_hotels(reviews(spark, tables_dir), k), out)
+
+
+SIMILAR_HOTELS_SQL = _R + f"""
+, words AS (
+  SELECT hotel_name, 'negative' AS side, unnest(string_split(lower(coalesce(negative_review, '')), ' ')) AS word FROM r
+  UNION ALL SELECT hotel_name, 'positive', unnest(string_split(lower(coalesce(positive_review, '')), ' ')) FROM r)
+, terms AS (SELECT hotel_name, side, word, count(*) AS n FROM words WHERE NOT list_contains({_STOP}, word) GROUP BY ALL)
+, spread AS (SELECT side, word, ln((SELECT count(DISTINCT hotel_name) FROM r) / count(*)) AS weight FROM terms GROUP BY side, word)
+, weighted AS (SELECT hotel_name, side, word, n * weight AS weight FROM terms JOIN spread USING (side, word) WHERE weight > 0)
+, length AS (SELECT hotel_name, sqrt(sum(weight * weight)) AS length FROM weighted GROUP BY hotel_name)
+, pairs AS (
+  SELECT a.hotel_name, b.hotel_name AS similar_hotel, sum(a.weight * b.weight) AS product
+  FROM weighted a JOIN weighted b ON a.side = b.side AND a.word = b.word AND a.hotel_name <> b.hotel_name GROUP BY ALL)
+SELECT p.hotel_name, similar_hotel, product / a.length / b.length AS similarity
+FROM pairs p JOIN length a ON a.hotel_name = p.hotel_name JOIN length b ON b.hotel_name = similar_hotel
+QUALIFY row_number() OVER (PARTITION BY p.hotel_name ORDER BY similarity DESC, similar_hotel) <= 10"""

@@ -45,6 +45,8 @@ SAMPLE_SEED = 0
 SPLIT_SEED = 2023
 # Characters deleted from free text before scoring: , ; . : ( ) [ ] ! ?
 PUNCTUATION = r"[,;.:()\[\]!?]"
+# What a text gets from a model that has learned from no labelled row.
+NO_SENTIMENT = ["cast(null as string) sentiment", "cast(null as double) p_positive", "cast(null as double) p_negative"]
 
 
 # ---------------------------------------------------------------- corpus
@@ -187,7 +189,7 @@ def term_weights(corpus: DataFrame, vocabulary: DataFrame, smoothing: float = 1.
     # The label names are at most a handful of values; each vocabulary row is
     # paired with every one of them by exploding a literal array.
     names = [r["label_string"] for r in labels.select("label_string").collect()]
-    grid = vocabulary.select("term", F.explode(F.array(*[F.lit(n) for n in names])).alias("label_string"))
+    grid = vocabulary.select("term", F.explode(F.array(*[F.lit(n) for n in names]).cast("array<string>")).alias("label_string"))
     full = (grid.join(label_terms(corpus, vocabulary), ["label_string", "term"], "left")
             .select("label_string", "term", F.coalesce("tf", F.lit(0)).alias("tf")))
     totals = full.groupBy("label_string").agg(F.sum("tf").alias("tf_c"))
@@ -207,11 +209,14 @@ def score_texts(texts: DataFrame, weights: DataFrame, label_order: DataFrame,
     Tokens of each text are joined to the per-term weights (one row per term,
     one column per label) and summed per text; ``explode_outer`` keeps texts
     without tokens, which then get the priors. Ties go to the label with the
-    lower number in ``label_order``.
+    lower number in ``label_order``. Without any label there is no sentiment: all
+    three are null.
     """
     order = [(r["label_string"], r["label"]) for r in
              label_order.select("label_string", "label").collect()]
     names = [n for n, _ in sorted(order, key=lambda x: x[1])]
+    if not names:
+        return texts.selectExpr(f"`{key}`", *NO_SENTIMENT)
     priors = {r["label_string"]: r["log_prior"] for r in
               weights.select("label_string", "log_prior").distinct().collect()}
     # One row per vocabulary term: broadcast when measured small, so the
@@ -267,7 +272,7 @@ def evaluate_sentiment(corpus: DataFrame, smoothing: float = 1.0, train: float =
                        key: str = "line_no") -> DataFrame:
     """Held-out accuracy: ``n_test, n_correct, accuracy``. The vocabulary is
     fitted on all rows (default) or, with ``vocabulary_from="train"``, on the
-    training rows only."""
+    training rows only. Without test rows the accuracy is null."""
     split = split_train_test(corpus, train, seed, key)
     train_rows = split.where(F.col("split") == "train")
     test_rows = split.where(F.col("split") == "test")
@@ -291,7 +296,7 @@ def cross_validate_smoothing(corpus: DataFrame, grid: tuple[float, ...], folds:
     weights of every smoothing value then scores all held-out documents for
     the whole grid at once. The vocabulary is fitted on all rows, as a
     pipeline fitted before cross-validation would. Ties go to the lower label
-    number.
+    number. Without any row the accuracies are null.
     """
     c = corpus.withColumn(
         "fold", F.pmod(F.xxhash64(F.lit(f"fold:{seed}"), F.col(key)), F.lit(folds)).cast("int"))
@@ -306,6 +311,8 @@ def cross_validate_smoothing(corpus: DataFrame, grid: tuple[float, ...], folds:
         totals[name] = totals.get(name, 0) + n
     names = sorted(totals, key=lambda name: (-totals[name], name))
     k = len(names)
+    if not k:
+        return corpus.sparkSession.createDataFrame([(float(a), None) for a in grid], "smoothing double, mean_accuracy double")
     dt = materialize(c.select(key, "fold", "label_string", F.explode(tokens("text")).alias("term"))
                      .join(broadcast_if_small(vocab), "term", "left_semi")
                      .groupBy(key, "fold", "label_string", "term").agg(F.count(F.lit(1)).alias("cnt")))
@@ -379,12 +386,14 @@ def train_pipeline(sample: DataFrame, smoothing: float = 1.0, train: float = 0.7
     By default the vocabulary and label numbers are fitted on the whole
     sample, before the split, as the model has always been built; with
     ``vocabulary_from="train"`` they are fitted on the training rows only, so
-    the held-out rows are unseen text.
+    the held-out rows are unseen text. A sample without labelled rows is refused.
 
     Returns ``(model, featured, report)``: the ``PipelineModel`` (features,
     classifier, label names), the featured sample with its split, and one row
     ``n_train, n_test, n_correct, accuracy`` over the test split.
     """
+    if sample.isEmpty():
+        raise ValueError("there are no labelled rows to train on")
     sample = split_train_test(sample.withColumn("text", F.coalesce("text", F.lit(""))), train, seed, key)
     fit_rows = sample if vocabulary_from == "all" else sample.where(F.col("split") == "train")
     features = feature_pipeline().fit(fit_rows)
@@ -404,10 +413,12 @@ def train_pipeline(sample: DataFrame, smoothing: float = 1.0, train: float = 0.7
     return model, featured, report
 
 
-def fit_classifier(corpus: DataFrame, vocabulary: DataFrame, labels: DataFrame, smoothing: float = 1.0) -> PipelineModel:
+def fit_classifier(corpus: DataFrame, vocabulary: DataFrame, labels: DataFrame, smoothing: float = 1.0) -> PipelineModel | None:
     """The model of :func:`term_weights` as a pipeline, which scores each text within
     its own row. The terms (at most ``VOCAB_SIZE``) and the ``label_index`` rows are
-    collected, since every task needs them."""
+    collected, since every task needs them. Without any row to learn from there is no model."""
+    if corpus.isEmpty():
+        return None
     terms = [r["term"] for r in vocabulary.select("term").collect()]
     names = [r["label_string"] for r in labels.orderBy("label").collect()]
     tokenizer = RegexTokenizer(inputCol="text", outputCol="tokens", pattern=TOKEN_PATTERN, toLowercase=True, minTokenLength=1)
@@ -419,9 +430,12 @@ def fit_classifier(corpus: DataFrame, vocabulary: DataFrame, labels: DataFrame,
     return PipelineModel(stages=[tokenizer, counter, bayes, IndexToString(inputCol="prediction", outputCol="sentiment", labels=names)])
 
 
-def score_rows(model: PipelineModel, texts: DataFrame, replacement: str | None = None) -> DataFrame:
+def score_rows(model: PipelineModel | None, texts: DataFrame, replacement: str | None = None) -> DataFrame:
     """``texts`` with ``sentiment, p_positive, p_negative`` of their ``text``. With a
-    ``replacement``, which may be empty, each punctuation mark is replaced by it first."""
+    ``replacement``, which may be empty, each punctuation mark is replaced by it first.
+    Without a model all three are null."""
+    if model is None:
+        return texts.selectExpr("*", *NO_SENTIMENT)
     text = F.coalesce("text", F.lit(""))
     scored = model.transform(texts.select(F.struct("*").alias("_row"), (text if replacement is None else strip_punctuation(text, replacement)).alias("text")))
     names, probability = model.stages[-1].getLabels(), vector_to_array("probability")

@@ -140,11 +140,12 @@ def _scored_review_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sentiment_by_hotel(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Per hotel: review texts, how many the model reads as positive, how many
-    were written as positive, and the predicted positive share."""
+    were written as positive, and the predicted positive share. What the model reads
+    is null if there were no labelled rows to learn from."""
     s = _scored_review_texts(spark, tables_dir)
     return finish(s.groupBy("hotel_name").agg(
         F.count(F.lit(1)).alias("n_texts"),
-        F.count_if(F.col("sentiment") == "Positive").alias("n_pred_positive"),
+        F.when(F.count("sentiment") > 0, F.count_if(F.col("sentiment") == "Positive")).alias("n_pred_positive"),
         F.count_if(F.col("label_string") == "Positive").alias("n_labelled_positive"),
     ).withColumn("share_pred_positive", F.col("n_pred_positive") / F.col("n_texts")), out)
 
@@ -211,7 +212,7 @@ def train_from_libsvm(spark: SparkSession, tables_dir: str, smoothing: float = 1
     names = [r["label"] for r in per_label.select("label").collect()]
     grid = spark.range(num_features).select(
         F.col("id").cast("int").alias("feature_index"),
-        F.explode(F.array(*[F.lit(x) for x in names])).alias("label"))
+        F.explode(F.array(*[F.lit(x) for x in names]).cast("array<double>")).alias("label"))
     full = (grid.join(sums, ["label", "feature_index"], "left")
             .select("label", "feature_index", F.coalesce("tf", F.lit(0.0)).alias("tf")))
     totals = full.groupBy("label").agg(F.sum("tf").alias("tf_c"))
@@ -233,8 +234,9 @@ def classify_libsvm_lines(spark: SparkSession, tables_dir: str, model_dir: str |
         model_dir = _work_dir(spark, "libsvm-model")
         train_from_libsvm(spark, tables_dir, model_dir=model_dir)
     weights = spark.read.parquet(model_dir)
-    lines = libsvm_src.parse_libsvm_lines(table(spark, tables_dir, "libsvm_lines"),
-                                          weights.agg(F.max("feature_index")).first()[0] + 1)
+    # A model that has learned from no line has no weights, and nothing is classified.
+    last = weights.agg(F.max("feature_index")).first()[0]
+    lines = libsvm_src.parse_libsvm_lines(table(spark, tables_dir, "libsvm_lines"), 0 if last is None else last + 1)
     return finish(nb.classify_counts(lines.where(F.col("reason").isNull()), weights), out)
 
 
@@ -277,10 +279,11 @@ def tune_smoothing(spark: SparkSession, tables_dir: str,
                    seed: int = nb.SPLIT_SEED) -> DataFrame:
     """Cross-validated accuracy of naive Bayes for each smoothing value, and
     which one is chosen (the best mean accuracy; ties to the earlier grid
-    value). Folds come from a hash of the line number, so they do not depend
+    value; none without labelled rows). Folds come from a hash of the line number, so they do not depend
     on partitioning; all folds and grid values are scored in one pass."""
     cv = nb.cross_validate_smoothing(_corpus(spark, tables_dir), grid, folds, seed).collect()
-    best = max(range(len(cv)), key=lambda i: (cv[i].mean_accuracy, -i))
+    known = [i for i, r in enumerate(cv) if r.mean_accuracy is not None]
+    best = max(known, key=lambda i: (cv[i].mean_accuracy, -i), default=None)
     rows = [(r.smoothing, r.mean_accuracy, i == best) for i, r in enumerate(cv)]
     return spark.createDataFrame(rows, "smoothing double, mean_accuracy double, chosen boolean")
 

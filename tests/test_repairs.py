@@ -43,9 +43,9 @@ def test_merge_into_an_existing_store(spark, sf_dir, tmp_out):
     raw, feed = raw_reviews(spark, sf_dir), table(spark, sf_dir, "review_feed")
     plain, store = f"{tmp_out}/plain", f"{tmp_out}/store"
     raw.write.parquet(plain)
-    with pytest.raises(ValueError):
-        feed_jobs.merge_feed_into_store(spark, plain, feed, "b1")
-    assert spark.read.parquet(plain).count() == raw.count()
+    merged = feed_jobs.merge_feed_into_store(spark, plain, feed, "b1")
+    assert merged > 0 and feed_jobs.merge_feed_into_store(spark, plain, feed, "b1") == 0
+    assert spark.read.parquet(plain).count() == raw.count() + merged
     raw.withColumn("batch", F.lit(20250301)).write.partitionBy("batch").parquet(store)
     added = feed_jobs.merge_feed_into_store(spark, store, feed, "b1")
     assert added > 0 and feed_jobs.merge_feed_into_store(spark, store, feed, "b1") == added
