@@ -28,6 +28,8 @@ GRAM = 40
 # Fragments sorted together in one task, and how many around one anchor may be.
 BATCH_FRAGMENTS = 4_096
 DENSE_ANCHOR = 30_000
+# Bytes of text looked at together; a longer text is worked through in pieces.
+PIECE_BYTES = 1 << 19
 
 
 def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -71,6 +73,14 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
     return text, found - offsets[text], *_hashes(sums, found, start, stop)
 
 
+def pieces_of(size: int, margin: int) -> Iterator[tuple[int, int, int, int]]:
+    """Cut ``size`` bytes into pieces [start, stop), each with a margin on both sides:
+    where the margins begin and end, then the piece itself."""
+    for start in range(0, size, PIECE_BYTES):
+        stop = min(start + PIECE_BYTES, size)
+        yield max(0, start - margin), min(size, stop + margin), start, stop
+
+
 def repeated_starts(fragments: list[bytes], before: np.ndarray, length: int) -> np.ndarray:
     """For each fragment, at which of the ``length - GRAM + 1`` places up to its anchor a
     string of ``length`` bytes starts that another fragment has as well. ``before`` is
@@ -118,18 +128,24 @@ def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", te
 
     Texts are read as UTF-8 bytes, so ``kept`` may hold parts of characters. A null text
     is empty. Rows without an id are returned whole and are not compared; of rows that
-    repeat an id each is compared and treated alike. Other columns are ignored.
+    repeat an id each is compared and treated alike. Other columns are ignored. Texts of
+    any length are compared whole, in pieces that overlap.
     """
     rows = documents.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     lead = length - GRAM
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            text, place, gram, fragment = anchors(*text_buffers(batch.column(1)), length)
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(text)), pa.array(place.astype(np.int32)),
-                                              pa.array(gram.view(np.int64)), pa.array(fragment.view(np.int64))],
-                                             names=["id", "place", "gram", "fragment"])
+        for batch in slices(batches, size=PIECE_BYTES):
+            data, offsets = text_buffers(batch.column(1))
+            # What an anchor depends on lies within ``length`` bytes of it. Only a batch of one text is cut.
+            for begin, end, start, stop in pieces_of(len(data), length) if batch.num_rows == 1 else [(0, len(data), 0, len(data))]:
+                text, place, gram, fragment = anchors(data[begin:end], np.clip(offsets - begin, 0, end - begin), length)
+                place += begin
+                own = (place >= start) & (place < stop)
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(text[own])), pa.array(place[own].astype(np.int32)),
+                                                  pa.array(gram[own].view(np.int64)), pa.array(fragment[own].view(np.int64))],
+                                                 names=["id", "place", "gram", "fragment"])
 
     found = rows.where("id is not null").mapInArrow(find, f"id {kind}, place int, gram long, fragment long")
     # Most grams occur once; only the others go on.
@@ -143,13 +159,15 @@ def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", te
         for batch in batches:
             for text, places in zip(batch.column(0), batch.column(1)):
                 data = np.frombuffer(text.as_py().encode(), np.uint8)
-                place = places.values.to_numpy().astype(np.int64)
-                place = place[place + GRAM <= len(data)]
-                start, stop = np.maximum(place - lead, 0), np.minimum(place + length, len(data))
-                gram, fragment = _hashes(prefix_hashes(data), place, start, stop)
-                yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), pa.array(fragment.view(np.int64)), pa.array((place - start).astype(np.int32)),
-                                                  pa.array([data[a:b].tobytes() for a, b in zip(start, stop)], pa.binary())],
-                                                 names=["gram", "fragment", "before", "bytes"])
+                places = np.sort(places.values.to_numpy().astype(np.int64))
+                places = places[places + GRAM <= len(data)]
+                for begin, end, low, high in pieces_of(len(data), length):
+                    place = places[slice(*np.searchsorted(places, (low, high)))] - begin
+                    start, stop = np.maximum(place - lead, 0), np.minimum(place + length, end - begin)
+                    gram, fragment = _hashes(prefix_hashes(data[begin:end]), place, start, stop)
+                    yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), pa.array(fragment.view(np.int64)), pa.array((place - start).astype(np.int32)),
+                                                      pa.array([data[begin + a:begin + b].tobytes() for a, b in zip(start, stop)], pa.binary())],
+                                                     names=["gram", "fragment", "before", "bytes"])
 
     def pieces(variants: Column) -> DataFrame:
         """The bytes of one copy of each fragment that has to be compared with others."""
@@ -195,17 +213,15 @@ def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", te
                 batch = whole.slice(begin, 500)
                 kept, sizes, removed, runs = [], [], [], []
                 for text, marks in zip(batch.column(1), batch.column(2)):
-                    data = np.frombuffer(text.as_py().encode(), np.uint8)
-                    edges = np.zeros(len(data) + 1, np.int64)
-                    if marks.is_valid:
-                        both = np.clip(marks.values.to_numpy(), 0, len(data))
-                        np.add.at(edges, both[::2], 1)
-                        np.add.at(edges, both[1::2], -1)
-                    gone = np.cumsum(edges[:-1]) > 0
-                    kept.append(data[~gone].tobytes())
+                    data = text.as_py().encode()
+                    # Spans are in order and apart. Those of another row with this id may lie behind the end.
+                    spans = np.clip(marks.values.to_numpy() if marks.is_valid else np.zeros(0, np.int32), 0, len(data)).reshape(-1, 2)
+                    spans = spans[spans[:, 0] < spans[:, 1]]
+                    borders = [0, *spans.ravel().tolist(), len(data)]
+                    kept.append(b"".join([data[a:b] for a, b in zip(borders[::2], borders[1::2])]))
                     sizes.append(len(data))
-                    removed.append(int(gone.sum()))
-                    runs.append(int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum()))
+                    removed.append(len(data) - len(kept[-1]))
+                    runs.append(len(spans))
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(kept, pa.binary()), *(pa.array(x, pa.int64()) for x in (sizes, removed, runs))],
                                                  names=["id", "kept", "n_bytes", "n_removed", "n_spans"])
 
