@@ -1,6 +1,7 @@
 """Encoding, page text, archive audits and vector search. All content is made up."""
 
 import os
+import time
 
 import numpy as np
 import tiktoken
@@ -41,12 +42,37 @@ def test_main_text_keeps_the_whole_article_at_any_length():
             assert main_text.main_text(page) == " ".join(["Head", *text, "Short end."])
 
 
+def test_main_text_keeps_articles_in_page_wide_wrappers():
+    line = "Some words, " * 3 + "and more of them " * 10
+    article, text = f"<h1>Head</h1><p>{line}</p><p>{line}</p>", " ".join(["Head", *line.split(), *line.split()])
+    comments = f'<div class="comments"><article class="comment"><p>{line * 9}</p></article></div>'
+    for page in (f'<div class="site no-sidebar"><nav>Menu</nav><article>{article}</article>{comments}</div>', f'<div id="page-with-nav"><div>{article}</div><div class="sidebar">Side</div></div>',
+                 f'<form action="/x"><div class="menu">Menu</div><div>{article}</div><input><div class="footer">Foot</div></form>'):
+        assert main_text.main_text(f"<body>{page}</body>") == text
+    assert main_text.main_text("<form><p>Nothing but this.</p></form>") == "Nothing but this."
+
+
+def test_deep_pages_take_time_in_line_with_their_length():
+    for tag in ("div", "b"):
+        start = time.process_time()
+        main_text.main_text(f"<{tag}>" * 20_000 + "<p>deep")
+        assert time.process_time() - start < 2
+
+
+def test_words_of_any_length_are_encoded():
+    ranks = tokens.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    known = tiktoken.Encoding("test", pat_str=tokens.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    for size in (150, 250, 1_000_000):
+        word = "".join(np.random.default_rng(size).choice(list("abcdefghinsté"), size))
+        assert tokens.merge(word.encode(), ranks) == known.encode_ordinary(word)
+
+
 def test_audit_finds_exactly_the_damage(spark):
     pages = spark.range(500).select(F.col("id").alias("page_id"), F.concat(F.lit("http://x/"), "id").alias("url"), F.repeat(F.lit("text "), (F.col("id") % 400).cast("int")).alias("html"))
-    archive = warc.lay_out_archive(pages.unionByName(pages.where("page_id < 3")), files=3).cache()
+    archive = warc.lay_out_archive(warc.hash_records(pages.unionByName(pages.where("page_id < 3"))), files=3).cache()
     assert archive.count() == 500
     assert warc.audit_replicas(archive, archive).count() == 0
-    damaged = archive.where("page_id <> 7").withColumn("record", F.when(F.col("page_id") == 8, F.lit("gone bad")).when(F.col("page_id") == 9, None).otherwise(F.col("record")))
+    damaged = archive.where("page_id <> 7").withColumn("digest", F.when(F.col("page_id") == 8, F.lit("gone bad")).when(F.col("page_id") == 9, None).otherwise(F.col("digest")))
     found = warc.audit_replicas(archive, damaged).join(archive, ["file", "offset"])
     assert {(r.page_id, r.damage) for r in found.collect()} == {(7, "missing"), (8, "altered"), (9, "altered")}
     assert {r.damage for r in warc.audit_replicas(damaged, archive).where("damage <> 'altered'").collect()} == {"extra"}
