@@ -14,13 +14,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from heapq import heapify, heappop, heappush
 
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staylens.llm.pairs import join_pairs
+
 # How the model writes a space.
 SPACE = "▁"
 LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
@@ -49,35 +50,11 @@ def read_pieces(path: str) -> dict[str, int]:
 
 
 def count_pieces(word: str, pieces: dict[str, int]) -> int:
-    """Tokens of one word. Of pairs with the same turn, the leftmost is joined first."""
-    size, turn_of = len(word), pieces.get
-    # An open pair is one number: its turn, then the place of its first character.
-    bits = size.bit_length()
-    place = (1 << bits) - 1
-    # A symbol goes by the place of its first character. ``after`` names the symbol behind
-    # it, and is 0 once it is part of another.
-    after, before = list(range(1, size + 1)), list(range(-1, size - 1))
-    pairs = [turn << bits | i for i in range(size - 1) if (turn := turn_of(word[i:i + 2])) is not None]
-    heapify(pairs)
-    joins = 0
-    while pairs:
-        pair = heappop(pairs)
-        left = pair & place
-        right = after[left]
-        if not right or right == size or turn_of(word[left:after[right]]) != pair >> bits:
-            continue  # one of the two was joined with another symbol since
-        joins += 1
-        after[left] = end = after[right]
-        after[right] = 0
-        if end < size:
-            before[end] = left
-            if (turn := turn_of(word[left:after[end]])) is not None:
-                heappush(pairs, turn << bits | left)
-        if left and (turn := turn_of(word[before[left]:end])) is not None:
-            heappush(pairs, turn << bits | before[left])
+    """Tokens of one word."""
+    after, joins = join_pairs(word, pieces)
     if pieces.keys() >= set(word):
-        return size - joins
-    return size - joins + sum(len(c.encode()) - 1 for i, c in enumerate(word) if after[i] == i + 1 and c not in pieces)
+        return len(word) - joins
+    return len(word) - joins + sum(len(c.encode()) - 1 for i, c in enumerate(word) if after[i] == i + 1 and c not in pieces)
 
 
 class WordCounts(dict):

@@ -22,6 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staylens.llm.pairs import join_pairs
 from staylens.llm.textbytes import slices
 
 # How texts are split before merging: contractions, then runs of letters, digits or
@@ -30,6 +31,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 BLOCK_BYTES = 6 << 20
 # Encoded words that a task keeps at hand before it starts anew.
 MOST_REMEMBERED = 500_000
+# Bytes from which a heap finds the next pair faster than looking through all of them.
+LONG_WORD = 200
 
 # Texts in these characters are split faster, with the letters and digits among them spelt out.
 LATIN = re.compile("[\t-\r -~\xa1-\u02af]*")
@@ -48,6 +51,9 @@ def merge(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     union has the lowest id are joined until no union is a token."""
     if word in ranks:
         return [ranks[word]]
+    if len(word) > LONG_WORD:
+        after, _ = join_pairs(word, ranks)
+        return [ranks[word[i:end]] for i, end in enumerate(after) if end]
     parts = [word[i:i + 1] for i in range(len(word))]
     unions = [ranks.get(a + b, len(ranks)) for a, b in zip(parts, parts[1:])]
     while unions and (lowest := min(unions)) < len(ranks):
@@ -91,6 +97,7 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_
 
     ``documents`` is read twice and must give the same rows in the same batches both
     times, as stored tables do; if it does not, the job fails rather than mixing ids.
+    Texts and words of any length are encoded whole.
     """
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
