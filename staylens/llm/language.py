@@ -14,15 +14,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.llm.textbytes import _LOWER, _SPACE, _WORD_CODE, prefix_hashes, range_hash, slices, text_buffers, words
 
 SLOTS = 1 << 16
 UNDETERMINED = "und"
-# Longest run of words labelled as one chain.
-CHAIN_WORDS = 128
 
 
 def word_features(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -75,15 +73,11 @@ def marginals(emissions: np.ndarray, transitions: np.ndarray, first: np.ndarray,
 
 
 def lines(data: np.ndarray, starts: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First word and number of words of every chain: a line, or each ``CHAIN_WORDS``
-    of a longer one. Lines end at a newline or with their text."""
+    """First word and number of words of every line, which is labelled as one chain. Lines
+    end at a newline or with their text."""
     breaks = np.searchsorted(starts, np.flatnonzero(data == 10))
     first = np.unique(np.concatenate([at[:-1], breaks]))
     first = first[first < len(starts)]
-    length = np.diff(np.concatenate([first, [len(starts)]]))
-    pieces = -(-length // CHAIN_WORDS)
-    piece = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-    first = np.repeat(first, pieces) + piece * CHAIN_WORDS
     return first, np.diff(np.concatenate([first, [len(starts)]]))
 
 
@@ -155,17 +149,25 @@ def fit(texts: list[str], languages: list[str], passes: int = 4, rate: float = 0
     return LanguageModel(labels, weights.astype(np.float32), transitions)
 
 
+def some_pieces(text: str, characters: int) -> Column:
+    """About ``characters`` of a text: pieces of a thousand, chosen by hash, a line each."""
+    share = (1 << 31) * F.lit(float(characters)) / F.length(text)
+    return F.array_join(F.filter(F.regexp_extract_all(text, F.lit(r"([\s\S]{1,1000})")), lambda piece: F.abs(F.hash(piece).cast("long")) < share), "\n")
+
+
 def train_language_model(documents: DataFrame, text_column: str = "text", language_column: str = "lang",
                          per_language: int = 200, max_characters: int = 12_000) -> LanguageModel:
     """Fit on about ``per_language`` different texts of each language, or all where there
-    are fewer, chosen by a hash of the text. Of a long text the first ``max_characters``
-    are used. Only text and language are used."""
-    texts = (documents.select(F.substring(F.col(text_column).cast("string"), 1, max_characters).alias("text"), F.col(language_column).cast("string").alias("lang"))
+    are fewer, chosen by a hash of the text. Of a text of over ``max_characters`` about so
+    many are used, in pieces from all over it, chosen by hash too. Only text and language
+    are used."""
+    texts = (documents.select(F.col(text_column).cast("string").alias("text"), F.col(language_column).cast("string").alias("lang"))
              .where("text is not null and lang is not null").withColumn("hash", F.xxhash64("text")))
     counts = texts.select("lang", "hash").distinct().groupBy("lang").agg(F.count("*").alias("n"))
     # The upper 53 bits of a hash are spread evenly over 0 .. 2**53.
     chosen = (texts.join(F.broadcast(counts), "lang").where(F.shiftrightunsigned("hash", 11).cast("double") * F.col("n") < F.lit(float(per_language << 53)))
-              .select("text", "lang").distinct().toArrow().sort_by([("lang", "ascending"), ("text", "ascending")]))
+              .select(F.when(F.length("text") <= max_characters, F.col("text")).otherwise(some_pieces("text", max_characters)).alias("text"), "lang")
+              .distinct().toArrow().sort_by([("lang", "ascending"), ("text", "ascending")]))
     return fit(chosen["text"].to_pylist(), chosen["lang"].to_pylist())
 
 
