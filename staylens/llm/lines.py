@@ -3,9 +3,10 @@
 A line is the set of its five-word runs. Two lines with a Jaccard similarity of at
 least ``t`` share a run among the first ``n - ceil(t n) + 1`` of each, in whatever
 order all lines agree on. Runs are ordered by rarity, so that those of common passages
-come last, and lines are joined on these prefixes. Rarity is counted over all lines by
-slots of hashes, a table of fixed size that every task can look up. Positions and lengths
-rule out most pairs before their sets are compared.
+come last, and lines are joined on these prefixes. Rarity is counted by slots of hashes,
+a table of fixed size that every task can look up. One line in eight, chosen by hash,
+is enough for that: rarity only orders, and any order finds the same lines. Positions
+and lengths rule out most pairs before their sets are compared.
 """
 
 from __future__ import annotations
@@ -20,6 +21,17 @@ WORDS = 5
 BLANKS = " \t\x0b\f\r"
 # Slots in which occurrences of runs are counted; a power of two.
 SLOTS = 1 << 18
+# One line in so many is counted for rarity.
+RARITY_SHARE = 8
+
+
+def _words(content: str) -> Column:
+    """The words of a line. Lines with single spaces only, which most are, are split faster."""
+    trimmed = F.btrim(content, F.lit(BLANKS))
+    plain = ~F.contains(trimmed, F.lit("  "))
+    for blank in BLANKS[1:]:
+        plain &= ~F.contains(trimmed, F.lit(blank))
+    return F.when(plain, F.split(trimmed, " ")).otherwise(F.split(trimmed, f"[{BLANKS}]+"))
 
 
 def _lines(documents: DataFrame) -> DataFrame:
@@ -30,9 +42,8 @@ def _lines(documents: DataFrame) -> DataFrame:
 def _with_words(lines: DataFrame, *keep: str) -> DataFrame:
     """The ``keep`` columns of ``lines`` and ``words``, the hashes of the words of each line
     that has at least five."""
-    words = F.split(F.btrim("content", F.lit(BLANKS)), f"[{BLANKS}]+")
     # Exploding an array of one keeps a value from being worked out once per use.
-    return lines.select(*keep, F.explode(F.array(F.transform(words, lambda word: F.xxhash64(word)))).alias("words")).where(F.size("words") >= WORDS)
+    return lines.select(*keep, F.explode(F.array(F.transform(_words("content"), lambda word: F.xxhash64(word)))).alias("words")).where(F.size("words") >= WORDS)
 
 
 def _with_runs(lines: DataFrame, *keep: str) -> DataFrame:
@@ -71,7 +82,8 @@ def _rarity(lines: DataFrame) -> Column:
     upper 16 bits. Twice the root of a count spreads by one at any size, so a run that
     stands out in its slot shows."""
     spark = lines.sparkSession
-    slots = (_each_run(lines).groupBy((F.col("run").bitwiseAND(SLOTS - 1)).alias("slot")).agg(F.count("*").alias("n"))
+    sample = lines.where(F.pmod(F.xxhash64("content"), F.lit(RARITY_SHARE)) == 0)
+    slots = (_each_run(sample).groupBy((F.col("run").bitwiseAND(SLOTS - 1)).alias("slot")).agg(F.count("*").alias("n"))
              .unionByName(spark.range(SLOTS).select(F.col("id").alias("slot"), F.lit(0).cast("long").alias("n")))
              .groupBy("slot").agg(F.least(F.lit(32767), F.floor(2 * F.sqrt(F.sum("n")))).cast("long").alias("level"))
              .withColumn("level", F.shiftleft("level", 48)))
@@ -135,7 +147,7 @@ def remove_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_
     copies = broadcast_if_small(materialize(_exact_copies(lines)))
     placed = lines.join(copies, (F.xxhash64("content") == F.col("a")) & (F.hash("content") == F.col("b")), "left")
     is_first = F.col("first").isNull() | (F.col("first") == F.struct("id", "line"))
-    long = F.size(F.split(F.btrim("content", F.lit(BLANKS)), f"[{BLANKS}]+")) >= WORDS
+    long = F.size(_words("content")) >= WORDS
     exact = placed.where(~is_first).where(long).select("id", "line")
     near = _repeated(placed.where(is_first).select("id", "line", "content"), rows, similarity)
     gone = materialize(exact.unionByName(near).groupBy(F.col("id").alias("_gone_id")).agg(F.collect_set("line").alias("_gone")))
