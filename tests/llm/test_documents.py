@@ -4,6 +4,7 @@ All texts are made up for the tests.
 """
 
 import collections
+import itertools
 import random
 import re
 
@@ -57,9 +58,10 @@ def test_near_duplicates_match_all_pairs(documents, rows, monkeypatch, block):
     assert got == {i: (len(sets[i]), component[i], component[i] == i) for i in sets}
 
 
-@pytest.mark.parametrize("dense", [30_000, 2])
-def test_passages_match_counting_every_string(documents, rows, monkeypatch, dense):
+@pytest.mark.parametrize("dense, piece", [(30_000, 1 << 19), (2, 1 << 19), (30_000, 150)])
+def test_passages_match_counting_every_string(documents, rows, monkeypatch, dense, piece):
     monkeypatch.setattr(passages, "DENSE_ANCHOR", dense)
+    monkeypatch.setattr(passages, "PIECE_BYTES", piece)
     data = {i: (text or "").encode() for i, text in rows if i is not None}
     seen = collections.Counter(x[k:k + 200] for x in data.values() for k in range(len(x) - 199))
     got = {r.doc_id: (bytes(r.kept), r.n_bytes, r.n_removed) for r in passages.remove_repeated_passages(documents).collect() if r.doc_id is not None}
@@ -131,6 +133,23 @@ def test_languages_and_switches(spark):
     assert got[503][0] == "a" and abs(got[503][1] - 0.75) < 0.1
 
 
+def test_forward_backward_matches_listing_all_labellings():
+    rng = np.random.default_rng(1)
+    emissions, transitions = rng.normal(size=(9, 3)), rng.normal(size=(3, 3))
+    first, length = np.array([0, 4, 5]), np.array([4, 1, 4])
+    shares, moves = np.zeros((9, 3)), np.zeros((3, 3))
+    for start, size in zip(first, length):
+        every = list(itertools.product(range(3), repeat=size))
+        weight = np.array([np.exp(sum(emissions[start + i, x] for i, x in enumerate(path)) + sum(transitions[a, b] for a, b in zip(path, path[1:]))) for path in every])
+        for path, share in zip(every, weight / weight.sum()):
+            for i, x in enumerate(path):
+                shares[start + i, x] += share
+            for a, b in zip(path, path[1:]):
+                moves[a, b] += share
+    got = languages.marginals(emissions, transitions, first, length)
+    assert np.allclose(got[0], shares) and np.allclose(got[1], moves)
+
+
 def test_rare_languages_are_learned_beside_many_copies(spark, monkeypatch):
     monkeypatch.setattr(languages, "fit", lambda texts, names: collections.Counter(names))
     common = spark.range(20_000).selectExpr("concat('text ', id) text", "'common' lang")
