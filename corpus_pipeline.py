@@ -37,9 +37,10 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Removes lines that are near copies of a line further up in the table, whatever the ids
-    of their rows, and counts characters anew."""
-    kept = lines.remove_repeated_lines(_numbered(docs), "_row")
+    """Removes lines that are near copies of an earlier line, and counts characters anew. Rows
+    go by id and then by their place in the table, so ids may repeat or be missing."""
+    rows = _numbered(docs).withColumn("_place", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row"))
+    kept = lines.remove_repeated_lines(rows, "_place")
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return kept.select(docs.columns)
