@@ -1,11 +1,11 @@
 """Run one job from the command line.
 
-    python -m staylens JOB --tables DIR [--out DIR] [--format parquet|csv|text]
+    python -m staylens JOB --tables DIR [--out DIR] [--format parquet|csv|json|text]
                        [--master URL] [name=value ...]
 
 ``JOB`` is any job in ``staylens.plans.review_reports``,
-``staylens.plans.sentiment_jobs`` or ``staylens.plans.feed_jobs``; extra
-``name=value`` pairs are passed as keyword arguments (numbers, true/false and
+``staylens.plans.sentiment_jobs``, ``staylens.plans.feed_jobs``,
+``staylens.plans.publishing`` or ``staylens.plans.score_jobs``; extra ``name=value`` pairs are passed as keyword arguments (numbers, true/false and
 none are converted). Without ``--out`` the first rows are shown.
 """
 
@@ -15,11 +15,11 @@ import argparse
 import ast
 import inspect
 
-from staylens.plans import feed_jobs, review_reports, sentiment_jobs
+from staylens.plans import feed_jobs, publishing, review_reports, score_jobs, sentiment_jobs
 from staylens.plans.tables import finish
 from staylens.session import build_session
 
-MODULES = (review_reports, sentiment_jobs, feed_jobs)
+MODULES = (review_reports, sentiment_jobs, feed_jobs, publishing, score_jobs)
 
 
 def find_job(name: str):
@@ -47,7 +47,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job")
     parser.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")
     parser.add_argument("--out", help="folder to write the result to")
-    parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "text"], help="format of the result")
+    parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json", "text"], help="format of the result")
     parser.add_argument("--master", help="Spark master URL, for example local[8]")
     parser.add_argument("params", nargs="*", help="name=value job arguments")
     args = parser.parse_intermixed_args(argv)

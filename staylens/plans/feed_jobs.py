@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from staylens.operators import quality, refresh
-from staylens.plans.review_reports import _COUNTRY
+from staylens.operators import complaints, quality, refresh
+from staylens.plans.review_reports import _COUNTRY, _STOP
 from staylens.plans.tables import finish, raw_reviews, table, table_path
 from staylens.sources import feed as feed_src
 from staylens.sources.reviews import parse_reviews_sql, read_raw_reviews
@@ -122,6 +122,13 @@ def refresh_monthly_scores(spark: SparkSession, tables_dir: str, store: str | No
     return changes
 
 
+def emerging_complaints(spark: SparkSession, tables_dir: str, min_surprise: float = 6.63, out: str | None = None) -> DataFrame:
+    """Per hotel, what guests complain about clearly more often in landed reviews that the
+    stored table lacks. The merged reviews are stored first, since they are counted twice."""
+    merged = merge_review_feed(spark, tables_dir).select("hotel_name", "negative_review", "landed_at")
+    return finish(complaints.emerging_complaints(materialize(merged), min_surprise), out)
+
+
 def reconcile_deliveries(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Every announced review file against what landed of it, and landed files that
     nobody announced. A file's size is that of its lines, each with its newline."""
@@ -224,6 +231,20 @@ SELECT hotel_name, review_month, count(*) FILTER (WHERE NOT is_new) AS n_before,
 FROM typed WHERE score IS NOT NULL AND review_month IS NOT NULL
 GROUP BY hotel_name, review_month HAVING bool_or(is_new)"""
 
+EMERGING_COMPLAINTS_SQL = MERGE_REVIEW_FEED_SQL.replace("WITH", "WITH merged AS (WITH", 1) + f""")
+, reviews AS (SELECT row_number() OVER () AS id, hotel_name, landed_at IS NOT NULL AS is_new, lower(coalesce(negative_review, '')) AS complaint FROM merged)
+, totals AS (SELECT hotel_name, count(*) FILTER (WHERE is_new) AS a, count(*) FILTER (WHERE NOT is_new) AS b FROM reviews GROUP BY hotel_name)
+, words AS (SELECT DISTINCT id, hotel_name, is_new, unnest(string_split(complaint, ' ')) AS word FROM reviews)
+, counts AS (SELECT hotel_name, word, count(*) FILTER (WHERE is_new) AS n_new, count(*) FILTER (WHERE NOT is_new) AS n_old
+  FROM words WHERE NOT list_contains({_STOP}, word) GROUP BY hotel_name, word)
+, cells AS (SELECT hotel_name, word, unnest([n_new, a - n_new, n_old, b - n_old]) AS n,
+    unnest([a * (n_new + n_old) / (a + b), a * (a + b - n_new - n_old) / (a + b), b * (n_new + n_old) / (a + b), b * (a + b - n_new - n_old) / (a + b)]) AS e
+  FROM counts JOIN totals USING (hotel_name) WHERE a > 0 AND b > 0)
+, judged AS (SELECT hotel_name, word, 2 * sum(CASE WHEN n > 0 THEN n * ln(n / e) ELSE 0 END) AS surprise FROM cells GROUP BY hotel_name, word)
+SELECT hotel_name, word, n_new, n_old, n_new / a AS share_new, n_old / b AS share_old, surprise
+FROM judged JOIN counts USING (hotel_name, word) JOIN totals USING (hotel_name)
+WHERE n_new / a > n_old / b AND surprise >= 6.63"""
+
 PUBLISH_REVIEWS_PARTITIONED_SQL = (
     "SELECT *, " + _COUNTRY + " AS country, CAST(date_trunc('month', review_date) AS DATE) AS review_month FROM ("
     + parse_reviews_sql("hotel_reviews") + ")")

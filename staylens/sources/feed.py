@@ -26,6 +26,8 @@ from staylens.sources.schema import CSV_HEADER, RAW_COLUMNS
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^,"][^,]*+|'
 RECORD = rf"^(?:{_FIELD})(?:,(?:{_FIELD})){{16}}$"
 _ONE_FIELD = rf",({_FIELD})"
+# Whole fields, then one that starts with a quote and never closes.
+OPEN_QUOTE = rf'^(?:(?:{_FIELD}),)*+"[^"]*+(?:""[^"]*+)*+$'
 
 
 def _unquote_or_null(c: Column) -> Column:
@@ -104,6 +106,13 @@ def quarantined_lines(feed: DataFrame) -> DataFrame:
                     .otherwise(F.lit("not 17 fields")).alias("reason"))
 
 
+def quarantine_reason() -> Column:
+    """Why a classified line gives no review: ``blank``, ``header``, ``open_quote`` or
+    ``field_count``; null for a good line."""
+    return (F.when(F.col("kind").isin("blank", "header"), F.col("kind"))
+            .when(F.col("kind") == "malformed", F.when(F.col("line").rlike(OPEN_QUOTE), "open_quote").otherwise("field_count")))
+
+
 def ingest_feed(feed: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
     """Typed good lines with redeliveries dropped, as one batch."""
     classified = classify_lines(feed)

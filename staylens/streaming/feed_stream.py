@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from staylens.functions.expressions import exact_sum, real_text
 from staylens.operators.joins import broadcast_if_small
 from staylens.sources import feed as feed_src
-from staylens.sources.schema import FEED_SCHEMA
+from staylens.sources.schema import CSV_HEADER, FEED_SCHEMA
 from staylens.session import path_exists
 
 LATE_AFTER_DAYS = 7
@@ -144,8 +144,10 @@ def _upsert_versions(batch: DataFrame, batch_id: int, table_dir: str) -> None:
     batch.write.mode("overwrite").parquet(_batch_path(table_dir, "updates", batch_id))
 
 
-def _run_update_stream(spark: SparkSession, aggregated: DataFrame, state_dir: str, name: str,
-                       wait: bool):
+def run_update_stream(spark: SparkSession, aggregated: DataFrame, state_dir: str, name: str,
+                      wait: bool):
+    """Keep the groups of a streaming aggregation up to date in a stored table, which
+    :func:`current_values` reads. Files that have landed are taken in, then it stops."""
     table_dir = os.path.join(state_dir, name)
     query = (aggregated.writeStream.outputMode("update")
              .foreachBatch(lambda df, i: _upsert_versions(df, i, table_dir))
@@ -176,7 +178,7 @@ def hotel_counters_stream(spark: SparkSession, landing_dir: str, state_dir: str,
         F.count(F.lit(1)).alias("n_reviews"),
         F.count_if(real_text("positive_review", "No Positive")).alias("n_positive"),
         F.count_if(real_text("negative_review", "No Negative")).alias("n_negative"))
-    return _run_update_stream(spark, agg, state_dir, "hotel_counters", wait)
+    return run_update_stream(spark, agg, state_dir, "hotel_counters", wait)
 
 
 def daily_scores_stream(spark: SparkSession, landing_dir: str, state_dir: str,
@@ -187,7 +189,7 @@ def daily_scores_stream(spark: SparkSession, landing_dir: str, state_dir: str,
     agg = (rows.where(F.col("review_date").isNotNull() & F.col("reviewer_score").isNotNull())
            .groupBy("hotel_name", "review_date")
            .agg(F.count(F.lit(1)).alias("n_reviews"), exact_sum("reviewer_score").alias("score_sum")))
-    return _run_update_stream(spark, agg, state_dir, "daily_scores", wait)
+    return run_update_stream(spark, agg, state_dir, "daily_scores", wait)
 
 
 def daily_scores(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -199,3 +201,41 @@ def daily_scores(spark: SparkSession, state_dir: str) -> DataFrame:
 def hotel_counters(spark: SparkSession, state_dir: str) -> DataFrame:
     return current_values(spark, state_dir, "hotel_counters", ["hotel_name"]).select(
         "hotel_name", "n_reviews", "n_positive", "n_negative")
+
+
+QUARANTINE_REASONS = ["blank", "header", "open_quote", "field_count"]
+
+
+def quarantine_counts_stream(spark: SparkSession, landing_dir: str, state_dir: str,
+                             max_files_per_trigger: int = 1, wait: bool = True):
+    """Running counts of lines without a review, per file and reason. The state of a file
+    also knows its lowest line number so far, since the lines of a file may land in parts
+    and its first line, the header, is no fault."""
+    lines = (feed_src.classify_lines(read_landing(spark, landing_dir, max_files_per_trigger))
+             .withColumn("reason", feed_src.quarantine_reason()))
+    agg = lines.groupBy("file_name").agg(
+        F.min("landed_at").alias("landed_at"),
+        F.min(F.struct("line_no", "reason")).alias("first_line"),
+        *[F.count_if(F.col("reason") == reason).alias(reason) for reason in QUARANTINE_REASONS])
+    return run_update_stream(spark, agg, state_dir, "quarantine_counts", wait)
+
+
+def quarantine_counts(spark: SparkSession, state_dir: str) -> DataFrame:
+    """``file_name, landed_at, reason, n_lines`` as of now, for reasons that occur."""
+    files = current_values(spark, state_dir, "quarantine_counts", ["file_name"])
+    counts = F.array(*[F.struct(F.lit(reason).alias("reason"),
+                                (F.col(reason) - F.when(F.col("first_line.reason") == reason, 1).otherwise(0)).alias("n_lines"))
+                       for reason in QUARANTINE_REASONS])
+    return files.select("file_name", "landed_at", F.inline(counts)).where("n_lines > 0")
+
+
+# Reference SQL (DuckDB) for the counts over the whole ``review_feed``.
+QUARANTINE_COUNTS_SQL = f"""
+WITH judged AS (
+  SELECT file_name, landed_at, line_no > min(line_no) OVER (PARTITION BY file_name) AS later,
+    CASE WHEN trim(line) = '' THEN 'blank' WHEN line = '{CSV_HEADER}' THEN 'header'
+         WHEN regexp_full_match(line, '(?:(?:"(?:[^"]|"")*"|[^,"][^,]*|),)*"(?:[^"]|"")*') THEN 'open_quote'
+         WHEN NOT regexp_full_match(line, '(?:"(?:[^"]|"")*"|[^,"][^,]*|)(?:,(?:"(?:[^"]|"")*"|[^,"][^,]*|)){{16}}') THEN 'field_count' END AS reason
+  FROM review_feed)
+SELECT file_name, min(landed_at) AS landed_at, reason, count(*) AS n_lines
+FROM judged WHERE later AND reason IS NOT NULL GROUP BY file_name, reason"""

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from staylens.functions.expressions import exact_mean
 from staylens.plans import sentiment as nb
 from staylens.sources import corpus as corpus_src
+from staylens.streaming.feed_stream import current_values, run_update_stream, utc_date
 
 GUEST_TEXT_SCHEMA = T.StructType([
     T.StructField("text_id", T.LongType()), T.StructField("received_at", T.TimestampType()),
@@ -70,3 +72,24 @@ def corpus_counts(spark: SparkSession, state_dir: str) -> DataFrame:
     docs = (spark.read.parquet(os.path.join(state_dir, "docs")).groupBy("label_string")
             .agg(F.sum("n_docs").alias("n_docs")))
     return terms.join(docs, "label_string").select("label_string", "token", "tf", "df", "n_docs")
+
+
+def guest_mood_stream(spark: SparkSession, landing_dir: str, model_dir: str, state_dir: str,
+                      max_files_per_trigger: int = 1, wait: bool = True):
+    """Running counts of guest texts and of unhappy ones, per hotel and UTC day. The saved
+    model scores each text within its row, so only counts are shuffled and kept."""
+    texts = (spark.readStream.schema(GUEST_TEXT_SCHEMA)
+             .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_dir)
+             .where("hotel_name is not null and text is not null"))
+    scored = nb.score_rows(nb.load_model(model_dir), texts.select("hotel_name", utc_date("received_at").alias("day"), "text"), "")
+    agg = scored.groupBy("hotel_name", "day").agg(
+        F.count(F.lit(1)).alias("n_texts"), F.count_if(F.col("sentiment") == "Negative").alias("n_negative"))
+    return run_update_stream(spark, agg, state_dir, "guest_mood", wait)
+
+
+def guest_mood(spark: SparkSession, state_dir: str, reviews: DataFrame) -> DataFrame:
+    """``hotel_name, day, n_texts, n_negative, avg_score`` as of now, the last being the
+    hotel's mean score over the stored ``reviews``, null if it has none."""
+    scores = reviews.groupBy("hotel_name").agg(exact_mean("reviewer_score").alias("avg_score"))
+    mood = current_values(spark, state_dir, "guest_mood", ["hotel_name", "day"])
+    return mood.join(scores, "hotel_name", "left").select("hotel_name", "day", "n_texts", "n_negative", "avg_score")
