@@ -21,6 +21,9 @@ from staylens.session import materialize
 
 # The most frequent items of the train rows that get an effect of their own.
 MAX_ITEMS = 20_000
+# How many reviews without any effect each item starts from. An item in as many reviews
+# keeps about half of the effect seen in them, so rare words cannot learn single scores.
+PRIOR_REVIEWS = 50
 
 
 def _items(name: str, values: Column) -> Column:
@@ -49,18 +52,17 @@ def predict_scores(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return model.transform(with_items(rows)).drop("items", "features")
 
 
-def fit_score_model(train: DataFrame, max_items: int = MAX_ITEMS, penalty: float = 0.1) -> tuple[PipelineModel, DataFrame]:
-    """Fit the model on reviews that all have a score.
+def fit_score_model(train: DataFrame, max_items: int = MAX_ITEMS, prior_reviews: float = PRIOR_REVIEWS) -> tuple[PipelineModel, DataFrame]:
+    """Fit the model on the ``items`` and scores of reviews that all have a score.
 
     Also returns ``input, value, effect, influence``: what an item adds to the predicted
     score, and how far it moves the scores of all reviews (its effect times its standard
     deviation), so that a strong but rare word ranks below a common one.
     """
-    rows = with_items(train).select("items", "reviewer_score")
-    counter = CountVectorizer(inputCol="items", outputCol="features", vocabSize=max_items, minDF=1.0, binary=True).fit(rows)
-    featured = counter.transform(rows).select("features", "reviewer_score").persist()
-    line = LinearRegression(featuresCol="features", labelCol="reviewer_score", predictionCol="predicted_score",
-                            solver="l-bfgs", regParam=penalty, maxIter=100).fit(featured)
+    counter = CountVectorizer(inputCol="items", outputCol="features", vocabSize=max_items, minDF=1.0, binary=True).fit(train)
+    featured = counter.transform(train).select("features", "reviewer_score").persist()
+    line = LinearRegression(featuresCol="features", labelCol="reviewer_score", predictionCol="predicted_score", solver="l-bfgs",
+                            standardization=False, regParam=prior_reviews / featured.count(), maxIter=50).fit(featured)
     spread = featured.select(Summarizer.std(F.col("features")).alias("std")).first()["std"]
     featured.unpersist()
     effects = [(*item.split(": ", 1), float(effect), float(abs(effect) * std))
@@ -86,7 +88,8 @@ def predict_reviewer_score(spark: SparkSession, tables_dir: str, train: float =
     Without train rows nothing is fitted or saved, and both errors are null.
     """
     scored = reviews(spark, tables_dir).where("reviewer_score is not null")
-    split = materialize(split_train_test(scored.withColumn("_row", F.xxhash64(*scored.columns)), train, seed, "_row").drop("_row"))
+    split = split_train_test(scored.withColumn("_row", F.xxhash64(*scored.columns)), train, seed, "_row")
+    split = materialize(with_items(split).select("items", "reviewer_score", "split"))
     fit_rows, test_rows = split.where("split = 'train'"), split.where("split = 'test'")
     n_train, mean = fit_rows.agg(F.count(F.lit(1)), F.avg("reviewer_score")).first()
     if not n_train:
@@ -101,6 +104,6 @@ def predict_reviewer_score(spark: SparkSession, tables_dir: str, train: float =
     def error(guess: Column) -> Column:
         return F.sqrt(F.avg(F.pow(F.col("reviewer_score") - guess, F.lit(2.0))))
 
-    return predict_scores(model, test_rows).agg(
+    return model.transform(test_rows).agg(
         F.lit(n_train).cast("long").alias("n_train"), F.count(F.lit(1)).alias("n_test"),
         error(F.col("predicted_score")).alias("rmse"), error(F.lit(mean)).alias("baseline_rmse"))

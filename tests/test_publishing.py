@@ -83,7 +83,7 @@ def test_complaints_need_old_and_new_reviews(spark):
 def test_score_model_beats_the_mean_and_reloads(spark, sf_dir, tmp_out):
     report = score_jobs.predict_reviewer_score(spark, sf_dir, model_dir=f"{tmp_out}/model", effects_dir=f"{tmp_out}/effects").first()
     rows = reviews(spark, sf_dir).where("reviewer_score is not null")
-    assert report.n_train + report.n_test == rows.count() and report.rmse < report.baseline_rmse
+    assert report.n_train + report.n_test == rows.count() and report.rmse < 0.95 * report.baseline_rmse
     again = score_jobs.predict_reviewer_score(spark, sf_dir).first()
     assert (again.n_train, again.n_test) == (report.n_train, report.n_test) and abs(again.rmse - report.rmse) < 1e-6
     model = PipelineModel.load(f"{tmp_out}/model")
@@ -97,7 +97,8 @@ def test_score_model_beats_the_mean_and_reloads(spark, sf_dir, tmp_out):
 def test_score_model_learns_what_lowers_the_score(spark):
     rows = [raw(hotel_name="h", negative_review=bad, positive_review=good, reviewer_score=str(5.0 + 3 * (good == "clean") - 2 * (bad == "dirty")))
             for bad in ("dirty", "", "slow") for good in ("clean", "", "big") for _ in range(10)]
-    _, effects = score_jobs.fit_score_model(parse_reviews(spark.createDataFrame(rows, RAW_SCHEMA)))
+    train = score_jobs.with_items(parse_reviews(spark.createDataFrame(rows, RAW_SCHEMA)))
+    _, effects = score_jobs.fit_score_model(train, prior_reviews=1)
     by_item = {(r.input, r.value): r.effect for r in effects.collect()}
     assert by_item["complaint", "dirty"] < -1 and by_item["praise", "clean"] > 1.5 and abs(by_item["complaint", "slow"]) < 0.5
 
