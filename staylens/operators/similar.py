@@ -11,15 +11,20 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.text import is_review_word, review_pieces
 from staylens.session import materialize
 
+# A block has about so many hotels and so many weighted words at most.
 BLOCK_HOTELS = 1_024
+BLOCK_WORDS = 2_000_000
+# Shares of the words that are compared one after the other.
+WORD_SHARES = 16
 # Words whose weights are laid out as a matrix at once.
-MATRIX_WORDS = 4_096
+MATRIX_WORDS = 1_024
 
 
 def hotel_terms(reviews: DataFrame) -> DataFrame:
@@ -42,19 +47,22 @@ def _best(similarity: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     return rows[above], columns[above]
 
 
-def _products(words: list[np.ndarray], weights: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Sums of products of the weights that each left hotel shares with each right one."""
-    sizes = np.array([len(x) for x in words])
-    owner, place = np.repeat(np.arange(len(words)), sizes), np.unique(np.concatenate(words), return_inverse=True)[1]
-    weight = np.concatenate(weights)
-    order = np.argsort(place, kind="stable")
-    owner, place, weight = owner[order], place[order], weight[order]
+def _products(words: np.ndarray, weights: np.ndarray, owner: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Sums of products of the weights that each left hotel shares with each right one.
+    Entry by entry, ``owner`` is the hotel that has the word with that weight."""
     total = np.zeros((len(left), len(right)))
-    for start in range(0, int(place[-1]) + 1 if len(place) else 0, MATRIX_WORDS):
-        a, b = np.searchsorted(place, (start, start + MATRIX_WORDS))
-        matrix = np.zeros((len(words), MATRIX_WORDS))
-        matrix[owner[a:b], place[a:b] - start] = weight[a:b]
-        total += matrix[left] @ matrix[right].T
+    # Sorting the words takes several times their memory, so only a share is sorted at once.
+    share = (words % WORD_SHARES).astype(np.uint8)
+    for number in range(WORD_SHARES):
+        some = np.flatnonzero(share == number)
+        place = np.unique(words[some], return_inverse=True)[1]
+        order = np.argsort(place, kind="stable")
+        some, place = some[order], place[order]
+        for start in range(0, int(place[-1]) + 1 if len(place) else 0, MATRIX_WORDS):
+            a, b = np.searchsorted(place, (start, start + MATRIX_WORDS))
+            matrix = np.zeros((int(max(left.max(initial=-1), right.max(initial=-1))) + 1, MATRIX_WORDS))
+            matrix[owner[some[a:b]], place[a:b] - start] = weights[some[a:b]]
+            total += matrix[left] @ matrix[right].T
     return total
 
 
@@ -70,7 +78,8 @@ def similar_hotels(reviews: DataFrame, k: int = 10) -> DataFrame:
                 .select("hotel_name", "hotels", "weight", F.xxhash64("side", "word").alias("word")))
     shared = F.collect_list(F.when(F.col("hotels") > 1, F.struct("word", "weight")))
     vectors = materialize(weighted.groupBy("hotel_name").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"), shared.alias("terms")))
-    blocks = vectors.count() // BLOCK_HOTELS + 1
+    n_hotels, n_words = vectors.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.size("terms")), F.lit(0))).first()
+    blocks = max(n_hotels // BLOCK_HOTELS, n_words // BLOCK_WORDS) + 1
     # Every two blocks meet once, in the task of the lower and the higher number.
     own = F.pmod(F.xxhash64("hotel_name"), F.lit(blocks))
     dealt = vectors.withColumn("block", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).select(
@@ -79,10 +88,11 @@ def similar_hotels(reviews: DataFrame, k: int = 10) -> DataFrame:
 
     def compare(table: pa.Table) -> pa.Table:
         block, names = table["block"].to_numpy(), table["hotel_name"].combine_chunks()
-        words, weights = ([x.values.to_numpy() for x in table[c]] for c in ("words", "weights"))
+        owner = np.repeat(np.arange(len(block), dtype=np.int32), pc.list_value_length(table["words"]).to_numpy())
+        words, weights = (pc.list_flatten(table[c]).to_numpy() for c in ("words", "weights"))
         low, high = table["low"][0].as_py(), table["high"][0].as_py()
         left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-        similarity = _products(words, weights, left, right)
+        similarity = _products(words, weights, owner, left, right)
         if low == high:
             np.fill_diagonal(similarity, 0)
         found = []

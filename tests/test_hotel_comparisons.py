@@ -3,6 +3,7 @@ rows. Rows that are not read from tables are made up for the tests."""
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -114,3 +115,15 @@ def test_models_without_labelled_rows(spark, sf_dir, tmp_out):
     assert {(r.mean_accuracy, r.chosen) for r in sj.tune_smoothing(spark, tmp_out).collect()} == {(None, False)}
     with pytest.raises(ValueError, match="no labelled rows"):
         sj.train_sentiment_model(spark, tmp_out)
+
+
+def test_comparing_hotels_takes_little_memory_beside_their_words():
+    words = np.tile(np.arange(20_000) * 7919, 100)
+    owner, weights = np.repeat(np.arange(100), 20_000), np.ones(2_000_000)
+    left, right = np.arange(60), np.arange(60, 100)
+    tracemalloc.start()
+    products = similar._products(words, weights, owner, left, right)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert products.shape == (60, 40) and (products == 20_000).all()
+    assert peak < 1.5 * (words.nbytes + weights.nbytes)
