@@ -82,14 +82,21 @@ def _repeated(lines: DataFrame, documents: DataFrame, similarity: float) -> Data
     """``id`` and ``line`` of every line that is similar to an earlier one, among lines
     that all differ."""
     runs = _with_runs(lines, "id", "line")
-    # A key is a run's rarity, then its hash: all lines agree on the order of keys.
-    keys = F.transform("runs", lambda run: F.get("levels", run.bitwiseAND(SLOTS - 1).cast("int")).bitwiseOR(F.shiftrightunsigned(run, 16)))
+
+    def key(run: Column) -> Column:
+        """A run's rarity, then its hash: all lines agree on the order of keys. Arrays that
+        cannot hold nulls are sorted as plain numbers, hence the default."""
+        level = F.coalesce(F.get("levels", run.bitwiseAND(SLOTS - 1).cast("int")), F.lit(0).cast("long"))
+        return level.bitwiseOR(F.shiftrightunsigned(run, 16))
+
     prefixes = materialize(runs.select("id", "line", "runs", _rarity(lines).alias("levels"))
-                           .select("id", "line", F.size("runs").alias("size"), F.slice(F.sort_array(keys), 1, _prefix(F.size("runs"), similarity).cast("int")).alias("keys")))
-    entries = prefixes.select("id", "line", "size", F.posexplode("keys").alias("place", "key"))
+                           .select("id", "line", F.size("runs").alias("size"), F.slice(F.sort_array(F.transform("runs", key)), 1, _prefix(F.size("runs"), similarity).cast("int")).alias("keys")))
+    # Most keys occur once and pair nothing. Counting keys alone first leaves few entries to sort and join.
+    shared = materialize(prefixes.select(F.explode("keys").alias("key")).groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"))
+    entries = materialize(prefixes.select("id", "line", "size", F.posexplode("keys").alias("place", "key")).join(broadcast_if_small(shared), "key", "left_semi"))
     # Most lines of a large group resemble its earliest one. Only the others meet the whole group.
     leaders = materialize(entries.groupBy("key").agg(F.min(F.struct("id", "line", "size", "place")).alias("first"), F.count("*").alias("n"))
-                          .where("n > 1").select("key", "first.*", "n"))
+                          .select("key", "first.*", "n"))
     found = materialize(_similar(entries, leaders.drop("n"), documents, similarity))
     others = materialize(entries.join(broadcast_if_small(leaders.where("n > 2").select("key")), "key", "left_semi")
                          .join(broadcast_if_small(found), ["id", "line"], "left_anti"))

@@ -82,6 +82,16 @@ def test_lines_match_all_pairs(spark):
     assert kept == {1: (texts[0][1], 0), 2: ("short line\n" + " ".join(base[:20]), 1), 3: ("", 2), 4: (None, 0), 5: ("", 0), None: (" ".join(base), 0)}
 
 
+def test_only_runs_that_lines_share_are_joined(spark, monkeypatch):
+    base = words(40, 5)
+    texts = [(1, " ".join(base)), (2, " ".join(base[:-1] + ["end"])), (3, "\n".join(" ".join(f"{word}{k}" for word in words(30, k)) for k in range(20)))]
+    joined, similar = [], lines._similar
+    monkeypatch.setattr(lines, "_similar", lambda later, *rest: joined.append(later.collect()) or similar(later, *rest))
+    got = {r.doc_id: r.n_removed for r in lines.remove_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert got == {1: 0, 2: 1, 3: 0}
+    assert {row.id for row in joined[0]} == {1, 2}
+
+
 def test_contained_items_are_found_in_long_texts(spark):
     item = words(40, 7)
     long = words(20_000, 8)
